@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
 from tenantferry.plans.scope import plan_filter, plan_keys, scoped_names, scoped_users
-from tenantferry.session import materialize
+from tenantferry.session import count_rows, materialize, run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
@@ -63,9 +63,11 @@ def run_backup(
     if plan_id is None:
         return spark.createDataFrame([], BACKUP_REPORT)
     extracts = backup_extracts(live, plan_tenants, plan_id)
-    for table, rows in extracts.items():
-        store.replace_plan(table, rows, plan_id)
-    report = [(t, int(plan_id), store.plan_row_count(t, plan_id)) for t in schemas.STAGING_TABLES]
+    run_concurrently([
+        (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id)) for t, rows in extracts.items()
+    ])
+    staged = count_rows({t: store.read_plan(t, plan_id) for t in schemas.STAGING_TABLES})
+    report = [(t, int(plan_id), staged[t]) for t in schemas.STAGING_TABLES]
     return spark.createDataFrame(report, BACKUP_REPORT)
 
 
@@ -79,20 +81,27 @@ def run_restore(
     switch.  Staging is only read.  A NULL plan id writes nothing and reports zero changes.
     """
     before = store.directory()
-    before_counts = {n: df.count() for n, df in before.tables().items()}
     if plan_id is None:
-        rows = [(n, c, 0, 0, c) for n, c in before_counts.items()]
+        before_counts = count_rows(before.tables())
+        rows = [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
         return spark.createDataFrame(rows, RESTORE_REPORT)
-    keys = materialize(plan_keys(plan_tenants, plan_id))
+    before_counts, keys = run_concurrently([
+        lambda: count_rows({
+            **before.tables(),
+            "_staged_users": plan_filter(staged.staged_users, plan_id),
+            "_staged_memberships": plan_filter(staged.staged_memberships, plan_id),
+        }),
+        lambda: materialize(plan_keys(plan_tenants, plan_id)),
+    ])
     names = materialize(scoped_names(before.dir_users, keys))
     result = rs.restore(before, keys, staged, plan_id, names)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
     written = store.publish(result.directory)
-    after = {n: spark.read.parquet(p).count() for n, p in written.items()}
+    after = count_rows({n: spark.read.parquet(p) for n, p in written.items()})
     inserted = {
-        "dir_users": plan_filter(staged.staged_users, plan_id).count(),
-        "dir_memberships": plan_filter(staged.staged_memberships, plan_id).count(),
+        "dir_users": before_counts["_staged_users"],
+        "dir_memberships": before_counts["_staged_memberships"],
         "dir_groups": after["dir_groups"] - before_counts["dir_groups"],
         "task_records": 0,
         "task_flows": 0,

@@ -30,6 +30,7 @@ from tenantferry.operators.links import (
     semi_join_keys,
 )
 from tenantferry.plans.scope import plan_filter, scoped_names
+from tenantferry.session import run_concurrently
 from tenantferry.sources.schemas import (
     GROUP_COPY_COLUMNS,
     MEMBERSHIP_COPY_COLUMNS,
@@ -124,12 +125,17 @@ def restore(
     """The five new live tables, all computed from ``live`` as it was before the restore."""
     if names is None:
         names = scoped_names(live.dir_users, keys)
+    # The three id assignments each checkpoint their rows; they are independent, so they run as
+    # concurrent jobs.
+    users, memberships, groups = run_concurrently([
+        lambda: restore_users(live.dir_users, keys, staged.staged_users, plan_id),
+        lambda: restore_memberships(live.dir_memberships, names, staged.staged_memberships, plan_id),
+        lambda: restore_groups(live.dir_groups, staged.staged_groups, plan_id),
+    ])
     new = Directory(
-        dir_users=restore_users(live.dir_users, keys, staged.staged_users, plan_id),
-        dir_memberships=restore_memberships(
-            live.dir_memberships, names, staged.staged_memberships, plan_id
-        ),
-        dir_groups=restore_groups(live.dir_groups, staged.staged_groups, plan_id),
+        dir_users=users,
+        dir_memberships=memberships,
+        dir_groups=groups,
         task_records=purge_task_records(live.task_records, names),
         task_flows=purge_task_flows(live.task_flows, names),
     )

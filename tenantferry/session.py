@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "tenantferry") -> SparkSession:
@@ -67,3 +70,30 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job (one small aggregate per table)."""
+    if not tables:
+        return {}
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["n"]) for r in out.collect()}
+
+
+def run_concurrently(actions: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent Spark actions (such as writes of different tables) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads side by side, so small writes
+    share the cluster instead of queueing.  The first failure is raised after all have ended.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

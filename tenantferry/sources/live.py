@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantferry.session import run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.tables import Directory, scan_table
 
@@ -28,6 +29,7 @@ class LiveStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, dict[str, str]] | None = None
 
     @property
     def manifest_root(self) -> str:
@@ -46,20 +48,30 @@ class LiveStore:
         df.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.manifest_root}/version={version}"
         )
+        self._known = (version, dict(locations))
 
     def _manifests(self) -> DataFrame:
         return self.spark.read.schema(
             "table_name string, location string, version int"
         ).parquet(self.manifest_root)
 
+    def _newest(self) -> tuple[int, dict[str, str]]:
+        """The newest manifest (five rows of metadata); remembered after this store writes one."""
+        if self._known is None:
+            m = self._manifests()
+            newest = m.where(F.col("version") == m.agg(F.max("version")).scalar()).collect()
+            self._known = (newest[0]["version"], {r["table_name"]: r["location"] for r in newest})
+        return self._known
+
+    def refresh(self) -> None:
+        """Forget the remembered manifest, for when another process may have published."""
+        self._known = None
+
     def current_version(self) -> int:
-        return self._manifests().agg(F.max("version")).first()[0]
+        return self._newest()[0]
 
     def locations(self) -> dict[str, str]:
-        """Table locations of the newest manifest (five rows of metadata)."""
-        m = self._manifests()
-        newest = m.where(F.col("version") == m.agg(F.max("version")).scalar())
-        return {r["table_name"]: r["location"] for r in newest.collect()}
+        return dict(self._newest()[1])
 
     def directory(self) -> Directory:
         locs = self.locations()
@@ -76,9 +88,11 @@ class LiveStore:
         clash = sorted(n for n, p in out.items() if _normalise(p) in current)
         if clash:
             raise ValueError(f"output location equals an input location for {clash}")
-        for name, df in directory.tables().items():
-            df.select(*schemas.SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(
-                out[name]
-            )
+        def writer(name: str, df: DataFrame):
+            return lambda: df.select(*schemas.SCHEMAS[name].fieldNames()).write.mode(
+                "errorifexists"
+            ).parquet(out[name])
+
+        run_concurrently([writer(n, df) for n, df in directory.tables().items()])
         self._write_manifest(version, out)
         return out
