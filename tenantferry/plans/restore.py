@@ -94,8 +94,12 @@ def restored_group_rows(groups: DataFrame, staged_groups: DataFrame, plan_id: in
 def restore_users(
     users: DataFrame, keys: DataFrame, staged_users: DataFrame, plan_id: int | None,
 ) -> DataFrame:
+    """Surviving users plus the plan's staged users; live columns outside the copy list are NULL
+    for the appended rows."""
     survivors = purge_users(users, keys)
-    return survivors.unionByName(restored_user_rows(staged_users, users, plan_id))
+    return survivors.unionByName(
+        restored_user_rows(staged_users, users, plan_id), allowMissingColumns=True
+    )
 
 
 def restore_memberships(
@@ -103,13 +107,15 @@ def restore_memberships(
 ) -> DataFrame:
     survivors = purge_memberships(memberships, names)
     return survivors.unionByName(
-        restored_membership_rows(staged_memberships, memberships, plan_id)
+        restored_membership_rows(staged_memberships, memberships, plan_id), allowMissingColumns=True
     )
 
 
 def restore_groups(groups: DataFrame, staged_groups: DataFrame, plan_id: int | None) -> DataFrame:
     """Live groups unchanged plus the inserted ones; groups are never deleted or updated."""
-    return groups.unionByName(restored_group_rows(groups, staged_groups, plan_id))
+    return groups.unionByName(
+        restored_group_rows(groups, staged_groups, plan_id), allowMissingColumns=True
+    )
 
 
 @dataclass(frozen=True)
