@@ -43,13 +43,15 @@ def assign_ids(
     id_col: str = "objid",
     num_partitions: int | None = None,
     single_task_rows: int = 200_000,
+    row_count: int | None = None,
 ) -> DataFrame:
     """``rows`` with a first column ``id_col`` = ``start`` + position in ``order_columns`` order.
 
-    Positions start at 1; ``start`` is typically ``id_floor(existing)``.
+    Positions start at 1; ``start`` is typically ``id_floor(existing)``.  ``row_count``, when the
+    caller has already counted ``rows``, saves the count job.
     """
     order = [F.col(c).asc_nulls_first() for c in order_columns]
-    if rows.count() <= single_task_rows:
+    if (rows.count() if row_count is None else row_count) <= single_task_rows:
         position = F.row_number().over(Window.orderBy(*order))
         return rows.select((start + position).cast("long").alias(id_col), *rows.columns)
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import as_col, match_key
 
-_KEY = "_link_key"
+LINK_KEY = "_link_key"
+_KEY = LINK_KEY
 _HIT = "_link_hit"
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
-from tenantferry.plans.scope import plan_filter, plan_keys, scoped_names, scoped_users
-from tenantferry.session import count_rows, materialize, run_concurrently
+from tenantferry.plans.scope import materialized_scope, plan_filter, plan_keys, scoped_users
+from tenantferry.session import count_rows, run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
@@ -43,8 +43,7 @@ def backup_extracts(
     live: Directory, plan_tenants: DataFrame, plan_id: int | None,
 ) -> dict[str, DataFrame]:
     """The three extracts of a plan, sharing one materialized key set and scoped-login set."""
-    keys = materialize(plan_keys(plan_tenants, plan_id))
-    names = materialize(scoped_names(live.dir_users, keys))
+    keys, names = materialized_scope(plan_tenants, live.dir_users, plan_id)
     return {
         "staged_users": bk.extract_users(live.dir_users, keys, plan_id),
         "staged_memberships": bk.extract_memberships(live.dir_memberships, names, plan_id),
@@ -85,27 +84,27 @@ def run_restore(
         before_counts = count_rows(before.tables())
         rows = [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
         return spark.createDataFrame(rows, RESTORE_REPORT)
-    before_counts, keys = run_concurrently([
+    before_counts, (keys, names) = run_concurrently([
         lambda: count_rows({
             **before.tables(),
-            "_staged_users": plan_filter(staged.staged_users, plan_id),
-            "_staged_memberships": plan_filter(staged.staged_memberships, plan_id),
+            "_users": plan_filter(staged.staged_users, plan_id),
+            "_memberships": plan_filter(staged.staged_memberships, plan_id),
+            "_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
         }),
-        lambda: materialize(plan_keys(plan_tenants, plan_id)),
+        lambda: materialized_scope(plan_tenants, before.dir_users, plan_id),
     ])
-    names = materialize(scoped_names(before.dir_users, keys))
-    result = rs.restore(before, keys, staged, plan_id, names)
-    if archive_location:
-        result.archive.write.mode("errorifexists").parquet(archive_location)
-    written = store.publish(result.directory)
-    after = count_rows({n: spark.read.parquet(p) for n, p in written.items()})
     inserted = {
-        "dir_users": before_counts["_staged_users"],
-        "dir_memberships": before_counts["_staged_memberships"],
-        "dir_groups": after["dir_groups"] - before_counts["dir_groups"],
+        "dir_users": before_counts["_users"],
+        "dir_memberships": before_counts["_memberships"],
+        "dir_groups": before_counts["_groups"],
         "task_records": 0,
         "task_flows": 0,
     }
+    result = rs.restore(before, keys, staged, plan_id, names, appended_counts=inserted)
+    if archive_location:
+        result.archive.write.mode("errorifexists").parquet(archive_location)
+    written = store.publish(result.directory)
+    after = count_rows({n: spark.read.parquet(p) for n, p in written.items()})
     rows = []
     for n in schemas.LIVE_TABLES:
         deleted = before_counts[n] + inserted[n] - after[n]

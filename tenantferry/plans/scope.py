@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import is_tenant_name, match_key, routing_key
 from tenantferry.operators.links import link_keys, semi_join
+from tenantferry.session import materialize
 
 
 def plan_filter(df: DataFrame, plan_id: int | None) -> DataFrame:
@@ -105,3 +106,16 @@ def plan_scoped_users(users: DataFrame, keys_by_plan: DataFrame, exact: bool = F
     return users.join(keys, match_key(users["DBSwitch"], exact) == keys["_plan_key"]).drop(
         "_plan_key"
     )
+
+
+def materialized_scope(
+    plan_tenants: DataFrame, users: DataFrame, plan_id: int | None, exact: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The plan's key set and scoped-login set, each checkpointed once.
+
+    The logins are computed from the checkpointed keys, so every later step of a job sees one
+    consistent scope even if the plan table or the live users change while the job runs.
+    """
+    keys = materialize(plan_keys(plan_tenants, plan_id, exact))
+    names = materialize(scoped_names(users, keys, exact))
+    return keys, names
