@@ -63,4 +63,5 @@ def reference_sql() -> dict[str, str]:
         "post_restore_orphan_memberships": audit.POST_RESTORE_ORPHAN_MEMBERSHIPS_SQL,
         "restore_rerun_drift": audit.RESTORE_RERUN_DRIFT_SQL,
         "group_ancestors": queries.GROUP_ANCESTORS_SQL,
+        "plan_coverage": audit.PLAN_COVERAGE_SQL,
     }

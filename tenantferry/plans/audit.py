@@ -437,3 +437,42 @@ FROM c1 FULL OUTER JOIN c2 ON c1.UserName IS NOT DISTINCT FROM c2.UserName
   AND c1.GroupName IS NOT DISTINCT FROM c2.GroupName AND c1.MainDuty IS NOT DISTINCT FROM c2.MainDuty
 WHERE coalesce(c1.n, 0) <> coalesce(c2.n, 0)
 """
+
+
+def plan_coverage(plan_tenants: DataFrame, users: DataFrame) -> DataFrame:
+    """Per folded routing key: live users, the plans that name it, and whether it is covered.
+
+    status is 'unplanned' for a tenant with live users that no plan names, 'empty' for a planned
+    tenant with no live users, 'planned' otherwise.  Users are counted per key before the join.
+    """
+    user_counts = users.where(F.col("DBSwitch").isNotNull()).groupBy(
+        fold("DBSwitch").alias("dbswitch")
+    ).agg(F.count(F.lit(1)).cast("long").alias("users"))
+    plans = all_plan_keys(plan_tenants).groupBy(fold("dbswitch").alias("dbswitch")).agg(
+        F.sort_array(F.collect_set("PlanID")).alias("plans")
+    )
+    joined = user_counts.join(plans, "dbswitch", "full")
+    users_col = F.coalesce(F.col("users"), F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("plans").isNull(), F.lit("unplanned"))
+        .when(users_col == 0, F.lit("empty"))
+        .otherwise(F.lit("planned"))
+    )
+    return joined.select(
+        "dbswitch", users_col.alias("users"),
+        F.coalesce(F.col("plans"), F.array().cast("array<int>")).alias("plans"), status.alias("status"),
+    )
+
+
+PLAN_COVERAGE_SQL = """
+WITH u AS (SELECT rtrim(lower(DBSwitch)) AS dbswitch, count(*) AS users FROM dir_users
+           WHERE DBSwitch IS NOT NULL GROUP BY 1),
+     p AS (SELECT rtrim(lower('''AGT_TRAD.'',''' || SourceEDB || '.''')) AS dbswitch,
+                  list_sort(list_distinct(list(PlanID))) AS plans
+           FROM plan_tenants WHERE PlanID IS NOT NULL AND lower(SourceEDB) LIKE 'edb_a_____' GROUP BY 1)
+SELECT coalesce(u.dbswitch, p.dbswitch) AS dbswitch, coalesce(u.users, 0) AS users,
+       coalesce(p.plans, CAST([] AS INTEGER[])) AS plans,
+       CASE WHEN p.plans IS NULL THEN 'unplanned' WHEN coalesce(u.users, 0) = 0 THEN 'empty'
+            ELSE 'planned' END AS status
+FROM u FULL OUTER JOIN p ON u.dbswitch = p.dbswitch
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import match_key
 from tenantferry.operators.links import semi_join, semi_join_keys
+from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import (
     plan_filter,
     plan_scoped_names,
@@ -32,9 +33,7 @@ from tenantferry.sources.schemas import (
 )
 
 
-def not_placeholder(df: DataFrame, id_col: str = "objid") -> DataFrame:
-    """``objid <> 0``: skips the placeholder row, and NULL ids too."""
-    return df.where(F.col(id_col) != 0)
+not_placeholder = filter_sentinel
 
 
 def extract_users(

@@ -29,6 +29,7 @@ from tenantferry.operators.links import (
     not_in,
     semi_join_keys,
 )
+from tenantferry.operators.rows import append_rows
 from tenantferry.plans.scope import plan_filter, scoped_names
 from tenantferry.session import run_concurrently
 from tenantferry.sources.schemas import (
@@ -104,9 +105,7 @@ def restore_users(
     """Surviving users plus the plan's staged users; live columns outside the copy list are NULL
     for the appended rows."""
     survivors = purge_users(users, keys)
-    return survivors.unionByName(
-        restored_user_rows(staged_users, users, plan_id, row_count), allowMissingColumns=True
-    )
+    return append_rows(survivors, restored_user_rows(staged_users, users, plan_id, row_count))
 
 
 def restore_memberships(
@@ -115,16 +114,14 @@ def restore_memberships(
 ) -> DataFrame:
     survivors = purge_memberships(memberships, names)
     appended = restored_membership_rows(staged_memberships, memberships, plan_id, row_count)
-    return survivors.unionByName(appended, allowMissingColumns=True)
+    return append_rows(survivors, appended)
 
 
 def restore_groups(
     groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, row_count: int | None = None,
 ) -> DataFrame:
     """Live groups unchanged plus the inserted ones; groups are never deleted or updated."""
-    return groups.unionByName(
-        restored_group_rows(groups, staged_groups, plan_id, row_count), allowMissingColumns=True
-    )
+    return append_rows(groups, restored_group_rows(groups, staged_groups, plan_id, row_count))
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import is_tenant_name, match_key, routing_key
 from tenantferry.operators.links import link_keys, semi_join
+from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
 
@@ -32,7 +33,7 @@ def plan_keys(plan_tenants: DataFrame, plan_id: int | None, exact: bool = False)
 
     Repeated plan rows repeat the key; NULL and non-matching names are skipped.
     """
-    rows = plan_filter(plan_tenants, plan_id).where(is_tenant_name("SourceEDB", exact))
+    rows = filter_like(plan_filter(plan_tenants, plan_id), "SourceEDB", exact)
     return rows.select(routing_key("SourceEDB").alias("dbswitch"))
 
 

@@ -60,21 +60,25 @@ def plan_tenant_rejects(spark: SparkSession, root: str) -> DataFrame:
 # Backup ----------------------------------------------------------------------------------------
 
 def extract_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Users a backup of the plan stages: its tenants' users, placeholders skipped, tagged with PlanID."""
     return backup.extract_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id), plan_id)
 
 
 def extract_users_exact(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """As extract_users, but names and keys must match character for character."""
     keys = _keys(spark, root, plan_id, exact=True)
     return backup.extract_users(_t(spark, root, "dir_users"), keys, plan_id, exact=True)
 
 
 def extract_memberships(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Memberships a backup of the plan stages: those of its scoped users' logins."""
     return backup.extract_memberships(
         _t(spark, root, "dir_memberships"), _names(spark, root, plan_id), plan_id
     )
 
 
 def extract_groups(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Groups a backup of the plan stages: those its scoped users' memberships name."""
     return backup.extract_groups(
         _t(spark, root, "dir_groups"), _t(spark, root, "dir_memberships"),
         _names(spark, root, plan_id), plan_id,
@@ -92,16 +96,19 @@ def _backed_up_store(spark: SparkSession, root: str, plan_id) -> StagingStore:
 
 
 def staged_users_after_backup(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The staged user table after backing up the plan (other plans untouched)."""
     return _backed_up_store(spark, root, plan_id).read("staged_users")
 
 
 def staged_memberships_after_backup(
     spark: SparkSession, root: str, plan_id: int | None = 1,
 ) -> DataFrame:
+    """The staged membership table after backing up the plan."""
     return _backed_up_store(spark, root, plan_id).read("staged_memberships")
 
 
 def staged_groups_after_backup(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The staged group table after backing up the plan."""
     return _backed_up_store(spark, root, plan_id).read("staged_groups")
 
 
@@ -129,6 +136,7 @@ def _all_plans_store(spark: SparkSession, root: str, table: str, rows: DataFrame
 
 
 def backup_all_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan's user extract at once, a user once per plan that covers its tenant."""
     rows = backup.backup_all_plans(
         _t(spark, root, "dir_users"), all_plan_keys(_t(spark, root, "plan_tenants"))
     )
@@ -136,6 +144,7 @@ def backup_all_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_all_plans_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan's membership extract at once."""
     rows = backup.backup_all_plans_memberships(
         _t(spark, root, "dir_memberships"), _t(spark, root, "dir_users"),
         all_plan_keys(_t(spark, root, "plan_tenants")),
@@ -144,6 +153,7 @@ def backup_all_plans_memberships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_all_plans_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan's group extract at once."""
     rows = backup.backup_all_plans_groups(
         _t(spark, root, "dir_groups"), _t(spark, root, "dir_memberships"),
         _t(spark, root, "dir_users"), all_plan_keys(_t(spark, root, "plan_tenants")),
@@ -152,24 +162,29 @@ def backup_all_plans_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_size_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run: keys, users, memberships and groups each plan's backup would stage."""
     return dryrun.backup_size_by_plan(_t(spark, root, "plan_tenants"), read_directory(spark, root))
 
 
 # Restore ---------------------------------------------------------------------------------------
 
 def purge_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Live users that survive the plan's restore delete."""
     return restore.purge_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id))
 
 
 def purge_memberships(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Live memberships that survive the plan's restore delete."""
     return restore.purge_memberships(_t(spark, root, "dir_memberships"), _names(spark, root, plan_id))
 
 
 def purge_task_records(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Task records that survive the plan's restore delete."""
     return restore.purge_task_records(_t(spark, root, "task_records"), _names(spark, root, plan_id))
 
 
 def purge_task_flows(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Task flows that survive the plan's restore delete."""
     return restore.purge_task_flows(_t(spark, root, "task_flows"), _names(spark, root, plan_id))
 
 
@@ -182,6 +197,7 @@ def purged_task_records(spark: SparkSession, root: str, plan_id: int | None = 1)
 
 
 def restore_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The live user table after the plan's restore, appended users numbered after the largest id."""
     return restore.restore_users(
         _t(spark, root, "dir_users"), _keys(spark, root, plan_id),
         _t(spark, root, "staged_users"), plan_id,
@@ -189,6 +205,7 @@ def restore_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> Da
 
 
 def restore_memberships(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The live membership table after the plan's restore."""
     return restore.restore_memberships(
         _t(spark, root, "dir_memberships"), _names(spark, root, plan_id),
         _t(spark, root, "staged_memberships"), plan_id,
@@ -196,20 +213,24 @@ def restore_memberships(spark: SparkSession, root: str, plan_id: int | None = 1)
 
 
 def restore_groups(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The live group table after the plan's restore: missing staged groups added."""
     return restore.restore_groups(_t(spark, root, "dir_groups"), _t(spark, root, "staged_groups"), plan_id)
 
 
 def restored_user_ids(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The users a restore appends, with their new ids."""
     return restore.restored_user_rows(_t(spark, root, "staged_users"), _t(spark, root, "dir_users"), plan_id)
 
 
 def restored_membership_ids(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The memberships a restore appends, with their new ids."""
     return restore.restored_membership_rows(
         _t(spark, root, "staged_memberships"), _t(spark, root, "dir_memberships"), plan_id
     )
 
 
 def restored_group_ids(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """The groups a restore inserts, with their new ids."""
     return restore.restored_group_rows(_t(spark, root, "dir_groups"), _t(spark, root, "staged_groups"), plan_id)
 
 
@@ -241,6 +262,7 @@ def migrate(
 
 
 def restore_impact_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run: rows each plan's restore would delete and insert per live table."""
     return dryrun.restore_impact_by_plan(
         _t(spark, root, "plan_tenants"), read_directory(spark, root),
         _t(spark, root, "staged_users"), _t(spark, root, "staged_memberships"),
@@ -249,6 +271,7 @@ def restore_impact_by_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roundtrip_loss_summary(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """What a backup followed at once by a restore of the plan loses, per live table."""
     return dryrun.roundtrip_loss_summary(
         _t(spark, root, "plan_tenants"), read_directory(spark, root), plan_id
     )
@@ -257,6 +280,7 @@ def roundtrip_loss_summary(spark: SparkSession, root: str, plan_id: int | None =
 def orphan_task_records_after_restore(
     spark: SparkSession, root: str, plan_id: int | None = 1,
 ) -> DataFrame:
+    """Task records a restore keeps whose flow it deletes."""
     return restore.orphan_task_records_after_restore(
         _t(spark, root, "task_records"), _t(spark, root, "task_flows"), _names(spark, root, plan_id)
     )
@@ -290,6 +314,7 @@ def post_restore_orphan_memberships(
 
 
 def restore_rerun_drift(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Memberships whose copy count changes when the same restore runs twice."""
     keys = _keys(spark, root, plan_id)
     users = _t(spark, root, "dir_users")
     staged_users = _t(spark, root, "staged_users")
@@ -306,6 +331,7 @@ def restore_rerun_drift(spark: SparkSession, root: str, plan_id: int | None = 1)
 
 
 def staged_user_login_conflicts(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Staged users whose login a kept live user already holds."""
     kept = restore.purge_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id))
     staged = plan_filter(_t(spark, root, "staged_users"), plan_id)
     return audit.staged_user_login_conflicts(kept, staged)
@@ -314,38 +340,46 @@ def staged_user_login_conflicts(spark: SparkSession, root: str, plan_id: int | N
 # Audits ----------------------------------------------------------------------------------------
 
 def routing_key_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Live users whose routing key is not well formed, and why."""
     return audit.routing_key_anomalies(_t(spark, root, "dir_users"))
 
 
 def cross_tenant_login_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Logins used in more than one tenant."""
     return audit.cross_tenant_login_collisions(_t(spark, root, "dir_users"))
 
 
 def plan_overlap_tenants(spark: SparkSession, root: str) -> DataFrame:
+    """Tenant databases that belong to more than one plan."""
     return audit.plan_overlap_tenants(_t(spark, root, "plan_tenants"))
 
 
 def orphan_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Live memberships that point at no live user or no live group."""
     return audit.orphan_memberships(
         _t(spark, root, "dir_memberships"), _t(spark, root, "dir_users"), _t(spark, root, "dir_groups")
     )
 
 
 def dangling_staged_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Staged memberships whose user is not staged in the same plan."""
     return audit.dangling_staged_memberships(
         _t(spark, root, "staged_users"), _t(spark, root, "staged_memberships")
     )
 
 
 def unscoped_staged_users(spark: SparkSession, root: str) -> DataFrame:
+    """Staged users whose routing key is not among their plan's current keys."""
     return audit.unscoped_staged_users(_t(spark, root, "plan_tenants"), _t(spark, root, "staged_users"))
 
 
 def staged_group_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Staged groups a restore skips as existing, is blocked on, or inserts twice."""
     return audit.staged_group_conflicts(_t(spark, root, "dir_groups"), _t(spark, root, "staged_groups"))
 
 
 def collation_sensitive_links(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: name links to users that hold exactly, only folded, or not at all."""
     return audit.collation_sensitive_links(
         _t(spark, root, "dir_users"),
         {
@@ -358,6 +392,7 @@ def collation_sensitive_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dangling_parent_links(spark: SparkSession, root: str) -> DataFrame:
+    """Users and groups, live and staged, whose parent id names no live group."""
     return audit.dangling_parent_links(
         _t(spark, root, "dir_users"), _t(spark, root, "dir_groups"),
         _t(spark, root, "staged_users"), _t(spark, root, "staged_groups"),
@@ -365,6 +400,7 @@ def dangling_parent_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant: users and the memberships, task records and flows linked to them."""
     return audit.tenant_sizes(
         _t(spark, root, "dir_users"), _t(spark, root, "dir_memberships"),
         _t(spark, root, "task_records"), _t(spark, root, "task_flows"),
@@ -372,16 +408,19 @@ def tenant_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per staging table and plan: rows that repeat whole."""
     return audit.staged_duplicate_rows(read_snapshot(spark, root).tables())
 
 
 def snapshot_drift_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Staged users of the plan against what a backup would stage now."""
     live_rows = backup.extract_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id), plan_id)
     staged_rows = plan_filter(_t(spark, root, "staged_users"), plan_id)
     return audit.snapshot_drift(live_rows, staged_rows, schemas.USER_COPY_COLUMNS)
 
 
 def snapshot_drift_memberships(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Staged memberships of the plan against what a backup would stage now."""
     live_rows = backup.extract_memberships(
         _t(spark, root, "dir_memberships"), _names(spark, root, plan_id), plan_id
     )
@@ -389,7 +428,13 @@ def snapshot_drift_memberships(spark: SparkSession, root: str, plan_id: int | No
     return audit.snapshot_drift(live_rows, staged_rows, schemas.MEMBERSHIP_COPY_COLUMNS)
 
 
+def plan_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Tenants with live users that no plan covers, and planned tenants without live users."""
+    return audit.plan_coverage(_t(spark, root, "plan_tenants"), _t(spark, root, "dir_users"))
+
+
 def group_ancestors(spark: SparkSession, root: str) -> DataFrame:
+    """Every ancestor of every live group, with the smallest depth."""
     return ancestors(_t(spark, root, "dir_groups"))
 
 
