@@ -59,57 +59,72 @@ def run_backup(
 
     Live tables are only read.  A NULL plan id writes nothing and reports nothing.
     """
+    return spark.createDataFrame(backup_report(live, plan_tenants, store, plan_id), BACKUP_REPORT)
+
+
+def backup_report(
+    live: Directory, plan_tenants: DataFrame, store: StagingStore, plan_id: int | None,
+) -> list[tuple]:
+    """Run the backup; (table_name, PlanID, rows_written) per staging table."""
     if plan_id is None:
-        return spark.createDataFrame([], BACKUP_REPORT)
+        return []
     extracts = backup_extracts(live, plan_tenants, plan_id)
     run_concurrently([
         (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id)) for t, rows in extracts.items()
     ])
     staged = count_rows({t: store.read_plan(t, plan_id) for t in schemas.STAGING_TABLES})
-    report = [(t, int(plan_id), staged[t]) for t in schemas.STAGING_TABLES]
-    return spark.createDataFrame(report, BACKUP_REPORT)
+    return [(t, int(plan_id), staged[t]) for t in schemas.STAGING_TABLES]
 
 
 def run_restore(
     spark: SparkSession, store: LiveStore, plan_tenants: DataFrame, staged: Snapshot,
     plan_id: int | None, archive_location: str | None = None,
 ) -> DataFrame:
+    """Cascade-delete and reload ``plan_id``; one report row per live table (see restore_report)."""
+    rows = restore_report(store, plan_tenants, staged, plan_id, archive_location)
+    return spark.createDataFrame(rows, RESTORE_REPORT)
+
+
+def restore_report(
+    store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
+    archive_location: str | None = None,
+) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
-    The archive of deleted task records is written first, then all five tables, then the manifest
-    switch.  Staging is only read.  A NULL plan id writes nothing and reports zero changes.
+    One job counts, per live table, the rows the restore deletes and inserts.  The archive of
+    deleted task records is written first, then every table the restore changes, then the
+    manifest switch; a table with nothing deleted or inserted keeps its current files.  Rows after
+    the restore are before - deleted + inserted, since the purge and its complement split each
+    table exactly.  Staging is only read.  A NULL plan id writes nothing and reports zero changes.
     """
     before = store.directory()
     if plan_id is None:
         before_counts = count_rows(before.tables())
-        rows = [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
-        return spark.createDataFrame(rows, RESTORE_REPORT)
-    before_counts, (keys, names) = run_concurrently([
-        lambda: count_rows({
-            **before.tables(),
-            "_users": plan_filter(staged.staged_users, plan_id),
-            "_memberships": plan_filter(staged.staged_memberships, plan_id),
-            "_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
-        }),
-        lambda: materialized_scope(plan_tenants, before.dir_users, plan_id),
-    ])
-    inserted = {
-        "dir_users": before_counts["_users"],
-        "dir_memberships": before_counts["_memberships"],
-        "dir_groups": before_counts["_groups"],
-        "task_records": 0,
-        "task_flows": 0,
-    }
+        return [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
+    keys, names = materialized_scope(plan_tenants, before.dir_users, plan_id)
+    counts = count_rows({
+        **{f"before:{n}": df for n, df in before.tables().items()},
+        "deleted:dir_users": scoped_users(before.dir_users, keys),
+        "deleted:dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
+        "deleted:task_records": rs.purged_task_records(before.task_records, names),
+        "deleted:task_flows": rs.purged_rows(before.task_flows, "Starter", names),
+        "inserted:dir_users": plan_filter(staged.staged_users, plan_id),
+        "inserted:dir_memberships": plan_filter(staged.staged_memberships, plan_id),
+        "inserted:dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
+    })
+    before_counts = {n: counts[f"before:{n}"] for n in schemas.LIVE_TABLES}
+    deleted = {n: counts.get(f"deleted:{n}", 0) for n in schemas.LIVE_TABLES}
+    inserted = {n: counts.get(f"inserted:{n}", 0) for n in schemas.LIVE_TABLES}
     result = rs.restore(before, keys, staged, plan_id, names, appended_counts=inserted)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
-    written = store.publish(result.directory)
-    after = count_rows({n: spark.read.parquet(p) for n, p in written.items()})
+    unchanged = frozenset(n for n in schemas.LIVE_TABLES if deleted[n] == 0 and inserted[n] == 0)
+    store.publish(result.directory, unchanged)
     rows = []
     for n in schemas.LIVE_TABLES:
-        deleted = before_counts[n] + inserted[n] - after[n]
-        rows.append((n, before_counts[n], deleted, inserted[n], after[n]))
-    return spark.createDataFrame(rows, RESTORE_REPORT)
+        after = before_counts[n] - deleted[n] + inserted[n]
+        rows.append((n, before_counts[n], deleted[n], inserted[n], after))
+    return rows
 
 
 def check_flag(name: str, value) -> int | None:
@@ -130,17 +145,25 @@ def migrate(
     One report row per table written: the rows staged for the plan after a backup, the table's new
     row count after a restore.  A NULL plan id writes nothing in either branch.
     """
+    return spark.createDataFrame(
+        migrate_report(live_store, staging, plan_tenants, plan_id, is_backup), MIGRATE_REPORT
+    )
+
+
+def migrate_report(
+    live_store: LiveStore, staging: StagingStore, plan_tenants: DataFrame,
+    plan_id: int | None, is_backup: int | None,
+) -> list[tuple]:
+    """Run one branch; (branch, table_name, rows_written) per table written."""
     plan_id = check_flag("plan_id", plan_id)
     is_backup = check_flag("is_backup", is_backup)
     if plan_id is None:
-        return spark.createDataFrame([], MIGRATE_REPORT)
+        return []
     if is_backup == 1:
-        report = run_backup(spark, live_store.directory(), plan_tenants, staging, plan_id)
-        rows = [("backup", r["table_name"], r["rows_written"]) for r in report.collect()]
-    else:
-        report = run_restore(spark, live_store, plan_tenants, staging.snapshot(), plan_id)
-        rows = [("restore", r["table_name"], r["rows_after"]) for r in report.collect()]
-    return spark.createDataFrame(rows, MIGRATE_REPORT)
+        report = backup_report(live_store.directory(), plan_tenants, staging, plan_id)
+        return [("backup", table, written) for table, _, written in report]
+    report = restore_report(live_store, plan_tenants, staging.snapshot(), plan_id)
+    return [("restore", table, after) for table, _, _, _, after in report]
 
 
 def scoped_user_rows(live: Directory, plan_tenants: DataFrame, plan_id: int | None) -> DataFrame:

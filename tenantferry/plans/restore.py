@@ -60,6 +60,11 @@ def purged_task_records(records: DataFrame, names: DataFrame, exact: bool = Fals
     return semi_join_keys(records, "Operator", names, exact)
 
 
+def purged_rows(df: DataFrame, column: str, names: DataFrame, exact: bool = False) -> DataFrame:
+    """The rows of ``df`` a restore deletes because ``column`` is a scoped login."""
+    return semi_join_keys(df, column, names, exact)
+
+
 def purge_task_flows(flows: DataFrame, names: DataFrame, exact: bool = False) -> DataFrame:
     """Task flows whose starter is no scoped login."""
     return anti_join_keys(flows, "Starter", names, exact)

@@ -77,22 +77,26 @@ class LiveStore:
         locs = self.locations()
         return Directory(**{n: scan_table(self.spark, locs[n], n) for n in schemas.LIVE_TABLES})
 
-    def publish(self, directory: Directory) -> dict[str, str]:
-        """Write all five tables to a new version folder, then switch the manifest to them.
+    def publish(self, directory: Directory, unchanged: frozenset[str] = frozenset()) -> dict[str, str]:
+        """Write the tables to a new version folder, then switch the manifest to them.
 
-        Refuses an output location that is also a current input location.
+        Tables named in ``unchanged`` are not rewritten: the new manifest keeps their current
+        location.  Refuses an output location that is also a current input location.
         """
         version = self.current_version() + 1
-        current = {_normalise(p) for p in self.locations().values()}
-        out = {n: f"{self.root}/v{version:06d}/{n}" for n in schemas.LIVE_TABLES}
+        locations = self.locations()
+        current = {_normalise(p) for p in locations.values()}
+        out = {n: f"{self.root}/v{version:06d}/{n}" for n in schemas.LIVE_TABLES if n not in unchanged}
         clash = sorted(n for n, p in out.items() if _normalise(p) in current)
         if clash:
             raise ValueError(f"output location equals an input location for {clash}")
+
         def writer(name: str, df: DataFrame):
             return lambda: df.select(*schemas.SCHEMAS[name].fieldNames()).write.mode(
                 "errorifexists"
             ).parquet(out[name])
 
-        run_concurrently([writer(n, df) for n, df in directory.tables().items()])
-        self._write_manifest(version, out)
-        return out
+        run_concurrently([writer(n, df) for n, df in directory.tables().items() if n in out])
+        new_locations = {n: out.get(n, locations[n]) for n in schemas.LIVE_TABLES}
+        self._write_manifest(version, new_locations)
+        return new_locations

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenantferry.plans.jobs import migrate
+from tenantferry.plans.jobs import migrate_report
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
 from tenantferry.streaming.sources import path_exists, stream_table
@@ -60,7 +60,7 @@ def apply_requests(
         if identity in done:
             continue
         if r["PlanID"] is not None:
-            migrate(spark, live, staging, plan_tenants, r["PlanID"], r["ISBackup"])
+            migrate_report(live, staging, plan_tenants, r["PlanID"], r["ISBackup"])
         entry = identity + (branch_of(r["PlanID"], r["ISBackup"]),)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             log_location
