@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantferry.operators.links import distinct_for_join
 from tenantferry.session import materialize
 
 
 def parent_edges(df: DataFrame, id_col: str, parent_col: str, root_values=(0,)) -> DataFrame:
     """(child, parent) pairs where the parent id names an existing row."""
-    ids = df.select(F.col(id_col).alias("parent")).where(F.col("parent").isNotNull()).distinct()
+    ids = distinct_for_join(
+        df.select(F.col(id_col).alias("parent")).where(F.col("parent").isNotNull()), "parent"
+    )
     edges = df.select(F.col(id_col).alias("child"), F.col(parent_col).alias("parent")).where(
         F.col("child").isNotNull()
         & F.col("parent").isNotNull()

@@ -3,7 +3,7 @@
 All links are single-column equi joins on a (by default folded) name.  The right side is always
 reduced to its distinct non-NULL keys before the join, which is a map-side partial aggregation:
 a key repeated a million times on the right costs one row in the shuffle, and a semi or anti join
-can never multiply left rows.  No broadcast is forced here.  Catalyst broadcasts a side whose
+can never multiply left rows (see ``distinct_for_join`` for how the key set is shaped).  No broadcast is forced here.  Catalyst broadcasts a side whose
 estimated size is below ``spark.sql.autoBroadcastJoinThreshold`` (the plan key set always is), and
 AQE turns a sort-merge join into a broadcast one only after measuring the shuffled right side, so
 what is broadcast has a checked size.  A hot key on the left (a service login owning a tenth of
@@ -23,13 +23,27 @@ _KEY = LINK_KEY
 _HIT = "_link_hit"
 
 
+def distinct_for_join(df: DataFrame, *columns: str) -> DataFrame:
+    """Distinct rows of ``columns``, shaped to be the small side of a join on them.
+
+    The rows are de-duplicated by grouping on (hash of the columns, the columns).  Functionally
+    that is the columns alone, but the aggregate is then not partitioned the way a join on the
+    columns needs, so Spark shuffles the distinct rows once more, right under the join.  That
+    shuffle carries distinct keys only, and it gives a sort-merge join a plain shuffle stage on
+    both sides, which AQE needs to split a skewed partition of the large side (a hot login or a
+    company-wide group) into several tasks, or to turn the join into a broadcast once it has
+    measured the keys.  A plain ``distinct()`` would hide the shuffle behind the aggregate and
+    leave a hot key in one task.
+    """
+    cols = list(columns)
+    hashed = df.select(F.xxhash64(*cols).alias("_join_hash"), *cols)
+    return hashed.distinct().select(*cols)
+
+
 def link_keys(df: DataFrame, column: Column | str, exact: bool = False) -> DataFrame:
     """Distinct non-NULL link keys of ``column`` in ``df``, as a one-column DataFrame."""
-    return (
-        df.select(match_key(column, exact).alias(_KEY))
-        .where(F.col(_KEY).isNotNull())
-        .distinct()
-    )
+    keys = df.select(match_key(column, exact).alias(_KEY)).where(F.col(_KEY).isNotNull())
+    return distinct_for_join(keys, _KEY)
 
 
 def _on(left: DataFrame, column: Column | str, keys: DataFrame, exact: bool) -> Column:

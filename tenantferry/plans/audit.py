@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import fold, is_tenant_name, routing_key_issue
 from tenantferry.operators.bags import bag_difference, extra_copies
-from tenantferry.operators.links import link_keys, with_link_flag
+from tenantferry.operators.links import distinct_for_join, link_keys, with_link_flag
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
 from tenantferry.plans.restore import purge_memberships
@@ -113,9 +113,9 @@ ORPHAN_MEMBERSHIPS_SQL = _orphan_sql(
 
 def dangling_staged_memberships(staged_users: DataFrame, staged_memberships: DataFrame) -> DataFrame:
     """Staged memberships whose user is not staged in the same plan."""
-    users = staged_users.select(
+    users = distinct_for_join(staged_users.select(
         F.col("PlanID").alias("_plan"), fold("objname").alias("_name")
-    ).where(F.col("_plan").isNotNull() & F.col("_name").isNotNull()).distinct()
+    ).where(F.col("_plan").isNotNull() & F.col("_name").isNotNull()), "_plan", "_name")
     cond = (staged_memberships["PlanID"] == users["_plan"]) & (
         fold(staged_memberships["UserName"]) == users["_name"]
     )
@@ -131,9 +131,9 @@ WHERE NOT EXISTS (SELECT 1 FROM staged_users u
 
 def unscoped_staged_users(plan_tenants: DataFrame, staged_users: DataFrame) -> DataFrame:
     """Staged users whose routing key is NULL or not among their own plan's current keys."""
-    keys = all_plan_keys(plan_tenants).select(
+    keys = distinct_for_join(all_plan_keys(plan_tenants).select(
         F.col("PlanID").alias("_plan"), fold("dbswitch").alias("_key")
-    ).distinct()
+    ), "_plan", "_key")
     cond = (staged_users["PlanID"] == keys["_plan"]) & (fold(staged_users["DBSwitch"]) == keys["_key"])
     return staged_users.join(keys, cond, "left_anti").select("PlanID", "objname", "DBSwitch")
 
@@ -243,7 +243,9 @@ def dangling_parent_links(
     users: DataFrame, groups: DataFrame, staged_users: DataFrame, staged_groups: DataFrame,
 ) -> DataFrame:
     """Users and groups, live and staged, whose parent id names no live group."""
-    ids = groups.select(F.col("objid").alias("_gid")).where(F.col("_gid").isNotNull()).distinct()
+    ids = distinct_for_join(
+        groups.select(F.col("objid").alias("_gid")).where(F.col("_gid").isNotNull()), "_gid"
+    )
     sources = [
         ("dir_users", users, None, "objname"),
         ("dir_groups", groups, None, "Objname"),
@@ -284,9 +286,9 @@ def tenant_sizes(
     (tenant, folded login) pairs, so a row linked to two tenants counts for both and a hot login
     is one row in the join.
     """
-    tenant_logins = users.select(
+    tenant_logins = distinct_for_join(users.select(
         fold("DBSwitch").alias("dbswitch"), fold("objname").alias("_login")
-    ).where(F.col("dbswitch").isNotNull() & F.col("_login").isNotNull()).distinct()
+    ).where(F.col("dbswitch").isNotNull() & F.col("_login").isNotNull()), "dbswitch", "_login")
     sizes = users.where(F.col("DBSwitch").isNotNull()).groupBy(
         fold("DBSwitch").alias("dbswitch")
     ).agg(F.count(F.lit(1)).cast("long").alias("users"))

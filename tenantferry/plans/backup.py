@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import match_key
-from tenantferry.operators.links import semi_join, semi_join_keys
+from tenantferry.operators.links import distinct_for_join, semi_join, semi_join_keys
 from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import (
     plan_filter,
@@ -110,7 +110,7 @@ def plan_scoped_group_names(
         match_key("UserName", exact).alias("name_key"),
         match_key("GroupName", exact).alias("group_key"),
     ).where(F.col("name_key").isNotNull() & F.col("group_key").isNotNull()).distinct()
-    return links.join(names, "name_key").select("PlanID", "group_key").distinct()
+    return distinct_for_join(links.join(names, "name_key").select("PlanID", "group_key"), "PlanID", "group_key")
 
 
 def backup_all_plans_groups(

@@ -26,6 +26,7 @@ from tenantferry.operators.ids import assign_ids, id_floor
 from tenantferry.operators.links import (
     anti_join_keys,
     delete_where_in,
+    distinct_for_join,
     not_in,
     semi_join_keys,
 )
@@ -175,10 +176,9 @@ def orphan_task_records_after_restore(
     records: DataFrame, flows: DataFrame, names: DataFrame,
 ) -> DataFrame:
     """Task records a restore keeps whose flow it deletes (flows and records purge by other names)."""
-    deleted_flow_ids = (
-        semi_join_keys(flows, "Starter", names).select("flow_id").where(
-            F.col("flow_id").isNotNull()
-        ).distinct()
+    deleted_flow_ids = distinct_for_join(
+        semi_join_keys(flows, "Starter", names).select("flow_id").where(F.col("flow_id").isNotNull()),
+        "flow_id",
     )
     kept = purge_task_records(records, names)
     return kept.join(deleted_flow_ids, "flow_id", "left_semi").select(*records.columns)

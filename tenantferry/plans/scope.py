@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import is_tenant_name, match_key, routing_key
-from tenantferry.operators.links import link_keys, semi_join
+from tenantferry.operators.links import distinct_for_join, link_keys, semi_join
 from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
@@ -88,22 +88,24 @@ def plan_scoped_names(users: DataFrame, keys_by_plan: DataFrame, exact: bool = F
     The key set is joined by folded key after its own distinct, so a user is paired once with
     each plan that covers its tenant however many of that plan's keys match.
     """
-    keys = keys_by_plan.select(
-        "PlanID", match_key("dbswitch", exact).alias("key")
-    ).distinct()
+    keys = distinct_for_join(
+        keys_by_plan.select("PlanID", match_key("dbswitch", exact).alias("key")), "PlanID", "key"
+    )
     pairs = users.select(
         match_key("DBSwitch", exact).alias("key"), match_key("objname", exact).alias("name_key")
     ).where(F.col("key").isNotNull())
-    return pairs.join(keys, "key").select("PlanID", "name_key").where(
-        F.col("name_key").isNotNull()
-    ).distinct()
+    return distinct_for_join(
+        pairs.join(keys, "key").select("PlanID", "name_key").where(F.col("name_key").isNotNull()),
+        "PlanID", "name_key",
+    )
 
 
 def plan_scoped_users(users: DataFrame, keys_by_plan: DataFrame, exact: bool = False) -> DataFrame:
     """Each live user paired once with every plan whose keys match its routing key."""
-    keys = keys_by_plan.select(
-        "PlanID", match_key("dbswitch", exact).alias("_plan_key")
-    ).distinct()
+    keys = distinct_for_join(
+        keys_by_plan.select("PlanID", match_key("dbswitch", exact).alias("_plan_key")),
+        "PlanID", "_plan_key",
+    )
     return users.join(keys, match_key(users["DBSwitch"], exact) == keys["_plan_key"]).drop(
         "_plan_key"
     )

@@ -63,13 +63,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Later actions read the checkpointed files, so every step of a job sees the same rows even if
-    the inputs change meanwhile, and a lost executor costs a re-read, not a recomputation.
+    Later actions read the written files, so every step of a job sees the same rows even if the
+    inputs change meanwhile, lineage is cut, and a lost executor costs a re-read, not a
+    recomputation.  The table carries exact file sizes, so Catalyst broadcasts it only when it is
+    small, and it carries no partitioning, so a sort-merge join against it gets its own shuffle
+    stage, which AQE's skew handling needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = new_work_dir(spark, "table")
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantferry.session import run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.tables import Snapshot
 
@@ -31,11 +32,14 @@ class StagingStore:
     def create(cls, spark: SparkSession, root: str, snapshot: Snapshot) -> "StagingStore":
         """Lay out a new store from existing staging tables (all plans)."""
         store = cls(spark, root)
-        for name, df in snapshot.tables().items():
-            ordered = df.select(*schemas.SCHEMAS[name].fieldNames())
-            ordered.sortWithinPartitions("PlanID").write.mode("errorifexists").partitionBy(
-                "PlanID"
-            ).parquet(store.path(name))
+
+        def writer(name: str, df: DataFrame):
+            ordered = df.select(*schemas.SCHEMAS[name].fieldNames()).sortWithinPartitions("PlanID")
+            return lambda: ordered.write.mode("errorifexists").partitionBy("PlanID").parquet(
+                store.path(name)
+            )
+
+        run_concurrently([writer(n, df) for n, df in snapshot.tables().items()])
         return store
 
     def read(self, table: str) -> DataFrame:

@@ -44,3 +44,38 @@ def test_staged_plan_read_prunes_partitions(spark, scratch, data_dir):
     store = StagingStore.create(spark, f"{scratch}/s", read_snapshot(spark, f"{data_dir}/sf0.001"))
     text = plan_text(store.read_plan("staged_users", 3))
     assert "PartitionFilters: [isnotnull(PlanID" in text
+
+
+def test_hot_key_on_the_large_side_is_split_when_the_join_is_sort_merge(spark):
+    from pyspark.sql import functions as F
+
+    from tenantferry.operators.links import delete_where_in
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # half of the rows carry one key, as a service login owning a large share of a log would
+        left = spark.range(2_000_000).select(
+            F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("name"),
+            "id",
+        )
+        right = spark.range(3000).select(F.col("id").cast("string").alias("k"))
+        df = delete_where_in(left, "name", right, "k", exact=True)
+        assert df.count() == 1_000_000 + 1_000_000 * 2000 // 5000
+        kept = delete_where_in(left, "name", right, "k", exact=True)
+        kept.collect()
+        assert "skewed" in plan_text(kept)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
