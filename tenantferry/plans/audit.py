@@ -154,9 +154,12 @@ def staged_group_conflicts(groups: DataFrame, staged_groups: DataFrame) -> DataF
     live_has_null = live_names.where(F.col("_k").isNull()).exists()
     flagged = with_link_flag(staged_groups, "Objname", groups, "Objname", "_exists")
     keyed = flagged.withColumn("_name", fold("Objname"))
-    copies = keyed.groupBy(F.col("PlanID").alias("_cplan"), F.col("_name").alias("_cname")).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    # grouped with a hash of the key as well, so the count table gets its own shuffle under the
+    # join back and AQE can split a name staged very many times (see distinct_for_join)
+    copies = keyed.groupBy(
+        F.xxhash64("PlanID", "_name").alias("_chash"),
+        F.col("PlanID").alias("_cplan"), F.col("_name").alias("_cname"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
     joined = keyed.join(
         copies,
         keyed["PlanID"].eqNullSafe(copies["_cplan"]) & keyed["_name"].eqNullSafe(copies["_cname"]),

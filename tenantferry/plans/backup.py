@@ -20,7 +20,7 @@ from tenantferry.functions.keys import match_key
 from tenantferry.operators.links import distinct_for_join, semi_join, semi_join_keys
 from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import (
-    plan_filter,
+    filter_plan,
     plan_scoped_names,
     plan_scoped_users,
     scoped_users,
@@ -125,7 +125,7 @@ def backup_all_plans_groups(
 
 
 def staged_rows_of_plan(staged: DataFrame, plan_id: int | None) -> DataFrame:
-    return plan_filter(staged, plan_id)
+    return filter_plan(staged, plan_id)
 
 
 # Reference SQL for the extracts, plan 1, with keys and names folded by rtrim(lower(…)).

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
-from tenantferry.plans.scope import materialized_scope, plan_filter, plan_keys, scoped_users
+from tenantferry.plans.scope import materialized_scope, filter_plan, plan_keys, scoped_users
 from tenantferry.session import count_rows, run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
@@ -51,6 +51,12 @@ def backup_extracts(
     }
 
 
+def backup(live: Directory, plan_tenants: DataFrame, plan_id: int | None) -> Snapshot:
+    """The plan's snapshot as three lazy staging DataFrames (PlanID first), nothing written."""
+    extracts = backup_extracts(live, plan_tenants, plan_id)
+    return Snapshot(**extracts)
+
+
 def run_backup(
     spark: SparkSession, live: Directory, plan_tenants: DataFrame, store: StagingStore,
     plan_id: int | None,
@@ -108,8 +114,8 @@ def restore_report(
         "deleted:dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
         "deleted:task_records": rs.purged_task_records(before.task_records, names),
         "deleted:task_flows": rs.purged_rows(before.task_flows, "Starter", names),
-        "inserted:dir_users": plan_filter(staged.staged_users, plan_id),
-        "inserted:dir_memberships": plan_filter(staged.staged_memberships, plan_id),
+        "inserted:dir_users": filter_plan(staged.staged_users, plan_id),
+        "inserted:dir_memberships": filter_plan(staged.staged_memberships, plan_id),
         "inserted:dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
     })
     before_counts = {n: counts[f"before:{n}"] for n in schemas.LIVE_TABLES}

@@ -31,7 +31,7 @@ from tenantferry.operators.links import (
     semi_join_keys,
 )
 from tenantferry.operators.rows import append_rows
-from tenantferry.plans.scope import plan_filter, scoped_names
+from tenantferry.plans.scope import filter_plan, scoped_names
 from tenantferry.session import run_concurrently
 from tenantferry.sources.schemas import (
     GROUP_COPY_COLUMNS,
@@ -75,7 +75,7 @@ def restored_user_rows(
     staged_users: DataFrame, users: DataFrame, plan_id: int | None, row_count: int | None = None,
 ) -> DataFrame:
     """The plan's staged users with new ids after the largest live id, in copied-column order."""
-    rows = plan_filter(staged_users, plan_id).select(*USER_COPY_COLUMNS)
+    rows = filter_plan(staged_users, plan_id).select(*USER_COPY_COLUMNS)
     return assign_ids(rows, USER_COPY_COLUMNS, id_floor(users), row_count=row_count)
 
 
@@ -84,13 +84,13 @@ def restored_membership_rows(
     row_count: int | None = None,
 ) -> DataFrame:
     """The plan's staged memberships with new ids after the largest live id."""
-    rows = plan_filter(staged_memberships, plan_id).select(*MEMBERSHIP_COPY_COLUMNS)
+    rows = filter_plan(staged_memberships, plan_id).select(*MEMBERSHIP_COPY_COLUMNS)
     return assign_ids(rows, MEMBERSHIP_COPY_COLUMNS, id_floor(memberships), row_count=row_count)
 
 
 def inserted_groups(groups: DataFrame, staged_groups: DataFrame, plan_id: int | None) -> DataFrame:
     """The plan's staged groups whose name is NOT IN the live names (three-valued)."""
-    staged = plan_filter(staged_groups, plan_id).select(*GROUP_COPY_COLUMNS)
+    staged = filter_plan(staged_groups, plan_id).select(*GROUP_COPY_COLUMNS)
     return not_in(staged, "Objname", groups, "Objname")
 
 

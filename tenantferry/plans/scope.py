@@ -16,7 +16,7 @@ from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
 
-def plan_filter(df: DataFrame, plan_id: int | None) -> DataFrame:
+def filter_plan(df: DataFrame, plan_id: int | None) -> DataFrame:
     """Rows of ``plan_id``; a NULL plan id matches nothing, as SQL equality does."""
     if plan_id is None:
         return df.where(F.lit(False))
@@ -33,7 +33,7 @@ def plan_keys(plan_tenants: DataFrame, plan_id: int | None, exact: bool = False)
 
     Repeated plan rows repeat the key; NULL and non-matching names are skipped.
     """
-    rows = filter_like(plan_filter(plan_tenants, plan_id), "SourceEDB", exact)
+    rows = filter_like(filter_plan(plan_tenants, plan_id), "SourceEDB", exact)
     return rows.select(routing_key("SourceEDB").alias("dbswitch"))
 
 

@@ -16,7 +16,7 @@ from tenantferry.operators.hierarchy import ancestors
 from tenantferry.plans import audit, backup, dryrun, jobs, restore
 from tenantferry.plans.scope import (
     all_plan_keys,
-    plan_filter,
+    filter_plan,
     plan_keys as resolve_plan_keys,
     plan_tenant_rejects as reject_plan_rows,
     scoped_names,
@@ -294,7 +294,7 @@ def post_restore_orphan_memberships(
     users = _t(spark, root, "dir_users")
     names = scoped_names(users, keys)
     new_users = restore.purge_users(users, keys).select("objname").unionByName(
-        plan_filter(_t(spark, root, "staged_users"), plan_id).select("objname")
+        filter_plan(_t(spark, root, "staged_users"), plan_id).select("objname")
     )
     groups = _t(spark, root, "dir_groups")
     new_groups = groups.select("Objname").unionByName(
@@ -303,7 +303,7 @@ def post_restore_orphan_memberships(
     new_memberships = restore.purge_memberships(_t(spark, root, "dir_memberships"), names).select(
         *schemas.MEMBERSHIP_COPY_COLUMNS
     ).unionByName(
-        plan_filter(_t(spark, root, "staged_memberships"), plan_id).select(
+        filter_plan(_t(spark, root, "staged_memberships"), plan_id).select(
             *schemas.MEMBERSHIP_COPY_COLUMNS
         )
     )
@@ -318,9 +318,9 @@ def restore_rerun_drift(spark: SparkSession, root: str, plan_id: int | None = 1)
     keys = _keys(spark, root, plan_id)
     users = _t(spark, root, "dir_users")
     staged_users = _t(spark, root, "staged_users")
-    staged_memberships = plan_filter(_t(spark, root, "staged_memberships"), plan_id)
+    staged_memberships = filter_plan(_t(spark, root, "staged_memberships"), plan_id)
     first_users = restore.purge_users(users, keys).select(*schemas.USER_COPY_COLUMNS).unionByName(
-        plan_filter(staged_users, plan_id).select(*schemas.USER_COPY_COLUMNS)
+        filter_plan(staged_users, plan_id).select(*schemas.USER_COPY_COLUMNS)
     )
     first_memberships = restore.purge_memberships(
         _t(spark, root, "dir_memberships"), scoped_names(users, keys)
@@ -333,7 +333,7 @@ def restore_rerun_drift(spark: SparkSession, root: str, plan_id: int | None = 1)
 def staged_user_login_conflicts(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
     """Staged users whose login a kept live user already holds."""
     kept = restore.purge_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id))
-    staged = plan_filter(_t(spark, root, "staged_users"), plan_id)
+    staged = filter_plan(_t(spark, root, "staged_users"), plan_id)
     return audit.staged_user_login_conflicts(kept, staged)
 
 
@@ -415,7 +415,7 @@ def staged_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_drift_users(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
     """Staged users of the plan against what a backup would stage now."""
     live_rows = backup.extract_users(_t(spark, root, "dir_users"), _keys(spark, root, plan_id), plan_id)
-    staged_rows = plan_filter(_t(spark, root, "staged_users"), plan_id)
+    staged_rows = filter_plan(_t(spark, root, "staged_users"), plan_id)
     return audit.snapshot_drift(live_rows, staged_rows, schemas.USER_COPY_COLUMNS)
 
 
@@ -424,7 +424,7 @@ def snapshot_drift_memberships(spark: SparkSession, root: str, plan_id: int | No
     live_rows = backup.extract_memberships(
         _t(spark, root, "dir_memberships"), _names(spark, root, plan_id), plan_id
     )
-    staged_rows = plan_filter(_t(spark, root, "staged_memberships"), plan_id)
+    staged_rows = filter_plan(_t(spark, root, "staged_memberships"), plan_id)
     return audit.snapshot_drift(live_rows, staged_rows, schemas.MEMBERSHIP_COPY_COLUMNS)
 
 
