@@ -17,7 +17,7 @@ from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
 from tenantferry.plans.restore import purge_memberships
 from tenantferry.plans.scope import all_plan_keys, scoped_names
-from tenantferry.sources.schemas import GROUP_COPY_COLUMNS, MEMBERSHIP_COPY_COLUMNS, USER_COPY_COLUMNS
+from tenantferry.sources.schemas import MEMBERSHIP_COPY_COLUMNS, USER_COPY_COLUMNS
 
 
 def routing_key_anomalies(users: DataFrame) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import match_key
-from tenantferry.operators.links import distinct_for_join, semi_join, semi_join_keys
+from tenantferry.operators.links import distinct_for_join, select_referenced, semi_join_keys
 from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import (
-    filter_plan,
     plan_scoped_names,
     plan_scoped_users,
     scoped_users,
@@ -65,7 +64,7 @@ def extract_groups(
 ) -> DataFrame:
     """PlanID and the 7 group columns of groups named by a scoped membership, placeholders skipped."""
     bridge = scoped_memberships(memberships, names, exact)
-    picked = semi_join(not_placeholder(groups), "Objname", bridge, "GroupName", exact)
+    picked = select_referenced(not_placeholder(groups), "Objname", bridge, "GroupName", exact)
     return tag_plan(picked, plan_id, GROUP_COPY_COLUMNS)
 
 
@@ -124,10 +123,6 @@ def backup_all_plans_groups(
     return joined.select("PlanID", *GROUP_COPY_COLUMNS)
 
 
-def staged_rows_of_plan(staged: DataFrame, plan_id: int | None) -> DataFrame:
-    return filter_plan(staged, plan_id)
-
-
 # Reference SQL for the extracts, plan 1, with keys and names folded by rtrim(lower(…)).
 _KEYS_OF_PLAN_1 = (
     "SELECT rtrim(lower('''AGT_TRAD.'',''' || SourceEDB || '.''')) FROM plan_tenants "

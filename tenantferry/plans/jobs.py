@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
-from tenantferry.plans.scope import materialized_scope, filter_plan, plan_keys, scoped_users
+from tenantferry.plans.scope import filter_plan, materialized_scope, scoped_users
 from tenantferry.session import count_rows, run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
@@ -172,11 +172,6 @@ def migrate_report(
     return [("restore", table, after) for table, _, _, _, after in report]
 
 
-def scoped_user_rows(live: Directory, plan_tenants: DataFrame, plan_id: int | None) -> DataFrame:
-    """The plan's scoped users as full rows (any objid)."""
-    return scoped_users(live.dir_users, plan_keys(plan_tenants, plan_id))
-
-
 MIGRATE_SQL = f"""
 SELECT 'backup' AS branch, table_name, rows_written FROM ({bk.BACKUP_PLAN_SQL})
 """

@@ -14,6 +14,7 @@ from tenantferry.plans.scope import plan_keys, plan_tenant_rejects, scoped_names
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
+from tenantferry.sources.tables import read_table
 
 A, B = "edb_a00001", "edb_a00002"
 
@@ -241,3 +242,31 @@ def test_backup_is_idempotent_and_clears_an_emptied_plan(spark, scratch):
     assert {r["rows_written"] for r in report} == {0}
     assert column(store.read("staged_users"), "objname") == ["other"]
     assert store.read("staged_users").columns == schemas.STAGED_USERS.fieldNames()
+
+
+def test_null_plan_id_changes_nothing_through_every_job(spark, data_dir):
+    from tenantferry import queries
+
+    root = f"{data_dir}/sf0.001"
+    assert queries.backup_plan(spark, root, None).count() == 0
+    assert queries.migrate(spark, root, None, 0).count() == 0
+    assert queries.extract_users(spark, root, None).count() == 0
+    report = queries.restore_plan(spark, root, None).collect()
+    assert len(report) == 5 and {(r["rows_deleted"], r["rows_inserted"]) for r in report} == {(0, 0)}
+    assert all(r["rows_before"] == r["rows_after"] for r in report)
+    losses = queries.roundtrip_loss_summary(spark, root, None).collect()
+    assert {(r["rows_deleted"], r["rows_reinserted"]) for r in losses} == {(0, 0)}
+    staged = read_table(spark, root, "staged_users")
+    after = queries.staged_users_after_backup(spark, root, None)
+    assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
+
+
+def test_restore_report_adds_up(spark, data_dir):
+    from tenantferry import queries
+
+    for r in queries.restore_plan(spark, f"{data_dir}/sf0.001", 2).collect():
+        assert r["rows_after"] == r["rows_before"] - r["rows_deleted"] + r["rows_inserted"]
+        if r["table_name"] == "dir_groups":
+            assert r["rows_deleted"] == 0
+        if r["table_name"].startswith("task_"):
+            assert r["rows_inserted"] == 0
