@@ -84,22 +84,24 @@ def backup_report(
 
 def run_restore(
     spark: SparkSession, store: LiveStore, plan_tenants: DataFrame, staged: Snapshot,
-    plan_id: int | None, archive_location: str | None = None,
+    plan_id: int | None, archive_location: str | None = None, keep_unchanged: bool = False,
 ) -> DataFrame:
     """Cascade-delete and reload ``plan_id``; one report row per live table (see restore_report)."""
-    rows = restore_report(store, plan_tenants, staged, plan_id, archive_location)
+    rows = restore_report(store, plan_tenants, staged, plan_id, archive_location, keep_unchanged)
     return spark.createDataFrame(rows, RESTORE_REPORT)
 
 
 def restore_report(
     store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
-    archive_location: str | None = None,
+    archive_location: str | None = None, keep_unchanged: bool = False,
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
     One job counts, per live table, the rows the restore deletes and inserts.  The archive of
-    deleted task records is written first, then every table the restore changes, then the
-    manifest switch; a table with nothing deleted or inserted keeps its current files.  Rows after
+    deleted task records is written first, then all five tables to a new version folder, then the
+    manifest switch.  With ``keep_unchanged`` a table with nothing deleted and nothing inserted is
+    not rewritten and the new manifest keeps its current files, which on large directories saves
+    rewriting, say, a whole task log for a plan whose logins own no task records.  Rows after
     the restore are before - deleted + inserted, since the purge and its complement split each
     table exactly.  Staging is only read.  A NULL plan id writes nothing and reports zero changes.
     """
@@ -124,7 +126,9 @@ def restore_report(
     result = rs.restore(before, keys, staged, plan_id, names, appended_counts=inserted)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
-    unchanged = frozenset(n for n in schemas.LIVE_TABLES if deleted[n] == 0 and inserted[n] == 0)
+    unchanged = frozenset(
+        n for n in schemas.LIVE_TABLES if keep_unchanged and deleted[n] == 0 and inserted[n] == 0
+    )
     store.publish(result.directory, unchanged)
     rows = []
     for n in schemas.LIVE_TABLES:

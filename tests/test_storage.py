@@ -63,3 +63,30 @@ def test_publish_switches_all_tables_and_refuses_inputs(spark, scratch):
     clashing = LiveStore.create(spark, f"{scratch}/live2", {n: f"{scratch}/live2/v000001/{n}" for n in locations})
     with pytest.raises(ValueError):
         clashing.publish(new)
+
+
+def test_restore_rewrites_all_tables_unless_asked_to_keep_unchanged(spark, scratch):
+    from builders import plan_tenants
+    from tenantferry.plans import jobs
+
+    d = directory(
+        spark,
+        users=[{"objid": 1, "objname": "ann", "DBSwitch": key("edb_a00001")}],
+        records=[{"record_id": 1, "Operator": "bob", "event_type": "submit"}],
+    )
+    locations = {}
+    for name, df in d.tables().items():
+        locations[name] = f"{scratch}/in/{name}"
+        df.write.parquet(locations[name])
+    plans = plan_tenants(spark, [(1, "edb_a00001")])
+    for keep, root in [(False, "all"), (True, "keep")]:
+        store = LiveStore.create(spark, f"{scratch}/{root}", locations)
+        report = jobs.run_restore(spark, store, plans, snapshot(spark), 1, keep_unchanged=keep)
+        changed = {n for n, p in store.locations().items() if p != locations[n]}
+        if keep:
+            assert changed == {"dir_users"}
+        else:
+            assert changed == set(locations)
+        rows = {r["table_name"]: (r["rows_deleted"], r["rows_after"]) for r in report.collect()}
+        assert rows["dir_users"] == (1, 0) and rows["task_records"] == (0, 1)
+        assert store.directory().task_records.count() == 1
