@@ -93,7 +93,7 @@ def run_restore(
 
 def restore_report(
     store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
-    archive_location: str | None = None, keep_unchanged: bool = False,
+    archive_location: str | None = None, keep_unchanged: bool = False, tag: str | None = None,
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
@@ -129,7 +129,7 @@ def restore_report(
     unchanged = frozenset(
         n for n in schemas.LIVE_TABLES if keep_unchanged and deleted[n] == 0 and inserted[n] == 0
     )
-    store.publish(result.directory, unchanged)
+    store.publish(result.directory, unchanged, tag=tag)
     rows = []
     for n in schemas.LIVE_TABLES:
         after = before_counts[n] - deleted[n] + inserted[n]
@@ -162,9 +162,12 @@ def migrate(
 
 def migrate_report(
     live_store: LiveStore, staging: StagingStore, plan_tenants: DataFrame,
-    plan_id: int | None, is_backup: int | None,
+    plan_id: int | None, is_backup: int | None, tag: str | None = None,
 ) -> list[tuple]:
-    """Run one branch; (branch, table_name, rows_written) per table written."""
+    """Run one branch; (branch, table_name, rows_written) per table written.
+
+    ``tag`` marks the manifest a restore publishes (the queue passes the request's identity).
+    """
     plan_id = check_flag("plan_id", plan_id)
     is_backup = check_flag("is_backup", is_backup)
     if plan_id is None:
@@ -172,7 +175,7 @@ def migrate_report(
     if is_backup == 1:
         report = backup_report(live_store.directory(), plan_tenants, staging, plan_id)
         return [("backup", table, written) for table, _, written in report]
-    report = restore_report(live_store, plan_tenants, staging.snapshot(), plan_id)
+    report = restore_report(live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag)
     return [("restore", table, after) for table, _, _, _, after in report]
 
 

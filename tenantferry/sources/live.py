@@ -5,11 +5,16 @@ query reads.  A restore therefore writes all five new tables to a fresh version
 then writes a new manifest version naming them.  Readers resolve the newest manifest, so they see
 either the old directory or the new one, never a mix; a restore that fails part-way leaves the old
 manifest current.  Manifests are small Parquet tables under ``root/_manifests/version=<n>``; a
-version becomes visible only when its write job commits.
+version becomes visible only when its write job commits.  Each attempt writes its tables to a
+fresh folder, so rerunning a failed restore never collides with the files of the failed attempt,
+and a manifest may carry a tag (the request that published it), so that a caller resuming after
+a stop can tell whether its last restore was already published.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +34,7 @@ class LiveStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: tuple[int, dict[str, str]] | None = None
+        self._known: tuple[int, dict[str, str], str | None] | None = None
 
     @property
     def manifest_root(self) -> str:
@@ -42,27 +47,34 @@ class LiveStore:
         store._write_manifest(0, locations)
         return store
 
-    def _write_manifest(self, version: int, locations: dict[str, str]) -> None:
-        rows = [(name, locations[name]) for name in schemas.LIVE_TABLES]
-        df = self.spark.createDataFrame(rows, "table_name string, location string")
-        df.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.manifest_root}/version={version}"
-        )
-        self._known = (version, dict(locations))
+    def _write_manifest(self, version: int, locations: dict[str, str], tag: str | None = None) -> None:
+        rows = [(name, locations[name], tag) for name in schemas.LIVE_TABLES]
+        df = self.spark.createDataFrame(rows, "table_name string, location string, tag string")
+        # A version folder that exists here belongs to an attempt that never committed (a
+        # committed one would be the newest version), so it may be replaced.
+        df.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_root}/version={version}")
+        self._known = (version, dict(locations), tag)
 
     def _manifests(self) -> DataFrame:
         return self.spark.read.schema(
-            "table_name string, location string, version int"
+            "table_name string, location string, tag string, version int"
         ).parquet(self.manifest_root)
 
-    def _newest(self) -> tuple[int, dict[str, str]]:
+    def _newest(self) -> tuple[int, dict[str, str], str | None]:
         """The newest manifest (five rows of metadata); remembered after this store writes one."""
         if self._known is None:
             m = self._manifests()
             newest = m.where(F.col("version") == m.agg(F.max("version")).scalar()).collect()
-            self._known = (newest[0]["version"], {r["table_name"]: r["location"] for r in newest})
+            self._known = (
+                newest[0]["version"], {r["table_name"]: r["location"] for r in newest},
+                newest[0]["tag"],
+            )
         return self._known
 
+    def last_tag(self) -> str | None:
+        """The tag of the newest manifest, or None."""
+        return self._newest()[2]
+
     def refresh(self) -> None:
         """Forget the remembered manifest, for when another process may have published."""
         self._known = None
@@ -77,16 +89,21 @@ class LiveStore:
         locs = self.locations()
         return Directory(**{n: scan_table(self.spark, locs[n], n) for n in schemas.LIVE_TABLES})
 
-    def publish(self, directory: Directory, unchanged: frozenset[str] = frozenset()) -> dict[str, str]:
+    def publish(
+        self, directory: Directory, unchanged: frozenset[str] = frozenset(),
+        tag: str | None = None, location: str | None = None,
+    ) -> dict[str, str]:
         """Write the tables to a new version folder, then switch the manifest to them.
 
         Tables named in ``unchanged`` are not rewritten: the new manifest keeps their current
-        location.  Refuses an output location that is also a current input location.
+        location.  ``location`` overrides the fresh version folder; an output location that is
+        also a current input location is refused.
         """
         version = self.current_version() + 1
         locations = self.locations()
         current = {_normalise(p) for p in locations.values()}
-        out = {n: f"{self.root}/v{version:06d}/{n}" for n in schemas.LIVE_TABLES if n not in unchanged}
+        folder = (location or f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}").rstrip("/")
+        out = {n: f"{folder}/{n}" for n in schemas.LIVE_TABLES if n not in unchanged}
         clash = sorted(n for n, p in out.items() if _normalise(p) in current)
         if clash:
             raise ValueError(f"output location equals an input location for {clash}")
@@ -98,5 +115,5 @@ class LiveStore:
 
         run_concurrently([writer(n, df) for n, df in directory.tables().items() if n in out])
         new_locations = {n: out.get(n, locations[n]) for n in schemas.LIVE_TABLES}
-        self._write_manifest(version, new_locations)
+        self._write_manifest(version, new_locations, tag)
         return new_locations

@@ -5,7 +5,8 @@ time through ``migrate``; every call sees the staging and live tables the previo
 Requests are control records, a handful per batch, so a batch is brought to the driver to be
 run in order; the work of each request runs as Spark jobs.  A completion log (one Parquet row per
 finished request) is appended after each call.  After a stop, the stream's checkpoint replays the
-unfinished batch and the log lets it skip the requests already done, so none is repeated or lost.
+unfinished batch and the log lets it skip the requests already done, so none is repeated or lost;
+a restore published just before a stop is recognised by the request tag on its manifest.
 """
 
 from __future__ import annotations
@@ -59,9 +60,15 @@ def apply_requests(
         identity = base + (seen[base],)
         if identity in done:
             continue
-        if r["PlanID"] is not None:
-            migrate_report(live, staging, plan_tenants, r["PlanID"], r["ISBackup"])
-        entry = identity + (branch_of(r["PlanID"], r["ISBackup"]),)
+        branch = branch_of(r["PlanID"], r["ISBackup"])
+        tag = repr(identity)
+        # A restore whose manifest is already published but whose log row is missing (a stop
+        # between the two) is complete; running it again would append its rows twice.  A backup
+        # replaces its plan's partitions, so running it again is harmless.
+        already_published = branch == "restore" and live.last_tag() == tag
+        if branch != "skipped" and not already_published:
+            migrate_report(live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag)
+        entry = identity + (branch,)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             log_location
         )

@@ -60,9 +60,9 @@ def test_publish_switches_all_tables_and_refuses_inputs(spark, scratch):
     reopened = LiveStore(spark, f"{scratch}/live")
     assert reopened.locations() == written
     assert reopened.directory().dir_users.count() == 0
-    clashing = LiveStore.create(spark, f"{scratch}/live2", {n: f"{scratch}/live2/v000001/{n}" for n in locations})
     with pytest.raises(ValueError):
-        clashing.publish(new)
+        store.publish(reopened.directory(), location=written["dir_users"].rsplit("/", 1)[0])
+    assert store.current_version() == 1
 
 
 def test_restore_rewrites_all_tables_unless_asked_to_keep_unchanged(spark, scratch):

@@ -82,6 +82,21 @@ def test_queue_resumes_after_the_last_completed_request(spark, scratch):
     assert live.current_version() == 2
 
 
+def test_queue_does_not_repeat_a_restore_published_before_a_stop(spark, scratch):
+    from tenantferry.plans.jobs import migrate_report
+
+    live, staging = _stores(spark, scratch)
+    first = (40, T0, 1, None, "dba", 1)
+    # the first request's restore was published, then the process stopped before logging it
+    migrate_report(live, staging, plan_tenants(spark, [(1, A)]), 1, None, tag=repr(first))
+    assert live.current_version() == 1
+    queue.apply_requests(
+        spark, _requests(spark), live, staging, plan_tenants(spark, [(1, A)]), f"{scratch}/log"
+    )
+    assert live.current_version() == 3
+    assert spark.read.schema(queue.LOG_SCHEMA).parquet(f"{scratch}/log").count() == 5
+
+
 def test_stream_purge_restarts_without_losing_or_repeating_rows(spark, scratch):
     users = table(spark, "dir_users", [{"objid": 1, "objname": "Ann", "DBSwitch": key(A)}])
     names = materialize(scoped_names(users, plan_keys(plan_tenants(spark, [(1, A)]), 1)))
