@@ -97,9 +97,9 @@ def restore_report(
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
-    One job counts, per live table, the rows the restore deletes and inserts.  The archive of
-    deleted task records is written first, then all five tables to a new version folder, then the
-    manifest switch.  With ``keep_unchanged`` a table with nothing deleted and nothing inserted is
+    The rows it inserts are counted while the plan's scope is fixed, and the rows it deletes
+    while the new tables are written.  The archive of deleted task records is written first, then
+    all five tables to a new version folder, then the manifest switch.  With ``keep_unchanged`` a table with nothing deleted and nothing inserted is
     not rewritten and the new manifest keeps its current files, which on large directories saves
     rewriting, say, a whole task log for a plan whose logins own no task records.  Rows after
     the restore are before - deleted + inserted, since the purge and its complement split each
@@ -109,27 +109,42 @@ def restore_report(
     if plan_id is None:
         before_counts = count_rows(before.tables())
         return [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
-    keys, names = materialized_scope(plan_tenants, before.dir_users, plan_id)
-    counts = count_rows({
-        **{f"before:{n}": df for n, df in before.tables().items()},
-        "deleted:dir_users": scoped_users(before.dir_users, keys),
-        "deleted:dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
-        "deleted:task_records": rs.purged_task_records(before.task_records, names),
-        "deleted:task_flows": rs.purged_rows(before.task_flows, "Starter", names),
-        "inserted:dir_users": filter_plan(staged.staged_users, plan_id),
-        "inserted:dir_memberships": filter_plan(staged.staged_memberships, plan_id),
-        "inserted:dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
-    })
+    # The scope and the counts that do not depend on it run side by side.
+    (keys, names), counts = run_concurrently([
+        lambda: materialized_scope(plan_tenants, before.dir_users, plan_id),
+        lambda: count_rows({
+            **{f"before:{n}": df for n, df in before.tables().items()},
+            "inserted:dir_users": filter_plan(staged.staged_users, plan_id),
+            "inserted:dir_memberships": filter_plan(staged.staged_memberships, plan_id),
+            "inserted:dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
+        }),
+    ])
     before_counts = {n: counts[f"before:{n}"] for n in schemas.LIVE_TABLES}
-    deleted = {n: counts.get(f"deleted:{n}", 0) for n in schemas.LIVE_TABLES}
     inserted = {n: counts.get(f"inserted:{n}", 0) for n in schemas.LIVE_TABLES}
     result = rs.restore(before, keys, staged, plan_id, names, appended_counts=inserted)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
-    unchanged = frozenset(
-        n for n in schemas.LIVE_TABLES if keep_unchanged and deleted[n] == 0 and inserted[n] == 0
-    )
-    store.publish(result.directory, unchanged, tag=tag)
+
+    def count_deleted() -> dict[str, int]:
+        found = count_rows({
+            "dir_users": scoped_users(before.dir_users, keys),
+            "dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
+            "task_records": rs.purged_task_records(before.task_records, names),
+            "task_flows": rs.purged_rows(before.task_flows, "Starter", names),
+        })
+        return {n: found.get(n, 0) for n in schemas.LIVE_TABLES}
+
+    if keep_unchanged:
+        deleted = count_deleted()
+        unchanged = frozenset(
+            n for n in schemas.LIVE_TABLES if deleted[n] == 0 and inserted[n] == 0
+        )
+        store.publish(result.directory, unchanged, tag=tag)
+    else:
+        # The deletes are counted for the report while the new tables are written.
+        deleted, _ = run_concurrently([
+            count_deleted, lambda: store.publish(result.directory, tag=tag),
+        ])
     rows = []
     for n in schemas.LIVE_TABLES:
         after = before_counts[n] - deleted[n] + inserted[n]
