@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import is_tenant_name, match_key, routing_key
-from tenantferry.operators.links import distinct_for_join, link_keys, semi_join
+from tenantferry.operators.links import LINK_KEY, distinct_for_join, link_keys, semi_join
 from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
@@ -117,8 +117,12 @@ def materialized_scope(
     """The plan's key set and scoped-login set, each checkpointed once.
 
     The logins are computed from the checkpointed keys, so every later step of a job sees one
-    consistent scope even if the plan table or the live users change while the job runs.
+    consistent scope even if the plan table or the live users change while the job runs.  A
+    checkpoint keeps the hash partitioning of the rows it stored, which would let a sort-merge
+    join read the logins without a shuffle stage and so keep AQE from splitting a hot login on the
+    other side; the logins are therefore handed out re-grouped by ``distinct_for_join``, which
+    costs two small shuffles of distinct logins.
     """
     keys = materialize(plan_keys(plan_tenants, plan_id, exact))
     names = materialize(scoped_names(users, keys, exact))
-    return keys, names
+    return keys, distinct_for_join(names, LINK_KEY)
