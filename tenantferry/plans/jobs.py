@@ -70,14 +70,20 @@ def run_backup(
 
 def backup_report(
     live: Directory, plan_tenants: DataFrame, store: StagingStore, plan_id: int | None,
+    report: bool = True,
 ) -> list[tuple]:
-    """Run the backup; (table_name, PlanID, rows_written) per staging table."""
+    """Run the backup; (table_name, PlanID, rows_written) per staging table.
+
+    With ``report=False`` the rows now staged are not counted and nothing is returned.
+    """
     if plan_id is None:
         return []
     extracts = backup_extracts(live, plan_tenants, plan_id)
     run_concurrently([
         (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id)) for t, rows in extracts.items()
     ])
+    if not report:
+        return []
     staged = count_rows({t: store.read_plan(t, plan_id) for t in schemas.STAGING_TABLES})
     return [(t, int(plan_id), staged[t]) for t in schemas.STAGING_TABLES]
 
@@ -94,6 +100,7 @@ def run_restore(
 def restore_report(
     store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
     archive_location: str | None = None, keep_unchanged: bool = False, tag: str | None = None,
+    report: bool = True,
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
@@ -134,6 +141,9 @@ def restore_report(
         })
         return {n: found.get(n, 0) for n in schemas.LIVE_TABLES}
 
+    if not report and not keep_unchanged:
+        store.publish(result.directory, tag=tag)
+        return []
     if keep_unchanged:
         deleted = count_deleted()
         unchanged = frozenset(
@@ -177,21 +187,24 @@ def migrate(
 
 def migrate_report(
     live_store: LiveStore, staging: StagingStore, plan_tenants: DataFrame,
-    plan_id: int | None, is_backup: int | None, tag: str | None = None,
+    plan_id: int | None, is_backup: int | None, tag: str | None = None, report: bool = True,
 ) -> list[tuple]:
     """Run one branch; (branch, table_name, rows_written) per table written.
 
     ``tag`` marks the manifest a restore publishes (the queue passes the request's identity).
+    With ``report=False`` the branch skips the row counts it would only report, and returns [].
     """
     plan_id = check_flag("plan_id", plan_id)
     is_backup = check_flag("is_backup", is_backup)
     if plan_id is None:
         return []
     if is_backup == 1:
-        report = backup_report(live_store.directory(), plan_tenants, staging, plan_id)
-        return [("backup", table, written) for table, _, written in report]
-    report = restore_report(live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag)
-    return [("restore", table, after) for table, _, _, _, after in report]
+        rows = backup_report(live_store.directory(), plan_tenants, staging, plan_id, report)
+        return [("backup", table, written) for table, _, written in rows]
+    rows = restore_report(
+        live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag, report=report
+    )
+    return [("restore", table, after) for table, _, _, _, after in rows]
 
 
 MIGRATE_SQL = f"""

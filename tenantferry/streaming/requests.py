@@ -67,7 +67,9 @@ def apply_requests(
         # replaces its plan's partitions, so running it again is harmless.
         already_published = branch == "restore" and live.last_tag() == tag
         if branch != "skipped" and not already_published:
-            migrate_report(live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag)
+            migrate_report(
+                live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag, report=False
+            )
         entry = identity + (branch,)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             log_location
