@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantferry.llm import simhash, subword
+from tenantferry.llm import quality, simhash, subword, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,34 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _remainder(parts: int) -> Column:
+    """The fold of a document: CRC-32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a quality score, learned from four fifths of the labels, and the decision."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.CUT).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a toxicity score, learned from three quarters of the labels, and the decision."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(4) == 2
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity_score").alias("score"),
+        (F.col("toxicity_score") >= 0.3).cast("int").alias("predicted"),
+    )
