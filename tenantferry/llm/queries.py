@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantferry.llm import quality, simhash, subword, toxicity
+from tenantferry.llm import quality, secrets, simhash, subword, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity_score").alias("score"),
         (F.col("toxicity_score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many secrets of each known format it holds, and where all secrets are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(docs))
+    kinds = F.array(*[F.lit(k) for k in secrets.KINDS])
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ","
+        )
+
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
