@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantferry.llm import quality, secrets, simhash, subword, toxicity
+from tenantferry.llm import (
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    subword,
+    toxicity,
+    weighted_sampling,
+)
+from tenantferry.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +101,47 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: fingerprints of its text and of an edited text, and how alike they are.
+
+    The edited text has its last half replaced by the beginning of the next document.
+    """
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text")
+    )
+    sizes = docs.select("doc_id", F.length("text").alias("n_chars"))
+    after = materialize(neighbours.next_ids(sizes))
+    heads = docs.join(
+        after.select(F.col("doc_id").alias("to"), F.col("next_id").alias("doc_id"), "n_chars"), "doc_id"
+    ).select(
+        F.col("to").alias("doc_id"),
+        F.expr("substring(text, 1, n_chars div 2)").alias("head"),
+    )
+    both = docs.join(heads, "doc_id").select(
+        "doc_id", "text", "head", F.expr("left(text, length(text) - length(text) div 2)").alias("kept")
+    )
+    edited = F.concat("kept", "head")
+    # Up to the last space of the kept half, both texts have the same words.
+    common = F.expr("left(kept, length(kept) - length(substring_index(kept, ' ', -1)))")
+    rest = {
+        "fingerprint": F.expr("substring(text, length(common) + 1)"),
+        "edited_fingerprint": F.expr("substring(concat(kept, head), length(common) + 1)"),
+    }
+    prints = weighted_sampling.fingerprint_parts(
+        both.withColumn("common", common), "doc_id", F.col("common"), rest
+    )
+    facts = both.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256")
+    )
+    found = materialize(facts.join(prints, "doc_id", "left").na.fill("", list(rest)))
+    following = after.select("doc_id", "next_id").join(
+        found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next")), "next_id"
+    )
+    like = weighted_sampling.likeness
+    return found.join(following, "doc_id").select(
+        *found.columns,
+        like(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        like(F.col("fingerprint"), F.col("next")).alias("near_next"),
+    )
