@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantferry.llm import (
+    decontamination,
+    language_model,
     neighbours,
+    passages,
     quality,
     secrets,
     simhash,
@@ -145,3 +148,24 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         like(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         like(F.col("fingerprint"), F.col("next")).alias("near_next"),
     )
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of words and their mean score under the corpus' own word pairs."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that also stand in an earlier document, with their position."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents: one row per document and item, with what was covered."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    index = decontamination.fit(docs, _table(spark, folder, "benchmark"))
+    found = decontamination.find_leaks(docs, index).select("doc_id", F.explode("leaks").alias("leak"))
+    ids = F.array(*[F.lit(i) for i in index.ids]) if index.ids else F.array().cast("array<long>")
+    return found.select(
+        "doc_id", F.get(ids, F.col("leak.item")).alias("item_id"), "leak.cosine", "leak.covered", "leak.answered"
+    )

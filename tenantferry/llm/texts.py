@@ -14,6 +14,13 @@ TextFunction = Callable[[list[str]], list]
 _LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+def show_library(df: DataFrame) -> None:
+    """Let Python workers look for the library where it is here, also if only sys.path names it."""
+    paths = df.sparkSession.sparkContext.environment
+    if _LIBRARY not in paths.get("PYTHONPATH", "").split(os.pathsep):
+        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [paths.get("PYTHONPATH"), _LIBRARY]))
+
+
 def add_text_columns(
     docs: DataFrame, text_column: str, added: str, make: Callable[[], TextFunction]
 ) -> DataFrame:
@@ -23,10 +30,7 @@ def add_text_columns(
     empty text) to one list or Arrow array per added column.  Existing columns keep their order;
     those with the name of an added column are replaced.
     """
-    # Workers look for the library where it is installed here, also if only sys.path names it.
-    paths = docs.sparkSession.sparkContext.environment
-    if _LIBRARY not in paths.get("PYTHONPATH", "").split(os.pathsep):
-        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [paths.get("PYTHONPATH"), _LIBRARY]))
+    show_library(docs)
     new = StructType.fromDDL(added)
     kept = [f for f in docs.schema.fields if f.name not in new.names]
     schema = StructType(kept + new.fields)
