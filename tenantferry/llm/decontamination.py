@@ -28,7 +28,7 @@ from tenantferry.llm.texts import TextFunction, add_text_columns, show_library
 _WORD = re.compile(r"\w+")
 #: Words in a passage, and from one passage to the next.
 PASSAGE, STEP = 48, 16
-COSINE, COVERED, ANSWERED = 0.3, 0.65, 0.5
+COSINE, COVERED, ANSWERED = 0.28, 0.65, 0.5
 
 
 def words_of(text: str) -> list[str]:

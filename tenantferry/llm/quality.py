@@ -92,12 +92,12 @@ def fit(
 
     found = add_text_columns(sample, "text", "x array<double>", make).select("doc_id", "x", "label")
     data = sorted(found.collect())
-    x = np.array([r.x for r in data]).reshape(len(data), -1)
     y = np.array([r.label for r in data])
     if len(set(y.tolist())) < 2:
         width = len(features(""))
         certain = 10.0 if len(y) and y[0] else 0.0
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width), -certain, 1.0)
+    x = np.array([r.x for r in data])
     model = QualityModel(x.mean(axis=0), x.std(axis=0) + 1e-9, np.zeros(0), 0.0, 1.0)
     z = np.clip((x - model.centre) / model.scale, -8, 8)
     z = np.hstack([z, z * z])
