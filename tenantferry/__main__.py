@@ -17,6 +17,10 @@ from tenantferry import queries
 from tenantferry.session import build_session
 
 
+#: Rows printed when no output folder is given.
+SHOWN_ROWS = 50
+
+
 def _registered() -> dict:
     return {
         name: fn for name, fn in vars(queries).items()
@@ -55,7 +59,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(50, truncate=False)
+        shown = result.limit(SHOWN_ROWS + 1).collect()
+        for row in shown[:SHOWN_ROWS]:
+            print(row.asDict())
+        if len(shown) > SHOWN_ROWS:
+            print(f"... only the first {SHOWN_ROWS} rows are shown; --out writes all of them")
 
 
 if __name__ == "__main__":

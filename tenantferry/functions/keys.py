@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A tenant database name: 10 characters, "edb" first and "a" fifth, each "_" any one character.
 TENANT_PATTERN = "edb_a_____"
+# The same pattern for the stored text: lower-casing first could make a character two.
+TENANT_PATTERN_ANY_CASE = r"(?is)^edb.a.{5}\z"
 
 # A routing key wraps a tenant database name as the one string 'AGT_TRAD.','<name>.'
 ROUTING_PREFIX = "'AGT_TRAD.','"
@@ -50,7 +52,7 @@ def is_tenant_name(c: Column | str, exact: bool = False) -> Column:
     filter treats as false.
     """
     c = as_col(c)
-    return c.like(TENANT_PATTERN) if exact else c.ilike(TENANT_PATTERN)
+    return c.like(TENANT_PATTERN) if exact else c.rlike(TENANT_PATTERN_ANY_CASE)
 
 
 def routing_key_issue(c: Column | str) -> Column:

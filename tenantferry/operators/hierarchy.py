@@ -1,12 +1,12 @@
 """Transitive closure of a parent-id hierarchy.
 
 Each row has at most one parent (ids are unique), so the ancestors of a node form one chain.  The
-closure grows one level per round: the frontier of pairs found last round is joined with the
-parent edges, pairs already known are dropped (which ends cycles: a chain stops at a node it has
-visited), and a node never becomes its own ancestor.  Rounds run until the frontier is empty; the
-number of rounds is the longest chain, not the data size.  Every round's frontier is checkpointed
-into the shared folder, so the plan of a round is one join deep over stored pairs and a lost
-executor costs at most one round.
+closure doubles its reach every round: after a round that knows all ancestors up to distance d,
+a node's ancestor at distance d is looked up among the known pairs, and its ancestors are the node's
+at distances d + 1 to 2d.  Pairs already known are dropped (which ends cycles: a chain stops at a
+node it has visited), and a node never becomes its own ancestor.  The number of rounds is the
+logarithm of the longest chain.  Every round's pairs are checkpointed into the shared folder, so a
+lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -31,31 +31,30 @@ def parent_edges(df: DataFrame, id_col: str, parent_col: str, root_values=(0,))
     return edges.join(ids, "parent", "left_semi")
 
 
-def ancestors(
-    df: DataFrame, id_col: str = "objid", parent_col: str = "Parentid", max_rounds: int = 100000,
-) -> DataFrame:
+def ancestors(df: DataFrame, id_col: str = "objid", parent_col: str = "Parentid") -> DataFrame:
     """(``id_col``, ancestor_id, depth): every ancestor reachable in one or more steps.
 
     ``depth`` is the smallest number of steps (1 = parent).  Rows without a parent give no pairs.
     """
-    edges = materialize(parent_edges(df, id_col, parent_col))
-    frontier = materialize(
+    edges = parent_edges(df, id_col, parent_col).where(F.col("child") != F.col("parent"))
+    found = newest = materialize(
         edges.select(
-            F.col("child").alias("node"), F.col("parent").alias("ancestor"),
-            F.lit(1).alias("depth"),
-        ).where(F.col("node") != F.col("ancestor"))
+            F.col("child").alias("node"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
+        )
     )
-    found = frontier
-    rounds = 1
-    while rounds < max_rounds and not frontier.isEmpty():
-        step = frontier.join(edges, frontier["ancestor"] == edges["child"]).select(
-            frontier["node"], edges["parent"].alias("ancestor"),
-            (frontier["depth"] + 1).alias("depth"),
-        ).where(F.col("node") != F.col("ancestor"))
+    reach = 1
+    while True:
+        ends = newest.where(F.col("depth") == reach).select("node", F.col("ancestor").alias("via"))
+        beyond = found.select(
+            F.col("node").alias("via"), "ancestor", (F.col("depth") + reach).alias("depth")
+        )
+        step = ends.join(beyond, "via").where(F.col("node") != F.col("ancestor"))
         step = step.join(found.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
-        frontier = materialize(step)
-        found = found.unionByName(frontier)
-        rounds += 1
+        newest = materialize(step.select("node", "ancestor", "depth"))
+        if newest.isEmpty():
+            break
+        found = found.unionByName(newest)
+        reach *= 2
     return found.select(
         F.col("node").alias(id_col), F.col("ancestor").alias("ancestor_id"),
         F.col("depth").cast("int").alias("depth"),

@@ -11,9 +11,7 @@ NULLs first.  A global ``row_number()`` would pull every row into one task, so i
    over that tiny table, and broadcast it back (its size is bounded by the partition count).
 
 Identical rows always fall in the same range partition and tie, so the result is deterministic
-as a bag.  When a count shows at most ``single_task_rows`` new rows (a bound checked before it is
-used), one ``row_number()`` window numbers them in a single task instead: the sort order is total
-up to identical rows, so that too is deterministic as a bag, and it saves the checkpoint.
+as a bag.
 """
 
 from __future__ import annotations
@@ -42,18 +40,12 @@ def assign_ids(
     start: Column,
     id_col: str = "objid",
     num_partitions: int | None = None,
-    single_task_rows: int = 200_000,
-    row_count: int | None = None,
 ) -> DataFrame:
     """``rows`` with a first column ``id_col`` = ``start`` + position in ``order_columns`` order.
 
-    Positions start at 1; ``start`` is typically ``id_floor(existing)``.  ``row_count``, when the
-    caller has already counted ``rows``, saves the count job.
+    Positions start at 1; ``start`` is typically ``id_floor(existing)``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_columns]
-    if (rows.count() if row_count is None else row_count) <= single_task_rows:
-        position = F.row_number().over(Window.orderBy(*order))
-        return rows.select((start + position).cast("long").alias(id_col), *rows.columns)
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialize(ranged.withColumn(_TAG, F.monotonically_increasing_id()))

@@ -2,8 +2,7 @@
 
 Each job resolves the plan's keys once and materializes them (and, for a restore, the scoped
 logins) into the shared checkpoint folder, so that every statement of the job sees the same key
-set even if the plan table changes while it runs.  Row counts are read back from the written
-Parquet files, which costs footer reads only.
+set even if the plan table changes while it runs.  Reported row counts come from the written files.
 """
 
 from __future__ import annotations
@@ -51,12 +50,6 @@ def backup_extracts(
     }
 
 
-def backup(live: Directory, plan_tenants: DataFrame, plan_id: int | None) -> Snapshot:
-    """The plan's snapshot as three lazy staging DataFrames (PlanID first), nothing written."""
-    extracts = backup_extracts(live, plan_tenants, plan_id)
-    return Snapshot(**extracts)
-
-
 def run_backup(
     spark: SparkSession, live: Directory, plan_tenants: DataFrame, store: StagingStore,
     plan_id: int | None,
@@ -79,9 +72,11 @@ def backup_report(
     if plan_id is None:
         return []
     extracts = backup_extracts(live, plan_tenants, plan_id)
-    run_concurrently([
-        (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id)) for t, rows in extracts.items()
-    ])
+    with store.replacing(plan_id):
+        run_concurrently([
+            (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id))
+            for t, rows in extracts.items()
+        ])
     if not report:
         return []
     staged = count_rows({t: store.read_plan(t, plan_id) for t in schemas.STAGING_TABLES})
@@ -104,61 +99,50 @@ def restore_report(
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
-    The rows it inserts are counted while the plan's scope is fixed, and the rows it deletes
-    while the new tables are written.  The archive of deleted task records is written first, then
-    all five tables to a new version folder, then the manifest switch.  With ``keep_unchanged`` a table with nothing deleted and nothing inserted is
-    not rewritten and the new manifest keeps its current files, which on large directories saves
-    rewriting, say, a whole task log for a plan whose logins own no task records.  Rows after
-    the restore are before - deleted + inserted, since the purge and its complement split each
-    table exactly.  Staging is only read.  A NULL plan id writes nothing and reports zero changes.
+    The archive of deleted task records is written first, then all five tables to a new version
+    folder, then the manifest switch.  With ``keep_unchanged`` a table with nothing deleted and
+    nothing inserted is not rewritten and the new manifest keeps its current files.  Deleted rows
+    follow from the written tables: rows before, plus rows inserted, less rows after.  Staging is
+    only read.  A NULL plan id writes nothing and reports zero changes.
     """
     before = store.directory()
     if plan_id is None:
         before_counts = count_rows(before.tables())
         return [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
-    # The scope and the counts that do not depend on it run side by side.
-    (keys, names), counts = run_concurrently([
-        lambda: materialized_scope(plan_tenants, before.dir_users, plan_id),
-        lambda: count_rows({
-            **{f"before:{n}": df for n, df in before.tables().items()},
-            "inserted:dir_users": filter_plan(staged.staged_users, plan_id),
-            "inserted:dir_memberships": filter_plan(staged.staged_memberships, plan_id),
-            "inserted:dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
-        }),
-    ])
-    before_counts = {n: counts[f"before:{n}"] for n in schemas.LIVE_TABLES}
-    inserted = {n: counts.get(f"inserted:{n}", 0) for n in schemas.LIVE_TABLES}
-    result = rs.restore(before, keys, staged, plan_id, names, appended_counts=inserted)
+    keys, names = materialized_scope(plan_tenants, before.dir_users, plan_id)
+    result = rs.restore(before, keys, staged, plan_id, names)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
-
-    def count_deleted() -> dict[str, int]:
-        found = count_rows({
+    inserted = {
+        "dir_users": filter_plan(staged.staged_users, plan_id),
+        "dir_memberships": filter_plan(staged.staged_memberships, plan_id),
+        "dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
+    }
+    unchanged: frozenset[str] = frozenset()
+    if keep_unchanged:
+        deleted = {
             "dir_users": scoped_users(before.dir_users, keys),
             "dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
-            "task_records": rs.purged_task_records(before.task_records, names),
+            "task_records": result.archive,
             "task_flows": rs.purged_rows(before.task_flows, "Starter", names),
-        })
-        return {n: found.get(n, 0) for n in schemas.LIVE_TABLES}
-
-    if not report and not keep_unchanged:
-        store.publish(result.directory, tag=tag)
+        }
+        changes = {("deleted", n): df for n, df in deleted.items()}
+        changes |= {("inserted", n): df for n, df in inserted.items()}
+        found = run_concurrently([lambda df=df: df.isEmpty() for df in changes.values()])
+        touched = {n for (_, n), empty in zip(changes, found, strict=True) if not empty}
+        unchanged = frozenset(n for n in schemas.LIVE_TABLES if n not in touched)
+    store.publish(result.directory, unchanged, tag=tag)
+    if not report:
         return []
-    if keep_unchanged:
-        deleted = count_deleted()
-        unchanged = frozenset(
-            n for n in schemas.LIVE_TABLES if deleted[n] == 0 and inserted[n] == 0
-        )
-        store.publish(result.directory, unchanged, tag=tag)
-    else:
-        # The deletes are counted for the report while the new tables are written.
-        deleted, _ = run_concurrently([
-            count_deleted, lambda: store.publish(result.directory, tag=tag),
-        ])
+    counts = count_rows({
+        **{f"before:{n}": df for n, df in before.tables().items()},
+        **{f"inserted:{n}": df for n, df in inserted.items()},
+        **{f"after:{n}": df for n, df in store.directory().tables().items()},
+    })
     rows = []
     for n in schemas.LIVE_TABLES:
-        after = before_counts[n] - deleted[n] + inserted[n]
-        rows.append((n, before_counts[n], deleted[n], inserted[n], after))
+        was, new, now = counts[f"before:{n}"], counts.get(f"inserted:{n}", 0), counts[f"after:{n}"]
+        rows.append((n, was, was + new - now, new, now))
     return rows
 
 
@@ -188,11 +172,13 @@ def migrate(
 def migrate_report(
     live_store: LiveStore, staging: StagingStore, plan_tenants: DataFrame,
     plan_id: int | None, is_backup: int | None, tag: str | None = None, report: bool = True,
+    keep_unchanged: bool = False,
 ) -> list[tuple]:
     """Run one branch; (branch, table_name, rows_written) per table written.
 
     ``tag`` marks the manifest a restore publishes (the queue passes the request's identity).
     With ``report=False`` the branch skips the row counts it would only report, and returns [].
+    A restore refuses a plan whose last backup stopped before all its tables were written.
     """
     plan_id = check_flag("plan_id", plan_id)
     is_backup = check_flag("is_backup", is_backup)
@@ -201,8 +187,10 @@ def migrate_report(
     if is_backup == 1:
         rows = backup_report(live_store.directory(), plan_tenants, staging, plan_id, report)
         return [("backup", table, written) for table, _, written in rows]
+    staging.check_finished(plan_id)
     rows = restore_report(
-        live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag, report=report
+        live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag, report=report,
+        keep_unchanged=keep_unchanged,
     )
     return [("restore", table, after) for table, _, _, _, after in rows]
 

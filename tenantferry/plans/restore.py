@@ -72,20 +72,19 @@ def purge_task_flows(flows: DataFrame, names: DataFrame, exact: bool = False) ->
 
 
 def restored_user_rows(
-    staged_users: DataFrame, users: DataFrame, plan_id: int | None, row_count: int | None = None,
+    staged_users: DataFrame, users: DataFrame, plan_id: int | None,
 ) -> DataFrame:
     """The plan's staged users with new ids after the largest live id, in copied-column order."""
     rows = filter_plan(staged_users, plan_id).select(*USER_COPY_COLUMNS)
-    return assign_ids(rows, USER_COPY_COLUMNS, id_floor(users), row_count=row_count)
+    return assign_ids(rows, USER_COPY_COLUMNS, id_floor(users))
 
 
 def restored_membership_rows(
     staged_memberships: DataFrame, memberships: DataFrame, plan_id: int | None,
-    row_count: int | None = None,
 ) -> DataFrame:
     """The plan's staged memberships with new ids after the largest live id."""
     rows = filter_plan(staged_memberships, plan_id).select(*MEMBERSHIP_COPY_COLUMNS)
-    return assign_ids(rows, MEMBERSHIP_COPY_COLUMNS, id_floor(memberships), row_count=row_count)
+    return assign_ids(rows, MEMBERSHIP_COPY_COLUMNS, id_floor(memberships))
 
 
 def inserted_groups(groups: DataFrame, staged_groups: DataFrame, plan_id: int | None) -> DataFrame:
@@ -95,39 +94,36 @@ def inserted_groups(groups: DataFrame, staged_groups: DataFrame, plan_id: int |
 
 
 def restored_group_rows(
-    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, row_count: int | None = None,
+    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None,
 ) -> DataFrame:
     """Inserted groups with new ids after the largest live group id."""
     return assign_ids(
         inserted_groups(groups, staged_groups, plan_id), GROUP_COPY_COLUMNS, id_floor(groups),
-        row_count=row_count,
     )
 
 
 def restore_users(
     users: DataFrame, keys: DataFrame, staged_users: DataFrame, plan_id: int | None,
-    row_count: int | None = None,
 ) -> DataFrame:
     """Surviving users plus the plan's staged users; live columns outside the copy list are NULL
     for the appended rows."""
     survivors = purge_users(users, keys)
-    return append_rows(survivors, restored_user_rows(staged_users, users, plan_id, row_count))
+    return append_rows(survivors, restored_user_rows(staged_users, users, plan_id))
 
 
 def restore_memberships(
     memberships: DataFrame, names: DataFrame, staged_memberships: DataFrame, plan_id: int | None,
-    row_count: int | None = None,
 ) -> DataFrame:
     survivors = purge_memberships(memberships, names)
-    appended = restored_membership_rows(staged_memberships, memberships, plan_id, row_count)
+    appended = restored_membership_rows(staged_memberships, memberships, plan_id)
     return append_rows(survivors, appended)
 
 
 def restore_groups(
-    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, row_count: int | None = None,
+    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None,
 ) -> DataFrame:
     """Live groups unchanged plus the inserted ones; groups are never deleted or updated."""
-    return append_rows(groups, restored_group_rows(groups, staged_groups, plan_id, row_count))
+    return append_rows(groups, restored_group_rows(groups, staged_groups, plan_id))
 
 
 @dataclass(frozen=True)
@@ -138,29 +134,19 @@ class RestoreResult:
 
 def restore(
     live: Directory, keys: DataFrame, staged: Snapshot, plan_id: int | None,
-    names: DataFrame | None = None, appended_counts: dict[str, int] | None = None,
+    names: DataFrame | None = None,
 ) -> RestoreResult:
-    """The five new live tables, all computed from ``live`` as it was before the restore.
-
-    ``appended_counts`` (rows appended per table, when the caller has counted them) lets the id
-    assignment skip its own counts.
-    """
+    """The five new live tables, all computed from ``live`` as it was before the restore."""
     if names is None:
         names = scoped_names(live.dir_users, keys)
-    counts = appended_counts or {}
-    # The three id assignments may count or checkpoint their rows; they are independent, so they
+    # The three id assignments checkpoint their rows; they are independent, so they
     # run as concurrent jobs.
     users, memberships, groups = run_concurrently([
-        lambda: restore_users(
-            live.dir_users, keys, staged.staged_users, plan_id, counts.get("dir_users")
-        ),
+        lambda: restore_users(live.dir_users, keys, staged.staged_users, plan_id),
         lambda: restore_memberships(
-            live.dir_memberships, names, staged.staged_memberships, plan_id,
-            counts.get("dir_memberships"),
-        ),
-        lambda: restore_groups(
-            live.dir_groups, staged.staged_groups, plan_id, counts.get("dir_groups")
+            live.dir_memberships, names, staged.staged_memberships, plan_id
         ),
+        lambda: restore_groups(live.dir_groups, staged.staged_groups, plan_id),
     ])
     new = Directory(
         dir_users=users,

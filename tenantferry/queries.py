@@ -85,31 +85,42 @@ def extract_groups(spark: SparkSession, root: str, plan_id: int | None = 1) -> D
     )
 
 
-def _backed_up_store(spark: SparkSession, root: str, plan_id) -> StagingStore:
-    """A new staging store holding the given staging tables, then one plan backed up into it."""
-    work = new_work_dir(spark, "backup")
-    store = StagingStore.create(spark, f"{work}/staging", read_snapshot(spark, root))
-    jobs.run_backup(
-        spark, read_directory(spark, root), _t(spark, root, "plan_tenants"), store, plan_id
-    ).collect()
-    return store
+def _written_staging(
+    spark: SparkSession, root: str, table: str, extract: DataFrame, plans: DataFrame,
+) -> DataFrame:
+    """One staging table with the rows of ``plans`` replaced by ``extract``, written in one job.
+
+    Plans without extracted rows end up empty; staged plans that ``plans`` does not name stay.
+    """
+    others = _t(spark, root, table).join(plans, "PlanID", "left_anti")
+    location = f"{new_work_dir(spark, 'backup')}/{table}"
+    columns = schemas.SCHEMAS[table].fieldNames()
+    rows = others.select(*columns).unionByName(extract.select(*columns))
+    rows.hint("rebalance", "PlanID").write.partitionBy("PlanID").parquet(location)
+    return spark.read.schema(schemas.SCHEMAS[table]).parquet(location).select(*columns)
+
+
+def _after_backup(spark: SparkSession, root: str, table: str, extract: DataFrame, plan_id) -> DataFrame:
+    plans = spark.createDataFrame([(plan_id,)], "PlanID int")
+    return _written_staging(spark, root, table, extract, plans)
 
 
 def staged_users_after_backup(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
     """The staged user table after backing up the plan (other plans untouched)."""
-    return _backed_up_store(spark, root, plan_id).read("staged_users")
+    return _after_backup(spark, root, "staged_users", extract_users(spark, root, plan_id), plan_id)
 
 
 def staged_memberships_after_backup(
     spark: SparkSession, root: str, plan_id: int | None = 1,
 ) -> DataFrame:
     """The staged membership table after backing up the plan."""
-    return _backed_up_store(spark, root, plan_id).read("staged_memberships")
+    rows = extract_memberships(spark, root, plan_id)
+    return _after_backup(spark, root, "staged_memberships", rows, plan_id)
 
 
 def staged_groups_after_backup(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
     """The staged group table after backing up the plan."""
-    return _backed_up_store(spark, root, plan_id).read("staged_groups")
+    return _after_backup(spark, root, "staged_groups", extract_groups(spark, root, plan_id), plan_id)
 
 
 def backup_plan(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
@@ -127,12 +138,9 @@ def _all_plans_store(spark: SparkSession, root: str, table: str, rows: DataFrame
     Every plan of the plan table is replaced, also with zero rows, so stale snapshots of plans
     whose extract is now empty are cleared; staged plans absent from the plan table stay.
     """
-    plan_tenants = _t(spark, root, "plan_tenants")
-    plan_ids = plan_tenants.where(F.col("PlanID").isNotNull()).select("PlanID").distinct()
-    work = new_work_dir(spark, "backup-all")
-    store = StagingStore.create(spark, f"{work}/staging", read_snapshot(spark, root))
-    store.replace_plans(table, rows, [r[0] for r in plan_ids.collect()])
-    return store.read(table).join(plan_ids, "PlanID", "left_semi")
+    plans = _t(spark, root, "plan_tenants").where(F.col("PlanID").isNotNull())
+    plans = plans.select("PlanID").distinct()
+    return _written_staging(spark, root, table, rows, plans).join(plans, "PlanID", "left_semi")
 
 
 def backup_all_plans(spark: SparkSession, root: str) -> DataFrame:

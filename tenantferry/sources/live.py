@@ -48,10 +48,12 @@ class LiveStore:
         return store
 
     def _write_manifest(self, version: int, locations: dict[str, str], tag: str | None = None) -> None:
+        if version and not self._manifests().where(F.col("version") == version).isEmpty():
+            self.refresh()
+            raise RuntimeError(f"version {version} was published by another writer; run again")
         rows = [(name, locations[name], tag) for name in schemas.LIVE_TABLES]
         df = self.spark.createDataFrame(rows, "table_name string, location string, tag string")
-        # A version folder that exists here belongs to an attempt that never committed (a
-        # committed one would be the newest version), so it may be replaced.
+        # A folder without rows belongs to an attempt that never committed and may be replaced.
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_root}/version={version}")
         self._known = (version, dict(locations), tag)
 

@@ -8,6 +8,11 @@ partition.  A rerun after a failure writes the same partition again, so backups
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +23,9 @@ from tenantferry.sources.tables import Snapshot
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+_MARKS = "PlanID int, run string, state string, at long"
+
+
 class StagingStore:
     """Staging tables under ``root``: ``root/staged_users``, ``root/staged_memberships``, …"""
 
@@ -40,6 +48,7 @@ class StagingStore:
             )
 
         run_concurrently([writer(n, df) for n, df in snapshot.tables().items()])
+        spark.createDataFrame([], _MARKS).write.parquet(f"{store.root}/_backups")
         return store
 
     def read(self, table: str) -> DataFrame:
@@ -48,6 +57,26 @@ class StagingStore:
         df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.select(*schema.fieldNames())
 
+    @contextmanager
+    def replacing(self, plan_id: int | None) -> Iterator[None]:
+        """Mark a plan's backup as started, and as finished once the block has run to its end."""
+        run = uuid.uuid4().hex
+        self._mark(plan_id, run, "started")
+        yield
+        self._mark(plan_id, run, "finished")
+
+    def _mark(self, plan_id: int | None, run: str, state: str) -> None:
+        row = [(None if plan_id is None else int(plan_id), run, state, time.time_ns())]
+        marks = self.spark.createDataFrame(row, _MARKS).coalesce(1)
+        marks.write.mode("append").parquet(f"{self.root}/_backups")
+
+    def check_finished(self, plan_id: int | None) -> None:
+        """Raise if the last backup of the plan stopped half-way; one never backed up is fine."""
+        marks = self.spark.read.schema(_MARKS).parquet(f"{self.root}/_backups")
+        last = marks.where(F.col("PlanID").eqNullSafe(plan_id)).agg(F.max_by("state", "at")).first()[0]
+        if last == "started":
+            raise RuntimeError(f"the last backup of plan {plan_id} did not finish; run it again")
+
     def read_plan(self, table: str, plan_id: int | None) -> DataFrame:
         """One plan's rows; the filter on the partition column prunes the other plans' folders."""
         df = self.read(table)
@@ -95,7 +124,3 @@ class StagingStore:
             return
         empty = self.spark.createDataFrame([], schemas.SCHEMAS[table])
         self.replace_plan(table, empty, plan_id)
-
-    def plan_row_count(self, table: str, plan_id: int | None) -> int:
-        """Rows now staged for ``plan_id`` in one table (Parquet footers only)."""
-        return self.read_plan(table, plan_id).count()

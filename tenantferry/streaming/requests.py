@@ -26,11 +26,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("PlanID", T.IntegerType()),
     T.StructField("ISBackup", T.IntegerType()),
     T.StructField("requested_by", T.StringType()),
-    T.StructField("occurrence", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
     T.StructField("branch", T.StringType()),
 ])
 
-_IDENTITY = ["request_id", "requested_at", "PlanID", "ISBackup", "requested_by", "occurrence"]
+_ORDER = ["requested_at", "request_id", "PlanID", "ISBackup", "requested_by"]
 
 
 def branch_of(plan_id, is_backup) -> str:
@@ -39,38 +40,39 @@ def branch_of(plan_id, is_backup) -> str:
     return "backup" if is_backup == 1 else "restore"
 
 
-def _completed(spark: SparkSession, log_location: str) -> set[tuple]:
+def _completed(spark: SparkSession, log_location: str, batch_id: int) -> set[int]:
+    """Positions of a batch's finished requests; other batches' entries are not read."""
     if not path_exists(spark, log_location):
         return set()
     log = spark.read.schema(LOG_SCHEMA).parquet(log_location)
-    return {tuple(r) for r in log.select(*_IDENTITY).collect()}
+    return {r[0] for r in log.where(F.col("batch_id") == batch_id).select("position").collect()}
 
 
 def apply_requests(
     spark: SparkSession, batch: DataFrame, live: LiveStore, staging: StagingStore,
-    plan_tenants: DataFrame, log_location: str,
+    plan_tenants: DataFrame, log_location: str, batch_id: int = 0,
 ) -> None:
-    """Run one batch of requests in (requested_at, request_id) order, skipping finished ones."""
-    done = _completed(spark, log_location)
-    ordered = batch.orderBy(F.col("requested_at").asc_nulls_first(), F.col("request_id").asc_nulls_first())
-    seen: dict[tuple, int] = {}
-    for r in ordered.collect():
-        base = (r["request_id"], r["requested_at"], r["PlanID"], r["ISBackup"], r["requested_by"])
-        seen[base] = seen.get(base, 0) + 1
-        identity = base + (seen[base],)
-        if identity in done:
+    """Run one batch of requests in (requested_at, request_id) order, skipping finished ones.
+
+    A request is known by its batch and its position there, so equal requests all run.
+    """
+    done = _completed(spark, log_location, batch_id)
+    ordered = batch.orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER])
+    for position, r in enumerate(ordered.collect()):
+        if position in done:
             continue
         branch = branch_of(r["PlanID"], r["ISBackup"])
-        tag = repr(identity)
+        tag = f"request {batch_id}/{position}"
         # A restore whose manifest is already published but whose log row is missing (a stop
         # between the two) is complete; running it again would append its rows twice.  A backup
         # replaces its plan's partitions, so running it again is harmless.
         already_published = branch == "restore" and live.last_tag() == tag
         if branch != "skipped" and not already_published:
             migrate_report(
-                live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag, report=False
+                live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag, report=False,
+                keep_unchanged=True,
             )
-        entry = identity + (branch,)
+        entry = tuple(r[f] for f in LOG_SCHEMA.fieldNames()[:5]) + (batch_id, position, branch)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             log_location
         )
@@ -84,13 +86,17 @@ def run_migration_requests(
     stream = stream_table(spark, requests_location, "migration_requests")
     query = (
         stream.writeStream.foreachBatch(
-            lambda batch, _id: apply_requests(spark, batch, live, staging, plan_tenants, log_location)
+            lambda batch, batch_id: apply_requests(
+                spark, batch, live, staging, plan_tenants, log_location, batch_id
+            )
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if not path_exists(spark, log_location):  # the queue was empty
+        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(log_location)
 
 

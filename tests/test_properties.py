@@ -63,11 +63,10 @@ def _key(v):
 
 
 @SETTINGS
-@given(rows=ROWS, start=st.integers(0, 1000), single=st.booleans())
-def test_ids_follow_sorted_order_after_start(spark, rows, start, single):
+@given(rows=ROWS, start=st.integers(0, 1000), parts=st.sampled_from([1, 3, 11]))
+def test_ids_follow_sorted_order_after_start(spark, rows, start, parts):
     df = spark.createDataFrame(rows, "name string, n int")
-    got = assign_ids(df, ["name", "n"], F.lit(start).cast("long"), "id",
-                     num_partitions=3, single_task_rows=10**9 if single else 0)
+    got = assign_ids(df, ["name", "n"], F.lit(start).cast("long"), "id", num_partitions=parts)
     out = sorted((r["id"], r["name"], r["n"]) for r in got.collect())
     expected = sorted(rows, key=lambda r: (_key(r[0]), _key(r[1])))
     assert out == [(start + k + 1, name, n) for k, (name, n) in enumerate(expected)]
@@ -91,3 +90,15 @@ def test_ancestors_match_walking_each_chain(spark, parents):
     df = spark.createDataFrame(list(parent.items()), "objid long, Parentid long")
     got = {(r["objid"], r["ancestor_id"], r["depth"]) for r in ancestors(df).collect()}
     assert got == _brute_ancestors(parent)
+
+
+def test_long_chain_takes_logarithmic_rounds(spark, monkeypatch):
+    from tenantferry.operators import hierarchy
+
+    rounds = []
+    stored = hierarchy.materialize
+    monkeypatch.setattr(hierarchy, "materialize", lambda df: rounds.append(1) or stored(df))
+    df = spark.createDataFrame([(i, i - 1) for i in range(1, 61)], "objid long, Parentid long")
+    got = {(r["objid"], r["ancestor_id"], r["depth"]) for r in ancestors(df).collect()}
+    assert got == {(i, j, i - j) for i in range(1, 61) for j in range(1, i)}
+    assert len(rounds) <= 8

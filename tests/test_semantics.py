@@ -270,3 +270,13 @@ def test_restore_report_adds_up(spark, data_dir):
             assert r["rows_deleted"] == 0
         if r["table_name"].startswith("task_"):
             assert r["rows_inserted"] == 0
+
+
+def test_tenant_names_count_stored_characters(spark):
+    names = ["edb_aİ0001", "EDB\nA00001", "edb😀a00001", "edb_aİ001", "edb_a00001 ", "xedb_a0000", "edb_a0000\n1"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    from tenantferry.functions.keys import is_tenant_name
+
+    for exact, expected in ((False, [0, 1, 2]), (True, [0, 2])):
+        found = {r.name for r in df.where(is_tenant_name("name", exact)).collect()}
+        assert found == {names[i] for i in expected}

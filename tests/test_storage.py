@@ -90,3 +90,30 @@ def test_restore_rewrites_all_tables_unless_asked_to_keep_unchanged(spark, scrat
         rows = {r["table_name"]: (r["rows_deleted"], r["rows_after"]) for r in report.collect()}
         assert rows["dir_users"] == (1, 0) and rows["task_records"] == (0, 1)
         assert store.directory().task_records.count() == 1
+
+
+def test_second_writer_cannot_replace_a_published_version(spark, scratch):
+    empty = directory(spark)
+    for name, df in empty.tables().items():
+        df.write.parquet(f"{scratch}/in/{name}")
+    first = LiveStore.create(spark, f"{scratch}/live", {n: f"{scratch}/in/{n}" for n in empty.tables()})
+    second = LiveStore(spark, f"{scratch}/live")
+    assert second.current_version() == 0
+    first.publish(empty)
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.publish(empty)
+    second.publish(empty)
+    assert second.current_version() == 2
+
+
+def test_restore_refuses_an_unfinished_backup(spark, scratch):
+    staging = StagingStore.create(spark, f"{scratch}/staging", snapshot(spark))
+    staging.check_finished(1)
+    with pytest.raises(KeyError), staging.replacing(1):
+        raise KeyError("stopped half-way")
+    with pytest.raises(RuntimeError, match="did not finish"):
+        staging.check_finished(1)
+    staging.check_finished(2)
+    with staging.replacing(1):
+        pass
+    staging.check_finished(1)

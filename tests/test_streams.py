@@ -73,7 +73,7 @@ def test_queue_runs_in_order_and_logs_each_branch(spark, scratch):
 def test_queue_resumes_after_the_last_completed_request(spark, scratch):
     live, staging = _stores(spark, scratch)
     log = f"{scratch}/log"
-    done = [(40, T0, 1, None, "dba", 1, "restore"), (10, T0 + dt.timedelta(hours=1), 1, 1, "ops", 1, "backup")]
+    done = [(40, T0, 1, None, "dba", 0, 0, "restore"), (10, T0 + dt.timedelta(hours=1), 1, 1, "ops", 0, 1, "backup")]
     spark.createDataFrame(done, queue.LOG_SCHEMA).write.parquet(log)
     queue.apply_requests(spark, _requests(spark), live, staging, plan_tenants(spark, [(1, A)]), log)
     entries = spark.read.schema(queue.LOG_SCHEMA).parquet(log)
@@ -86,9 +86,8 @@ def test_queue_does_not_repeat_a_restore_published_before_a_stop(spark, scratch)
     from tenantferry.plans.jobs import migrate_report
 
     live, staging = _stores(spark, scratch)
-    first = (40, T0, 1, None, "dba", 1)
     # the first request's restore was published, then the process stopped before logging it
-    migrate_report(live, staging, plan_tenants(spark, [(1, A)]), 1, None, tag=repr(first))
+    migrate_report(live, staging, plan_tenants(spark, [(1, A)]), 1, None, tag="request 0/0")
     assert live.current_version() == 1
     queue.apply_requests(
         spark, _requests(spark), live, staging, plan_tenants(spark, [(1, A)]), f"{scratch}/log"
@@ -120,3 +119,28 @@ def test_stream_purge_restarts_without_losing_or_repeating_rows(spark, scratch):
     task_log.purge_task_records_stream(*args)
     out = spark.read.schema(schemas.TASK_RECORDS).parquet(f"{scratch}/out")
     assert sorted(r["record_id"] for r in out.collect()) == [2, 2, 3, 5]
+
+
+def test_equal_request_in_a_later_batch_runs_and_an_empty_queue_gives_an_empty_log(spark, scratch):
+    live, staging = _stores(spark, scratch)
+    plans, source = plan_tenants(spark, [(1, A)]), f"{scratch}/requests"
+    args = (spark, source, live, staging, plans, f"{scratch}/log", f"{scratch}/ckpt")
+    request = _requests(spark).where("request_id = 40")
+    request.limit(0).write.parquet(source)
+    assert queue.run_migration_requests(*args).count() == 0
+    for n in (1, 2):
+        request.write.mode("append").parquet(source)
+        assert queue.run_migration_requests(*args).count() == n
+        assert live.current_version() == n
+
+
+def test_stream_purge_keeps_its_first_login_set(spark, scratch):
+    source = f"{scratch}/records"
+    rows = [{"record_id": i, "Operator": o, "event_type": "submit"} for i, o in ((1, "ann"), (2, "bob"))]
+    for part, login in ((1, "ann"), (2, "bob")):  # the second start is given other users
+        users = table(spark, "dir_users", [{"objid": 1, "objname": login, "DBSwitch": key(A)}])
+        names = scoped_names(users, plan_keys(plan_tenants(spark, [(1, A)]), 1))
+        table(spark, "task_records", rows).coalesce(1).write.parquet(f"{source}/part={part}")
+        task_log.purge_task_records_stream(spark, source, names, f"{scratch}/out", f"{scratch}/ckpt")
+    out = spark.read.schema(schemas.TASK_RECORDS).parquet(f"{scratch}/out")
+    assert sorted(r["record_id"] for r in out.collect()) == [2, 2]
