@@ -92,6 +92,9 @@ class LatentIndex:
             for k in np.flatnonzero(cosines >= COSINE).tolist():
                 item, answer = self.words[k], self.answers[k]
                 near = words[max(0, begin[i] - len(item)) : end[i] + len(item)]
+                there = set(near)
+                if sum(w in there for w in item) < COVERED * len(item):
+                    continue  # no subsequence can be longer than the words in common
                 covered = common_subsequence(item, near) / len(item)
                 if covered < COVERED or covered <= best.get(k, (0, 0.0, 0.0, 0.0))[2]:
                     continue
