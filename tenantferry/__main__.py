@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--plan", type=int, default=None, help="plan id (default 1)")
     run.add_argument("--backup", type=int, default=None, help="branch flag for migrate: 1 backs up")
+    run.add_argument("--staging", default=None, help="staging store kept between backups and restores")
+    run.add_argument("--live", default=None, help="live store that restores write new versions to")
     run.add_argument("--out", default=None, help="write the result here as Parquet")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -54,6 +56,11 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["plan_id"] = args.plan
     if args.backup is not None and "is_backup" in params:
         kwargs["is_backup"] = args.backup
+    for store in ("staging", "live"):
+        if getattr(args, store) is not None:
+            if store not in params:
+                parser.error(f"{args.name} takes no --{store}")
+            kwargs[store] = getattr(args, store)
     spark = build_session(args.master)
     result = fn(spark, args.tables, **kwargs)
     if args.out:

@@ -8,7 +8,7 @@ open parts (the request queue's final tables) have no entry.
 from __future__ import annotations
 
 from tenantferry import queries
-from tenantferry.plans import audit, backup, dryrun, jobs, restore, scope
+from tenantferry.plans import audit, backup, dryrun, jobs, moves, restore, scope
 from tenantferry.streaming import requests
 
 
@@ -64,4 +64,7 @@ def reference_sql() -> dict[str, str]:
         "restore_rerun_drift": audit.RESTORE_RERUN_DRIFT_SQL,
         "group_ancestors": queries.GROUP_ANCESTORS_SQL,
         "plan_coverage": audit.PLAN_COVERAGE_SQL,
+        "restore_plan_exact": restore.RESTORE_PLAN_EXACT_SQL,
+        "tenant_move_preview": moves.TENANT_MOVE_PREVIEW_SQL,
+        "move_reconciliation": moves.MOVE_RECONCILIATION_SQL,
     }

@@ -86,16 +86,19 @@ def backup_report(
 def run_restore(
     spark: SparkSession, store: LiveStore, plan_tenants: DataFrame, staged: Snapshot,
     plan_id: int | None, archive_location: str | None = None, keep_unchanged: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """Cascade-delete and reload ``plan_id``; one report row per live table (see restore_report)."""
-    rows = restore_report(store, plan_tenants, staged, plan_id, archive_location, keep_unchanged)
+    rows = restore_report(
+        store, plan_tenants, staged, plan_id, archive_location, keep_unchanged, exact=exact
+    )
     return spark.createDataFrame(rows, RESTORE_REPORT)
 
 
 def restore_report(
     store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
     archive_location: str | None = None, keep_unchanged: bool = False, tag: str | None = None,
-    report: bool = True,
+    report: bool = True, exact: bool = False,
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
@@ -103,28 +106,29 @@ def restore_report(
     folder, then the manifest switch.  With ``keep_unchanged`` a table with nothing deleted and
     nothing inserted is not rewritten and the new manifest keeps its current files.  Deleted rows
     follow from the written tables: rows before, plus rows inserted, less rows after.  Staging is
-    only read.  A NULL plan id writes nothing and reports zero changes.
+    only read.  A NULL plan id writes nothing and reports zero changes.  With ``exact`` names and
+    keys match character for character, as on a target with a binary collation.
     """
     before = store.directory()
     if plan_id is None:
         before_counts = count_rows(before.tables())
         return [(n, before_counts[n], 0, 0, before_counts[n]) for n in schemas.LIVE_TABLES]
-    keys, names = materialized_scope(plan_tenants, before.dir_users, plan_id)
-    result = rs.restore(before, keys, staged, plan_id, names)
+    keys, names = materialized_scope(plan_tenants, before.dir_users, plan_id, exact)
+    result = rs.restore(before, keys, staged, plan_id, names, exact)
     if archive_location:
         result.archive.write.mode("errorifexists").parquet(archive_location)
     inserted = {
         "dir_users": filter_plan(staged.staged_users, plan_id),
         "dir_memberships": filter_plan(staged.staged_memberships, plan_id),
-        "dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id),
+        "dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id, exact),
     }
     unchanged: frozenset[str] = frozenset()
     if keep_unchanged:
         deleted = {
-            "dir_users": scoped_users(before.dir_users, keys),
-            "dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names),
+            "dir_users": scoped_users(before.dir_users, keys, exact),
+            "dir_memberships": rs.purged_rows(before.dir_memberships, "UserName", names, exact),
             "task_records": result.archive,
-            "task_flows": rs.purged_rows(before.task_flows, "Starter", names),
+            "task_flows": rs.purged_rows(before.task_flows, "Starter", names, exact),
         }
         changes = {("deleted", n): df for n, df in deleted.items()}
         changes |= {("inserted", n): df for n, df in inserted.items()}

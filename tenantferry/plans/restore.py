@@ -87,43 +87,47 @@ def restored_membership_rows(
     return assign_ids(rows, MEMBERSHIP_COPY_COLUMNS, id_floor(memberships))
 
 
-def inserted_groups(groups: DataFrame, staged_groups: DataFrame, plan_id: int | None) -> DataFrame:
+def inserted_groups(
+    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, exact: bool = False,
+) -> DataFrame:
     """The plan's staged groups whose name is NOT IN the live names (three-valued)."""
     staged = filter_plan(staged_groups, plan_id).select(*GROUP_COPY_COLUMNS)
-    return not_in(staged, "Objname", groups, "Objname")
+    return not_in(staged, "Objname", groups, "Objname", exact)
 
 
 def restored_group_rows(
-    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None,
+    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, exact: bool = False,
 ) -> DataFrame:
     """Inserted groups with new ids after the largest live group id."""
     return assign_ids(
-        inserted_groups(groups, staged_groups, plan_id), GROUP_COPY_COLUMNS, id_floor(groups),
+        inserted_groups(groups, staged_groups, plan_id, exact), GROUP_COPY_COLUMNS, id_floor(groups),
     )
 
 
 def restore_users(
     users: DataFrame, keys: DataFrame, staged_users: DataFrame, plan_id: int | None,
+    exact: bool = False,
 ) -> DataFrame:
     """Surviving users plus the plan's staged users; live columns outside the copy list are NULL
     for the appended rows."""
-    survivors = purge_users(users, keys)
+    survivors = purge_users(users, keys, exact)
     return append_rows(survivors, restored_user_rows(staged_users, users, plan_id))
 
 
 def restore_memberships(
     memberships: DataFrame, names: DataFrame, staged_memberships: DataFrame, plan_id: int | None,
+    exact: bool = False,
 ) -> DataFrame:
-    survivors = purge_memberships(memberships, names)
+    survivors = purge_memberships(memberships, names, exact)
     appended = restored_membership_rows(staged_memberships, memberships, plan_id)
     return append_rows(survivors, appended)
 
 
 def restore_groups(
-    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None,
+    groups: DataFrame, staged_groups: DataFrame, plan_id: int | None, exact: bool = False,
 ) -> DataFrame:
     """Live groups unchanged plus the inserted ones; groups are never deleted or updated."""
-    return append_rows(groups, restored_group_rows(groups, staged_groups, plan_id))
+    return append_rows(groups, restored_group_rows(groups, staged_groups, plan_id, exact))
 
 
 @dataclass(frozen=True)
@@ -134,28 +138,28 @@ class RestoreResult:
 
 def restore(
     live: Directory, keys: DataFrame, staged: Snapshot, plan_id: int | None,
-    names: DataFrame | None = None,
+    names: DataFrame | None = None, exact: bool = False,
 ) -> RestoreResult:
     """The five new live tables, all computed from ``live`` as it was before the restore."""
     if names is None:
-        names = scoped_names(live.dir_users, keys)
+        names = scoped_names(live.dir_users, keys, exact)
     # The three id assignments checkpoint their rows; they are independent, so they
     # run as concurrent jobs.
     users, memberships, groups = run_concurrently([
-        lambda: restore_users(live.dir_users, keys, staged.staged_users, plan_id),
+        lambda: restore_users(live.dir_users, keys, staged.staged_users, plan_id, exact),
         lambda: restore_memberships(
-            live.dir_memberships, names, staged.staged_memberships, plan_id
+            live.dir_memberships, names, staged.staged_memberships, plan_id, exact
         ),
-        lambda: restore_groups(live.dir_groups, staged.staged_groups, plan_id),
+        lambda: restore_groups(live.dir_groups, staged.staged_groups, plan_id, exact),
     ])
     new = Directory(
         dir_users=users,
         dir_memberships=memberships,
         dir_groups=groups,
-        task_records=purge_task_records(live.task_records, names),
-        task_flows=purge_task_flows(live.task_flows, names),
+        task_records=purge_task_records(live.task_records, names, exact),
+        task_flows=purge_task_flows(live.task_flows, names, exact),
     )
-    return RestoreResult(new, purged_task_records(live.task_records, names))
+    return RestoreResult(new, purged_task_records(live.task_records, names, exact))
 
 
 def orphan_task_records_after_restore(
@@ -254,6 +258,9 @@ SELECT table_name, rows_before, rows_deleted, rows_inserted,
 FROM c
 """
 
+# The same with names as they are stored.
+RESTORE_PLAN_EXACT_SQL = RESTORE_PLAN_SQL.replace("rtrim(lower(", "((").replace("lower(SourceEDB)", "SourceEDB")
+
 ORPHAN_TASK_RECORDS_AFTER_RESTORE_SQL = f"""
 SELECT * FROM task_records
 WHERE {_not_scoped('Operator')}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantferry.operators.hierarchy import ancestors
-from tenantferry.plans import audit, backup, dryrun, jobs, restore
+from tenantferry.plans import audit, backup, dryrun, jobs, moves, restore
 from tenantferry.plans.scope import (
     all_plan_keys,
     filter_plan,
@@ -25,7 +25,7 @@ from tenantferry.session import materialize, new_work_dir
 from tenantferry.sources import schemas
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
-from tenantferry.sources.tables import read_directory, read_snapshot, read_table, table_path
+from tenantferry.sources.tables import Snapshot, read_directory, read_snapshot, read_table, table_path
 from tenantferry.streaming import requests as request_queue
 from tenantferry.streaming import task_log
 
@@ -123,10 +123,16 @@ def staged_groups_after_backup(spark: SparkSession, root: str, plan_id: int | No
     return _after_backup(spark, root, "staged_groups", extract_groups(spark, root, plan_id), plan_id)
 
 
-def backup_plan(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
-    """Whole backup job into a new staging store; reports rows now staged per table."""
-    work = new_work_dir(spark, "backup")
-    store = StagingStore.create(spark, f"{work}/staging", read_snapshot(spark, root))
+def backup_plan(
+    spark: SparkSession, root: str, plan_id: int | None = 1, staging: str | None = None,
+) -> DataFrame:
+    """Whole backup job into a staging store; reports rows now staged per table.
+
+    ``staging`` is the store's folder, where a later ``restore_plan`` finds the backup; it is laid
+    out from the staging tables of ``root`` when first used.  Without it the store is a new one.
+    """
+    place = staging or new_work_dir(spark, "backup") + "/staging"
+    store = StagingStore.open_or_create(spark, place, read_snapshot(spark, root))
     return jobs.run_backup(
         spark, read_directory(spark, root), _t(spark, root, "plan_tenants"), store, plan_id
     )
@@ -249,16 +255,37 @@ def _live_store(spark: SparkSession, root: str, work: str) -> LiveStore:
     )
 
 
-def restore_plan(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
-    """Whole restore job into a new version of the live store; reports per-table row counts."""
+def restore_plan(
+    spark: SparkSession, root: str, plan_id: int | None = 1, staging: str | None = None,
+    live: str | None = None, exact: bool = False,
+) -> DataFrame:
+    """Whole restore job into a new version of a live store; reports per-table row counts.
+
+    ``staging`` is the folder of a store that ``backup_plan`` has filled, perhaps from another
+    directory; without it the staging tables of ``root`` are read.  ``live`` is the folder of the
+    live store: it starts with the tables of ``root`` when first used, and later calls go on from
+    its newest version.  Without it the store is a new one.
+    """
     work = new_work_dir(spark, "restore")
-    store = _live_store(spark, root, work)
+    tables = {n: table_path(root, n) for n in schemas.LIVE_TABLES}
+    store = LiveStore.open_or_create(spark, live or f"{work}/live", tables)
+    if staging:
+        backups = StagingStore(spark, staging)
+        backups.check_finished(plan_id)
+        staged = backups.snapshot()
+    else:
+        staged = read_snapshot(spark, root)
     return jobs.run_restore(
-        spark, store, _t(spark, root, "plan_tenants"), read_snapshot(spark, root), plan_id,
-        archive_location=f"{work}/archive/task_records",
+        spark, store, _t(spark, root, "plan_tenants"), staged, plan_id,
+        archive_location=f"{work}/archive/task_records", exact=exact,
     )
 
 
+def restore_plan_exact(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """As restore_plan, but names and keys must match character for character."""
+    return restore_plan(spark, root, plan_id, exact=True)
+
+
 def migrate(
     spark: SparkSession, root: str, plan_id: int | None = 1, is_backup: int | None = 1,
 ) -> DataFrame:
@@ -345,6 +372,79 @@ def staged_user_login_conflicts(spark: SparkSession, root: str, plan_id: int | N
     return audit.staged_user_login_conflicts(kept, staged)
 
 
+# Moves to another directory ---------------------------------------------------------------------
+
+def tenant_move_preview(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Per user naming a tenant of the plan: is it staged, is it deleted, and its new id."""
+    return moves.tenant_move_preview(_t(spark, root, "dir_users"), _t(spark, root, "plan_tenants"), plan_id)
+
+
+def _target_store(spark: SparkSession, root: str, work: str) -> LiveStore:
+    tables = {n: table_path(root, t) for n, t in schemas.TARGET_TABLES.items()}
+    return LiveStore.create(spark, f"{work}/target", tables)
+
+
+def _moved(spark: SparkSession, root: str, plan_id: int | None) -> LiveStore:
+    """The target directory after the plan was backed up from the live tables and restored there."""
+    work = new_work_dir(spark, "move")
+    target = _target_store(spark, root, work)
+    staging = StagingStore.create(spark, f"{work}/staging", read_snapshot(spark, root))
+    moves.move_plan(read_directory(spark, root), target, staging, _t(spark, root, "plan_tenants"), plan_id)
+    return target
+
+
+def backup_then_restore_directory(
+    spark: SparkSession, root: str, plan_id: int | None = 1,
+) -> DataFrame:
+    """The target directory's five tables after a plan moved there, in one table of all columns."""
+    types: dict[str, tuple[str, str]] = {}
+    for table in ("dir_users", "dir_groups", "dir_memberships", "task_flows", "task_records"):
+        for field in schemas.SCHEMAS[table]:
+            types.setdefault(field.name.lower(), (field.name, field.dataType.simpleString()))
+    out = None
+    for table, rows in _moved(spark, root, plan_id).directory().tables().items():
+        has = {c.lower(): c for c in rows.columns}
+        part = rows.select(F.lit(schemas.TARGET_TABLES[table]).alias("table_name"), *[
+            (F.col(has[low]) if low in has else F.lit(None)).cast(kind).alias(name)
+            for low, (name, kind) in types.items()
+        ])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def relink_moved_parents(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Moves a plan, then repairs the moved rows' parent ids; one row per moved user and group."""
+    before = read_directory(spark, root, schemas.TARGET_TABLES)
+    last_user, last_group = (
+        max(rows.agg(F.max("objid")).first()[0] or 0, 0) for rows in (before.dir_users, before.dir_groups)
+    )
+    target = _moved(spark, root, plan_id)
+    links = moves.relink_moved_parents(target, _t(spark, root, "dir_groups"), last_user, last_group)
+    return links.withColumn("table_name", F.replace("table_name", F.lit("dir_"), F.lit("target_")))
+
+
+def move_all_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Backs all plans up, restores them in order onto the target, and reports every restore."""
+    staged = Snapshot(
+        backup_all_plans(spark, root),
+        backup_all_plans_memberships(spark, root),
+        backup_all_plans_groups(spark, root),
+    )
+    target = _target_store(spark, root, new_work_dir(spark, "cutover"))
+    rows = moves.restore_every_plan(target, _t(spark, root, "plan_tenants"), staged)
+    counts = "rows_before long, rows_deleted long, rows_inserted long, rows_after long"
+    return spark.createDataFrame(
+        [(plan, schemas.TARGET_TABLES[table], *found) for plan, table, *found in rows],
+        f"PlanID int, table_name string, {counts}",
+    )
+
+
+def move_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan: what the target directory lacks, or has too many of, compared with the source."""
+    target = read_directory(spark, root, schemas.TARGET_TABLES)
+    return moves.move_reconciliation(_t(spark, root, "plan_tenants"), read_directory(spark, root), target)
+
+
 # Audits ----------------------------------------------------------------------------------------
 
 def routing_key_anomalies(spark: SparkSession, root: str) -> DataFrame:

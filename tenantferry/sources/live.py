@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ class LiveStore:
         store._write_manifest(0, locations)
         return store
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, root: str, locations: dict[str, str]) -> "LiveStore":
+        """The store that an earlier job left at ``root``, or else a new one over ``locations``."""
+        store = cls(spark, root)
+        try:
+            store._manifests()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return cls.create(spark, root, locations)
+        return store
+
     def _write_manifest(self, version: int, locations: dict[str, str], tag: str | None = None) -> None:
         if version and not self._manifests().where(F.col("version") == version).isEmpty():
             self.refresh()

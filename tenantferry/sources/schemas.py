@@ -71,6 +71,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 LIVE_TABLES = ["dir_users", "dir_memberships", "dir_groups", "task_records", "task_flows"]
 STAGING_TABLES = ["staged_users", "staged_memberships", "staged_groups"]
+# Names of a second directory's tables, for moves from the live tables to another system.
+TARGET_TABLES = {
+    "dir_users": "target_users",
+    "dir_memberships": "target_memberships",
+    "dir_groups": "target_groups",
+    "task_records": "target_task_records",
+    "task_flows": "target_task_flows",
+}
 
 # Which live table each staging table is a copy of, and its copy list.
 STAGING_SOURCES = {

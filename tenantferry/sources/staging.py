@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ class StagingStore:
         spark.createDataFrame([], _MARKS).write.parquet(f"{store.root}/_backups")
         return store
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, root: str, snapshot: Snapshot) -> "StagingStore":
+        """The store that an earlier job left at ``root``, or else a new one from ``snapshot``."""
+        try:
+            spark.read.schema(_MARKS).parquet(f"{root.rstrip('/')}/_backups")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return cls.create(spark, root, snapshot)
+        return cls(spark, root)
+
     def read(self, table: str) -> DataFrame:
         """All plans of one staging table, columns in declared order."""
         schema = schemas.SCHEMAS[table]

@@ -16,8 +16,15 @@ from tenantferry.sources import schemas
 
 
 def scan_table(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
-    """Read one table from a Parquet location, with its declared schema when ``name`` is known."""
+    """Read one table, with its declared schema when ``name`` is known.
+
+    A ``location`` without a slash, such as ``crm.dir_users``, names a catalog table; any other is
+    a Parquet path.
+    """
     schema = schemas.SCHEMAS.get(name) if name else None
+    if "/" not in location:
+        table = spark.table(location)
+        return table.to(schema) if schema is not None else table
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(location)
 
@@ -67,8 +74,12 @@ class Snapshot:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def read_directory(spark: SparkSession, root: str) -> Directory:
-    return Directory(**{n: read_table(spark, root, n) for n in schemas.LIVE_TABLES})
+def read_directory(
+    spark: SparkSession, root: str, names: dict[str, str] | None = None,
+) -> Directory:
+    """The live tables in ``root``; ``names`` says how they are called there if not as usual."""
+    called = names or {n: n for n in schemas.LIVE_TABLES}
+    return Directory(**{n: scan_table(spark, table_path(root, called[n]), n) for n in schemas.LIVE_TABLES})
 
 
 def read_snapshot(spark: SparkSession, root: str) -> Snapshot:

@@ -17,6 +17,8 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')"
         )
+    for name in schemas.TARGET_TABLES.values():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
 
