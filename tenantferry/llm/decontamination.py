@@ -85,24 +85,39 @@ class LatentIndex:
         length = sums[end] - sums[begin] + 1e-9
         likely = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * length)
         best: dict[int, tuple[int, float, float, float]] = {}
-        for i in likely.tolist():
-            inside = numbers[begin[i] : end[i]]
-            vector = self.projection[inside].sum(axis=0)
-            cosines = self.items @ vector / np.sqrt(length[i])
-            for k in np.flatnonzero(cosines >= COSINE).tolist():
-                item, answer = self.words[k], self.answers[k]
-                near = words[max(0, begin[i] - len(item)) : end[i] + len(item)]
-                there = set(near)
-                if sum(w in there for w in item) < COVERED * len(item):
-                    continue  # no subsequence can be longer than the words in common
-                covered = common_subsequence(item, near) / len(item)
-                if covered < COVERED or covered <= best.get(k, (0, 0.0, 0.0, 0.0))[2]:
-                    continue
-                answered = common_subsequence(answer, near) / len(answer)
-                if answered >= ANSWERED:
-                    best[k] = (k, float(cosines[k]), covered, answered)
+        for i, k, cosine in self._candidates(numbers, likely, np.sqrt(length)):
+            item, answer = self.words[k], self.answers[k]
+            near = words[max(0, begin[i] - len(item)) : end[i] + len(item)]
+            if sum(map(set(near).__contains__, item)) < COVERED * len(item):
+                continue  # no subsequence can be longer than the words in common
+            covered = common_subsequence(item, near) / len(item)
+            if covered < COVERED or covered <= best.get(k, (0, 0.0, 0.0, 0.0))[2]:
+                continue
+            answered = common_subsequence(answer, near) / len(answer)
+            if answered >= ANSWERED:
+                best[k] = (k, cosine, covered, answered)
         return [best[k] for k in sorted(best)]
 
+    def _candidates(
+        self, numbers: np.ndarray, likely: np.ndarray, length: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """``(passage, item number, cosine)`` of close pairs, for the ``likely`` passages of a text.
+
+        Passages overlap, so steps of ``STEP`` words are projected once and added up.  Many passages
+        are compared at a time, but not all of a very long text.
+        """
+        per_passage = np.arange(PASSAGE // STEP)
+        filler = np.full(-len(numbers) % STEP + PASSAGE, len(self.vocabulary), np.int32)
+        steps = np.concatenate((numbers, filler))[: (len(numbers) + PASSAGE) // STEP * STEP].reshape(-1, STEP)
+        for at in range(0, len(likely), 256):
+            some = likely[at : at + 256]
+            used, place = np.unique(some[:, None] + per_passage, return_inverse=True)
+            projected = self.projection[steps[used]].sum(axis=1)
+            vectors = projected[place.reshape(-1, len(per_passage))].sum(axis=1)
+            cosines = vectors @ self.items.T / length[some, None]
+            for row, k in zip(*(x.tolist() for x in np.nonzero(cosines >= COSINE)), strict=True):
+                yield int(some[row]), k, float(cosines[row, k])
+
 
 def fit(
     docs: DataFrame, benchmark: DataFrame, rank: int = 192, documents: int = 10_000, parts: int = 16
