@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.llm.texts import TextFunction, add_text_columns, show_library
+from tenantferry.session import materialize
 
 _WORD = re.compile(r"\w+")
 #: Words in a passage, and from one passage to the next.
@@ -182,7 +183,8 @@ def fit(
         yield pa.RecordBatch.from_pydict({"part": [out.astype(np.float32).tobytes()]})
 
     sketch = np.zeros((size, rank))
-    for row in sample.select("text").mapInArrow(multiply, "part binary").toLocalIterator():
+    # All parts are computed side by side and written; only then they are read one at a time.
+    for row in materialize(sample.select("text").mapInArrow(multiply, "part binary")).toLocalIterator():
         sketch += np.frombuffer(row.part, np.float32).reshape(size, rank)
     scale = np.linalg.norm(sketch) or 1.0
     own = rows_of(iter(items))
