@@ -7,6 +7,10 @@ cosine with an item is high are candidates.  A candidate is confirmed if the lon
 subsequence of words covers most of the item, and if it also covers the item's answer: its last
 sentence.  Paraphrases keep their word order in most places and pass; mere topics do not.
 
+A latent space of fixed rank holds only so many items apart: with more of them, even exact copies lose
+their high cosine.  So items are dealt into blocks of at most ``BLOCK``, each with a space of its own,
+and every passage is compared in all of them.
+
 Words that no item has cannot raise a cosine, so they only count for a passage's length.  That
 bounds the cosine from above, and most passages are discarded before any vector is computed.
 """
@@ -30,6 +34,8 @@ _WORD = re.compile(r"\w+")
 #: Words in a passage, and from one passage to the next.
 PASSAGE, STEP = 48, 16
 COSINE, COVERED, ANSWERED = 0.28, 0.65, 0.5
+#: Most items that share a latent space.
+BLOCK = 200
 
 
 def words_of(text: str) -> list[str]:
@@ -58,17 +64,46 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
+@dataclass(frozen=True)
+class LatentSpace:
+    """A block of items in latent space, with what is needed to bring passages there."""
+
+    first: int  # number of the block's first item
+    rows: np.ndarray  # word number -> row of the projection; the last is for words that no item here has
+    projection: np.ndarray  # weighted; the last row is zero
+    items: np.ndarray  # unit vectors
+
+    def candidates(
+        self, rows: np.ndarray, likely: np.ndarray, length: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """``(passage, item number, cosine)`` of close pairs, for the ``likely`` passages of a text.
+
+        Passages overlap, so steps of ``STEP`` words are projected once and added up.  Many passages
+        are compared at a time, but not all of a very long text.
+        """
+        per_passage = np.arange(PASSAGE // STEP)
+        filler = np.full(-len(rows) % STEP + PASSAGE, len(self.projection) - 1, np.int32)
+        steps = np.concatenate((rows, filler))[: (len(rows) + PASSAGE) // STEP * STEP].reshape(-1, STEP)
+        for at in range(0, len(likely), 256):
+            some = likely[at : at + 256]
+            used, place = np.unique(some[:, None] + per_passage, return_inverse=True)
+            projected = self.projection[steps[used]].sum(axis=1)
+            vectors = projected[place.reshape(-1, len(per_passage))].sum(axis=1)
+            cosines = vectors @ self.items.T / length[some, None]
+            for row, k in zip(*(x.tolist() for x in np.nonzero(cosines >= COSINE)), strict=True):
+                yield int(some[row]), self.first + k, float(cosines[row, k])
+
+
 @dataclass(frozen=True)
 class LatentIndex:
-    """Items in latent space, with what is needed to bring passages there."""
+    """All items, and the latent spaces of their blocks."""
 
     ids: list
     words: list[list[str]]
     answers: list[list[str]]
     vocabulary: dict[str, int]
     weights: np.ndarray  # by word number; the last is for words that no item has
-    projection: np.ndarray  # word number -> latent space, weighted
-    items: np.ndarray  # unit vectors
+    spaces: list[LatentSpace]
 
     def search(self, text: str) -> list[tuple[int, float, float, float]]:
         """``(item number, cosine, covered, answered)`` of the confirmed items of a whole text."""
@@ -80,13 +115,20 @@ class LatentIndex:
         numbers = np.array([get(w, rest) for w in words], np.int32)
         squares = self.weights[numbers] ** 2
         sums = np.concatenate(([0.0], np.cumsum(squares)))
-        known = np.concatenate(([0.0], np.cumsum(squares * (numbers < rest))))
         begin = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
         end = np.minimum(begin + PASSAGE, len(words))
         length = sums[end] - sums[begin] + 1e-9
-        likely = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * length)
         best: dict[int, tuple[int, float, float, float]] = {}
-        for i, k, cosine in self._candidates(numbers, likely, np.sqrt(length)):
+
+        def candidates() -> Iterator[tuple[int, int, float]]:
+            for space in self.spaces:
+                rows = space.rows[numbers]
+                known = np.concatenate(([0.0], np.cumsum(squares * (rows < len(space.projection) - 1))))
+                likely = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * length)
+                if len(likely):
+                    yield from space.candidates(rows, likely, np.sqrt(length))
+
+        for i, k, cosine in candidates():
             item, answer = self.words[k], self.answers[k]
             near = words[max(0, begin[i] - len(item)) : end[i] + len(item)]
             if sum(map(set(near).__contains__, item)) < COVERED * len(item):
@@ -99,35 +141,18 @@ class LatentIndex:
                 best[k] = (k, cosine, covered, answered)
         return [best[k] for k in sorted(best)]
 
-    def _candidates(
-        self, numbers: np.ndarray, likely: np.ndarray, length: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """``(passage, item number, cosine)`` of close pairs, for the ``likely`` passages of a text.
-
-        Passages overlap, so steps of ``STEP`` words are projected once and added up.  Many passages
-        are compared at a time, but not all of a very long text.
-        """
-        per_passage = np.arange(PASSAGE // STEP)
-        filler = np.full(-len(numbers) % STEP + PASSAGE, len(self.vocabulary), np.int32)
-        steps = np.concatenate((numbers, filler))[: (len(numbers) + PASSAGE) // STEP * STEP].reshape(-1, STEP)
-        for at in range(0, len(likely), 256):
-            some = likely[at : at + 256]
-            used, place = np.unique(some[:, None] + per_passage, return_inverse=True)
-            projected = self.projection[steps[used]].sum(axis=1)
-            vectors = projected[place.reshape(-1, len(per_passage))].sum(axis=1)
-            cosines = vectors @ self.items.T / length[some, None]
-            for row, k in zip(*(x.tolist() for x in np.nonzero(cosines >= COSINE)), strict=True):
-                yield int(some[row]), k, float(cosines[row, k])
-
 
 def fit(
     docs: DataFrame, benchmark: DataFrame, rank: int = 192, documents: int = 10_000, parts: int = 16
 ) -> LatentIndex:
     """Index the items of ``benchmark`` (``item_id``, ``text``), which fit into memory as queries.
 
+    Memory and time grow in proportion to the number of blocks of items.
+
     Word weights and the decomposition come from the passages of at most ``documents`` documents
     (chosen by a hash of ``doc_id``) and of the items.  Each of ``parts`` tasks multiplies its
-    passages with random vectors and sends back one small matrix; their sum spans the latent space.
+    passages with random vectors and sends back one small matrix a block; their sum spans the block's
+    latent space.
     Items without words are left out.
     """
     rows = benchmark.where("text is not null").select("item_id", "text").distinct().collect()
@@ -137,7 +162,7 @@ def fit(
     vocabulary = {w: i for i, w in enumerate(sorted({w for ws in items for w in ws}))}
     size = len(vocabulary)
     if not items:
-        return LatentIndex([], [], [], {}, np.ones(1), np.zeros((1, 1)), np.zeros((0, 1)))
+        return LatentIndex([], [], [], {}, np.ones(1), [])
 
     show_library(docs)
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
@@ -161,40 +186,66 @@ def fit(
     total = sum(r.total for r in counted) + 1
     seen = np.sum([r.seen for r in counted], axis=0) if counted else np.zeros(size)
     idf = np.log((total + 1) / (seen + 1)) + 0.1
-    random = np.random.default_rng(0).normal(size=(size, rank))
-
-    def rows_of(texts: Iterator[list[str]]) -> np.ndarray:
-        """Sum over passages of their vector times its product with the random vectors."""
-        out = np.zeros((size, rank))
-        for words in texts:
-            held = Counter(vocabulary[w] for w in words if w in vocabulary)
-            if held:
-                at = np.fromiter(held, np.int64)
-                values = np.fromiter(held.values(), float) * idf[at]
-                values /= np.linalg.norm(values)
+    blocks = [b.tolist() for b in np.array_split(np.arange(len(items)), -(-len(items) // BLOCK))]
+    block_words = [np.unique([vocabulary[w] for k in b for w in items[k]]) for b in blocks]
+
+    def vector(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weighted counts of the item words in a passage."""
+        held = Counter(vocabulary[w] for w in words if w in vocabulary)
+        at = np.fromiter(held, np.int64, len(held))
+        return at, np.fromiter(held.values(), float, len(held)) * idf[at]
+
+    def rows_in(block: int) -> np.ndarray:
+        rows = np.full(size + 1, len(block_words[block]), np.int32)
+        rows[block_words[block]] = np.arange(len(block_words[block]))
+        return rows
+
+    def multiplied(block: int, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Sum over passages of their vector, in a block's words, times its product with random vectors."""
+        rows, height = rows_in(block), len(block_words[block])
+        random = np.random.default_rng(block).normal(size=(height, rank))
+        out = np.zeros((height, rank))
+        for numbers, values in vectors:
+            at = rows[numbers]
+            here = at < height
+            at, values = at[here], values[here]
+            if len(at):
+                values = values / np.linalg.norm(values)
                 out[at] += values[:, None] * (values @ random[at])
         return out
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros((size, rank))
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                out += rows_of(passages(text or "")) if text else 0.0
-        yield pa.RecordBatch.from_pydict({"part": [out.astype(np.float32).tobytes()]})
+        texts = (text for batch in batches for text in batch.column("text").to_pylist() if text)
+        vectors = [vector(words) for text in texts for words in passages(text)]
+        for block in range(len(blocks)):
+            part = multiplied(block, vectors).astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "part": [part]})
 
-    sketch = np.zeros((size, rank))
+    sketches = [np.zeros((len(w), rank)) for w in block_words]
     # All parts are computed side by side and written; only then they are read one at a time.
-    for row in materialize(sample.select("text").mapInArrow(multiply, "part binary")).toLocalIterator():
-        sketch += np.frombuffer(row.part, np.float32).reshape(size, rank)
-    scale = np.linalg.norm(sketch) or 1.0
-    own = rows_of(iter(items))
-    own *= scale / np.linalg.norm(own)  # items weigh as much as the corpus, so the space holds both
-    basis, _, _ = np.linalg.svd(sketch + own, full_matrices=False)
-    projection = np.vstack([idf[:, None] * basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
-    vectors = np.array([projection[[vocabulary[w] for w in ws]].sum(axis=0) for ws in items])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
+    products = materialize(sample.select("text").mapInArrow(multiply, "block int, part binary"))
+    for row in products.toLocalIterator():
+        sketches[row.block] += np.frombuffer(row.part, np.float32).reshape(-1, rank)
+
+    def space(block: int) -> LatentSpace:
+        sketch, rows = sketches[block], rows_in(block)
+        own = multiplied(block, [vector(items[k]) for k in blocks[block]])
+        # Items weigh as much as the corpus, so the space holds both.
+        own *= (np.linalg.norm(sketch) or 1.0) / np.linalg.norm(own)
+        basis, _, _ = np.linalg.svd(sketch + own, full_matrices=False)
+        weighted = idf[block_words[block], None] * basis
+        projection = np.vstack([weighted, np.zeros((1, basis.shape[1]))]).astype(np.float32)
+        vectors = np.array([projection[rows[[vocabulary[w] for w in items[k]]]].sum(axis=0) for k in blocks[block]])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
+        return LatentSpace(blocks[block][0], rows, projection, vectors)
+
     return LatentIndex(
-        ids, items, [answer_of(t) for t in texts], vocabulary, np.append(idf, np.log(total + 1)), projection, vectors
+        ids,
+        items,
+        [answer_of(t) for t in texts],
+        vocabulary,
+        np.append(idf, np.log(total + 1)),
+        [space(b) for b in range(len(blocks))],
     )
 
 

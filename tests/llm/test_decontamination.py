@@ -42,3 +42,19 @@ def test_planted_items_and_paraphrases(spark):
     assert sum(leaks.pop(2000 + i, None) == [i] for i in range(30)) >= 27
     assert not leaks
     assert find_leaks(docs, fit(docs, benchmark.limit(0))).where("size(leaks) > 0").count() == 0
+
+
+def test_every_exact_copy_among_thousands_of_items(spark):
+    rng = random.Random(12)
+    common = ["the", "of", "is", "and", "to"]
+    rare = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(6000)]
+
+    def text(n):
+        return " ".join(rng.choice(common if rng.random() < 0.4 else rare) for _ in range(n))
+
+    items = [f"{text(rng.randint(8, 45))}. {text(8)}" for _ in range(3000)]
+    rows = [(i, f"{text(rng.randint(0, 60))} {t} {text(40)}") for i, t in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = fit(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, index.ids[x.item]) for r in find_leaks(docs, index).collect() for x in r.leaks}
+    assert found == {(i, i) for i in range(len(items))}
