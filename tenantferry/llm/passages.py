@@ -1,110 +1,171 @@
 """Repeated passages by content-defined chunks.
 
 A gear hash rolls over the bytes of a text: every byte shifts the hash and adds a random number of
-its own, so the hash depends on the last 32 bytes only.  A chunk ends where the hash has ``CUT_BITS``
-zero bits on top.  Equal passages are therefore cut alike wherever they stand, and an insertion
-changes no more than the chunks around it.  Chunks are compared by digest across all documents, and
-neighbouring chunks that stand in an earlier document are put together to passages.
+its own, so the hash depends on the last 32 bytes only.  A chunk ends where the hash is the least of
+``NEAR`` neighbours.  Equal passages are therefore cut alike wherever they stand, and an insertion
+changes no more than the chunks around it.
+
+The ``SEED`` bytes before every chunk end are compared by digest across all documents.  Any passage
+of ``SEED + NEAR - 1`` bytes holds such a seed whole.  A seed that stood in an earlier document
+is extended in both directions to the exact text that the two places have in common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tenantferry.llm.texts import TextFunction, add_text_columns
-from tenantferry.session import materialize
 
-#: A chunk has 2**CUT_BITS bytes on average.
-CUT_BITS = 5
+SEED, NEAR = 61, 60
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Ends of all chunks of a UTF-8 text's bytes; characters stay whole."""
+    """Ends of the chunks of a text's bytes that have a whole seed before them."""
     rolled = GEAR[data]
     reach = 1
     while reach < 32:  # sums over windows of 1, 2, 4, 8, 16 and 32 bytes
         longer = rolled.copy()
         longer[reach:] += rolled[:-reach] << np.uint32(reach)
         rolled, reach = longer, 2 * reach
-    starts = np.ones(len(data) + 1, bool)  # where a character, or the end, may begin
-    starts[:-1] = (data & 0xC0) != 0x80
-    ends = np.flatnonzero((rolled < 1 << (32 - CUT_BITS)) & starts[1:]) + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+    rolled = rolled[SEED - 1 :]
+    if len(rolled) < NEAR:
+        return np.zeros(0, np.int64)
+    least = rolled.astype(np.uint64) << np.uint64(32) | np.arange(len(rolled), dtype=np.uint64)
+    reach = 1
+    while reach < NEAR:  # minima over windows of 1, 2, 4, ... and at last NEAR hashes
+        step = min(reach, NEAR - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)  # never fall from one window to the next
+    return places[np.append(True, places[1:] != places[:-1])] + SEED
+
 
+def seeds(text: str) -> tuple[list[int], list[int], list[int]]:
+    """Of a text's seeds: their first whole character, that of the first equal seed, and digests.
 
-def chunks(text: str) -> tuple[np.ndarray, list[int]]:
-    """Ends of a text's chunks, in characters, and their digests."""
+    Where a short pattern repeats without a break, its first two seeds stand for all.
+    """
     raw = text.encode()
-    if not raw:
-        return np.zeros(0, np.int32), []
+    if len(raw) < SEED + NEAR - 1:
+        return [], [], []
     data = np.frombuffer(raw, np.uint8)
-    ends = chunk_ends(data)
-    digest, at, digests = xxhash.xxh64_intdigest, 0, []
-    for end in ends.tolist():
-        digests.append(digest(raw[at:end]))
-        at = end
-    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-    return characters[ends - 1], digests
+    starts = chunk_ends(data) - SEED
+    characters = np.cumsum((data & 0xC0) != 0x80)
+    at = np.where(starts > 0, characters[starts - 1], 0).tolist()
+    digest = xxhash.xxh64_intdigest
+    digests = [digest(raw[s : s + SEED]) for s in starts.tolist()]
+    kept = [i for i, d in enumerate(digests) if i < 2 or not d == digests[i - 1] == digests[i - 2]]
+    first: dict[int, int] = {}
+    return [at[i] for i in kept], [first.setdefault(digests[i], at[i]) for i in kept], [digests[i] for i in kept]
 
 
 def _make() -> TextFunction:
     def compute(texts: list[str]) -> list:
-        found = [chunks(t) for t in texts]
+        found = [seeds(t) for t in texts]
         offsets = np.zeros(len(found) + 1, np.int32)
-        np.cumsum([len(d) for _, d in found], out=offsets[1:])
-        ends = np.concatenate([e for e, _ in found] or [np.zeros(0, np.int32)]).astype(np.int32)
-        digests = np.array([d for _, ds in found for d in ds], np.uint64).view(np.int64)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (ends, digests)]
+        np.cumsum([len(f[0]) for f in found], out=offsets[1:])
+        columns = [np.array([x for f in found for x in f[i]], t) for i, t in enumerate((np.int32, np.int32, np.uint64))]
+        columns[2] = columns[2].view(np.int64)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(c)) for c in columns]
 
     return compute
 
 
-def repeated_passages(docs: DataFrame, least: int = 120) -> DataFrame:
-    """``(doc_id, start, end, first_doc_id)``: passages that also stand in an earlier document.
+def _equal(a: str, i: int, b: str, j: int) -> int:
+    """Number of equal characters from ``a[i]`` and ``b[j]`` on."""
+    most, n, step = min(len(a) - i, len(b) - j), 0, 64
+    while step and n < most:
+        step = min(step, most - n)
+        if a[i + n : i + n + step] == b[j + n : j + n + step]:
+            n, step = n + step, 2 * step
+        else:
+            step //= 2
+            most = min(most, n + 2 * step + 1)
+    return n
+
+
+def common_passages(text: str, other: str, places: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """``(start, end)`` in ``text`` of what it has in common with ``other`` around equal ``places``."""
+    found: list[tuple[int, int]] = []
+    back, other_back = text[::-1], other[::-1]
+    done = 0
+    for at, there in sorted(places):
+        if at < done:
+            continue  # inside the passage before
+        start = at - _equal(back, len(text) - at, other_back, len(other) - there)
+        end = at + _equal(text, at, other, there)
+        if end - start >= least:
+            found.append((start, end))
+            done = end
+    return found
+
 
-    Positions count characters, ends are exclusive.  A passage is made of neighbouring chunks whose
-    digests occur under a smaller ``doc_id`` (that of its longest chunk is given), and has at least ``least`` characters; up to a chunk
-    is lost at both of its ends.  Copies within one document, rows with a null id, and null or empty
-    texts give nothing.  Rows that share an id count as one document.
+def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFrame:
+    """``(doc_id, start, end, first_doc_id)``: passages that stood before.
+
+    Positions count characters, ends are exclusive.  A passage is the longest text around a seed that
+    also stands where the seed occurs first, by ``doc_id`` and position: in the document
+    ``first_doc_id``.  Copies within one document give nothing.  A passage has at least ``least`` characters.  Passages with
+    different first documents can overlap.  Rows with a null id, and null or empty texts give nothing.
     """
-    cut = materialize(
-        add_text_columns(
-            docs.where("doc_id is not null").select("doc_id", "text"),
-            "text",
-            "ends array<int>, digests array<long>",
-            _make,
-        ).select("doc_id", "ends", "digests")
+    texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
+    # Chunked anew for each of the two uses: seeds take about as much room as the texts.
+    cut = add_text_columns(texts, "text", "places array<int>, firsts array<int>, digests array<long>", _make)
+    pieces = cut.select("doc_id", F.explode(F.arrays_zip("places", "firsts", "digests")).alias("s")).select(
+        "doc_id", F.col("s.places").alias("at"), F.col("s.firsts").alias("own"), F.col("s.digests").alias("digest")
     )
-    pieces = cut.select("doc_id", "ends", F.posexplode("digests").alias("at", "digest"))
     several = (
         pieces.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        .where("first_doc_id < last")
-        .drop("last")
-    )
-    placed = pieces.select(
-        "doc_id",
-        "digest",
-        "at",
-        F.when(F.col("at") > 0, F.expr("ends[at - 1]")).otherwise(0).alias("start"),
-        F.expr("ends[at]").alias("end"),
-    )
-    again = placed.join(several, "digest").where("first_doc_id < doc_id")
-    runs = again.withColumn(
-        "run", F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
-    )
-    return (
-        runs.groupBy("doc_id", "run")
         .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.max_by("first_doc_id", F.col("end") - F.col("start")).alias("first_doc_id"),
+            F.min("doc_id").alias("first_doc_id"),
+            F.min_by("own", "doc_id").alias("there"),
+            F.count(F.lit(1)).alias("n"),
         )
-        .where(F.col("end") - F.col("start") >= least)
-        .drop("run")
+        .where("n > 1")
+        .drop("n")
+    )
+    again = pieces.drop("own").join(several, "digest").where("first_doc_id < doc_id")
+    pairs = again.groupBy("doc_id", "first_doc_id").agg(F.collect_list(F.struct("at", "there")).alias("places"))
+    # Both joins read the same columns of the same table, so one shuffle of the texts serves both.
+    first, later = texts.alias("first"), texts.alias("later")
+    both = (
+        pairs.withColumnRenamed("doc_id", "later_doc_id")
+        .join(first, F.col("first_doc_id") == F.col("first.doc_id"))
+        .select("later_doc_id", "first_doc_id", "places", F.col("first.text").alias("other"))
+        .join(later, F.col("later_doc_id") == F.col("later.doc_id"))
+        .select("doc_id", "first_doc_id", "places", "other", "text")
+    )
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, ends = [], [], []
+            columns = [batch.column(n) for n in ("text", "other", "places")]
+            for row, (text, other, places) in enumerate(zip(*columns, strict=True)):
+                pairs = [(p["at"], p["there"]) for p in places.as_py()]
+                for start, end in common_passages(text.as_py(), other.as_py(), pairs, least):
+                    rows.append(row)
+                    starts.append(start)
+                    ends.append(end)
+            ids = [batch.column(n).take(pa.array(rows, pa.int64())) for n in ("doc_id", "first_doc_id")]
+            yield pa.RecordBatch.from_arrays(
+                [ids[0], pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), ids[1]],
+                names=["doc_id", "start", "end", "first_doc_id"],
+            )
+
+    kind = texts.schema["doc_id"].dataType
+    whole = StructType(
+        [
+            StructField("doc_id", kind),
+            StructField("start", IntegerType()),
+            StructField("end", IntegerType()),
+            StructField("first_doc_id", kind),
+        ]
     )
+    return both.mapInArrow(extend, whole).distinct()

@@ -4,21 +4,33 @@ import random
 
 import numpy as np
 
-from tenantferry.llm.passages import CUT_BITS, GEAR, chunk_ends, chunks, repeated_passages
+from tenantferry.llm.passages import GEAR, NEAR, SEED, chunk_ends, common_passages, repeated_passages
 
 
 def test_chunk_ends_equal_the_rolling_hash():
     rng = random.Random(4)
-    for n in [1, 2, 31, 32, 33, 5000]:
+    for n in [1, 2, 31, 32, 33, 119, 120, 121, 5000]:
         raw = "".join(rng.choices("abcdeé漢 ", k=n)).encode()
-        rolled, expected = 0, []
-        for i, b in enumerate(raw):
+        rolled, hashes = 0, []
+        for b in raw:
             rolled = (rolled * 2 + int(GEAR[b])) % 2**32
-            whole = i + 1 == len(raw) or raw[i + 1] & 0xC0 != 0x80
-            if whole and (rolled < 2 ** (32 - CUT_BITS) or i + 1 == len(raw)):
-                expected.append(i + 1)
-        assert chunk_ends(np.frombuffer(raw, np.uint8)).tolist() == expected
-        assert chunks(raw.decode())[0][-1] == n
+            hashes.append(rolled)
+        windows = range(SEED - 1, len(raw) - NEAR + 1)
+        expected = {min(range(w, w + NEAR), key=hashes.__getitem__) + 1 for w in windows}
+        assert chunk_ends(np.frombuffer(raw, np.uint8)).tolist() == sorted(expected)
+
+
+def test_common_passages_equal_the_comparison_of_characters():
+    rng = random.Random(5)
+    for _ in range(500):
+        text, other = ("".join(rng.choices("ab", [30, 1], k=rng.randint(1, 300))) for _ in range(2))
+        at, there = rng.randrange(len(text)), rng.randrange(len(other))
+        start, end = at, at
+        while start and start - at + there and text[start - 1] == other[start - 1 - at + there]:
+            start -= 1
+        while end < len(text) and end - at + there < len(other) and text[end] == other[end - at + there]:
+            end += 1
+        assert common_passages(text, other, [(at, there)], 1) == [(start, end)] * (end > start)
 
 
 def test_planted_passages_are_found_and_others_left_alone(spark):
@@ -38,3 +50,17 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     texts = dict(rows)
     assert all(texts[r.doc_id][r.start : r.end] in texts[r.first_doc_id] for r in found)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_whole_passages_from_the_shortest_length_on(spark):
+    rng = random.Random(6)
+
+    def text(n):
+        return "".join(rng.choices("abcdefghijklmnoprstuvwé ", k=n))
+
+    passages = [text(120 + k // 4) for k in range(400)]
+    rows = [(k, f"{text(50)}<{p}>{text(50)}") for k, p in enumerate(passages)]
+    rows += [(1000 + k, f"{text(k)}[{p}]{text(9)}") for k, p in enumerate(passages)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {(1000 + k, k + 1, k + 1 + len(p), k) for k, p in enumerate(passages)}
+    assert {tuple(r) for r in found} == expected
