@@ -6,8 +6,8 @@ its own, so the hash depends on the last 32 bytes only.  A chunk ends where the
 changes no more than the chunks around it.
 
 The ``SEED`` bytes before every chunk end are compared by digest across all documents.  Any passage
-of ``SEED + NEAR - 1`` bytes holds such a seed whole.  A seed that stood in an earlier document
-is extended in both directions to the exact text that the two places have in common.
+of ``SEED + NEAR - 1`` bytes holds such a seed whole.  A seed that stood before, in an earlier document
+or further up, is extended in both directions to the exact text that the two places have in common.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
 
     Positions count characters, ends are exclusive.  A passage is the longest text around a seed that
     also stands where the seed occurs first, by ``doc_id`` and position: in the document
-    ``first_doc_id``.  Copies within one document give nothing.  A passage has at least ``least`` characters.  Passages with
+    ``first_doc_id``, which can be the same one.  It has at least ``least`` characters.  Passages with
     different first documents can overlap.  Rows with a null id, and null or empty texts give nothing.
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
@@ -131,7 +131,7 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
         .where("n > 1")
         .drop("n")
     )
-    again = pieces.drop("own").join(several, "digest").where("first_doc_id < doc_id")
+    again = pieces.drop("own").join(several, "digest").where("first_doc_id < doc_id or there < at")
     pairs = again.groupBy("doc_id", "first_doc_id").agg(F.collect_list(F.struct("at", "there")).alias("places"))
     # Both joins read the same columns of the same table, so one shuffle of the texts serves both.
     first, later = texts.alias("first"), texts.alias("later")

@@ -46,7 +46,7 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     rows += [(900, None), (901, ""), (None, passages[0]), (300, "again " * 30000)]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, start int")
     found = repeated_passages(docs).collect()
-    assert {(r.doc_id, r.first_doc_id) for r in found} == {(200 + k, 100 + k) for k in range(40)}
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(200 + k, 100 + k) for k in range(40)} | {(300, 300)}
     texts = dict(rows)
     assert all(texts[r.doc_id][r.start : r.end] in texts[r.first_doc_id] for r in found)
     assert repeated_passages(docs.limit(0)).count() == 0
@@ -64,3 +64,12 @@ def test_whole_passages_from_the_shortest_length_on(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     expected = {(1000 + k, k + 1, k + 1 + len(p), k) for k, p in enumerate(passages)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_passages_repeated_inside_one_document(spark):
+    rng = random.Random(7)
+    p, q, *rest = ("".join(rng.choices("abcdefghijklmnop ", k=200)) for _ in range(6))
+    text = f"{p}1{rest[0]}2{p}3{rest[1]}4{p}5{q}"
+    docs = spark.createDataFrame([(7, text), (9, f"{rest[2]}{q}")], "doc_id long, text string")
+    found = {tuple(r) for r in repeated_passages(docs).collect()}
+    assert found == {(7, 402, 602, 7), (7, 804, 1004, 7), (9, 200, 400, 7)}
