@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 48
 _DIGITS = 4  # hexadecimal digits of a draw in the fingerprint
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tenantferry.llm import quality, queries, toxicity
-from tenantferry.llm.weighted_sampling import SAMPLES
 
 
 @pytest.mark.parametrize(
@@ -64,7 +63,7 @@ def test_fingerprints_estimate_weighted_similarity(spark, data_dir):
         errors.append(r.near_edited - similarity(text, text[: len(text) - half] + following[:half]))
         errors.append(r.near_next - similarity(text, following))
     assert abs(sum(errors) / len(errors)) < 0.02
-    assert sum(e * e for e in errors) / len(errors) < 0.25 / SAMPLES
+    assert sum(e * e for e in errors) / len(errors) < 0.06**2
 
 
 def test_pipeline_stages(spark, data_dir):
