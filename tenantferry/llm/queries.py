@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tenantferry.llm import (
     decontamination,
+    exact_copies,
     language_model,
     neighbours,
     passages,
     quality,
+    ranked_search,
     secrets,
     simhash,
     subword,
+    token_alignment,
     toxicity,
     weighted_sampling,
 )
@@ -169,3 +172,35 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.get(ids, F.col("leak.item")).alias("item_id"), "leak.cosine", "leak.covered", "leak.answered"
     )
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one that stays of all with its text, which is the one with the largest id.
+
+    The older half of the documents, by id, is the history that the newer half is looked up in.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    middle = docs.select(F.percentile_approx("doc_id", 0.5)).scalar()
+    found = exact_copies.find_copies(docs, F.col("doc_id") <= middle)
+    return found.select(
+        "doc_id",
+        "keep_id",
+        F.col("copies").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how its tokens in two vocabularies align, and how usual their links are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_alignment.align_corpus(docs, token_alignment.Vocabularies.load(byte_level, subword_model()))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

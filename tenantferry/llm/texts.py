@@ -22,17 +22,18 @@ def show_library(df: DataFrame) -> None:
 
 
 def add_text_columns(
-    docs: DataFrame, text_column: str, added: str, make: Callable[[], TextFunction]
+    docs: DataFrame, text_column: str, added: str, make: Callable[[], TextFunction], keep_text: bool = True
 ) -> DataFrame:
     """``docs`` with the columns of the DDL string ``added``, computed from whole texts.
 
     ``make`` runs once per task and returns a function from a list of texts (null becomes the
     empty text) to one list or Arrow array per added column.  Existing columns keep their order;
-    those with the name of an added column are replaced.
+    those with the name of an added column are replaced.  ``keep_text=False`` leaves the text out.
     """
     show_library(docs)
     new = StructType.fromDDL(added)
-    kept = [f for f in docs.schema.fields if f.name not in new.names]
+    left_out = new.names if keep_text else [*new.names, text_column]
+    kept = [f for f in docs.schema.fields if f.name not in left_out]
     schema = StructType(kept + new.fields)
     names = [f.name for f in kept]
 
