@@ -152,10 +152,12 @@ def find_copies(docs: DataFrame, is_history: Column) -> DataFrame:
     text.  A null id is smaller than any other.  Rows with the same id and text all name that id.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    digests = materialize(docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest")))
-    old = F.coalesce(is_history, F.lit(True))
-    index = materialize(build_index(group_digests(digests.where(old))))
-    groups = materialize(merge(index, group_digests(digests.where(~old))))
+    # The split is stored with the digests, so a condition that varies between jobs does no harm.
+    digests = materialize(docs.select(
+        "doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), F.coalesce(is_history, F.lit(True)).alias("old")
+    ))
+    index = materialize(build_index(group_digests(digests.where("old"))))
+    groups = materialize(merge(index, group_digests(digests.where("not old"))))
 
     # Frequent digests would overload the task that joins them; there are few, so they are broadcast.
     many = F.lit(FREQUENT) * digests.count()

@@ -50,7 +50,7 @@ def test_any_split_into_history_and_arrivals_gives_the_same_groups(spark):
     rows = [(1, "a", 0), (1, "a", 0), (None, "a", 0), (None, "b", 0), (4, "c", 0), (5, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, copies int")
     expected = {(1, 5, 4), (None, 5, 4), (None, None, 1), (4, 4, 1), (5, 5, 4)}
-    for history in (F.lit(True), F.lit(False), F.col("doc_id") < 5):
+    for history in (F.lit(True), F.lit(False), F.col("doc_id") < 5, F.rand() < 0.5):
         found = exact_copies.find_copies(docs, history).collect()
         assert len(found) == 6 and {tuple(r)[:3] for r in found} == expected
     assert exact_copies.find_copies(docs.limit(0), F.lit(True)).count() == 0
