@@ -102,11 +102,9 @@ class Aligner:
                 ids_a += self.fast_a.encode_ordinary(" " + part)
             ids_b += self.b.encode(part)
             start = end + 1
-        whole = b" " + text.encode()
-        for ids, tokens in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
-            if b"".join(map(tokens.__getitem__, ids)) != whole:
-                return [], []
-        return ids_a, ids_b
+        # Byte-level tokens always give the text back; pieces do not if it holds their mark for spaces.
+        same = b"".join(map(self.bytes_b.__getitem__, ids_b)) == b" " + text.encode()
+        return (ids_a, ids_b) if text and same else ([], [])
 
     def align(self, text: str) -> tuple[list[int], list[int], list[int], list[int]]:
         """Ids in both vocabularies, and behind how many tokens of each the groups end."""
@@ -124,7 +122,10 @@ class Aligner:
         a, b = (list(map(self.names.__getitem__, ids)) for ids in (ids_a, ids_b))
         groups, i, j = [], 0, 0
         for m, n in zip(cuts_a, cuts_b, strict=True):
-            groups.append(f"{a[i] if m - i == 1 else ','.join(a[i:m])}|{b[j] if n - j == 1 else ','.join(b[j:n])}")
+            if m - i == 1 == n - j:
+                groups.append(a[i] + "|" + b[j])
+            else:
+                groups.append(",".join(a[i:m]) + "|" + ",".join(b[j:n]))
             i, j = m, n
         return ";".join(groups)
 
@@ -172,8 +173,11 @@ def align_texts(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
             rows = []
             for text in texts:
                 ids_a, ids_b, cuts_a, cuts_b = aligner.align(text)
-                ends = zip(cuts_a, cuts_b, strict=True)
-                links = np.array([ids_a[i - 1] * size_b + ids_b[j - 1] for i, j in ends], np.int64)
+                last_a, last_b = (
+                    np.array(list(map([0, *ids].__getitem__, cuts)), np.int64)
+                    for ids, cuts in ((ids_a, cuts_a), (ids_b, cuts_b))
+                )
+                links = last_a * size_b + last_b
                 groups = aligner.describe(ids_a, ids_b, cuts_a, cuts_b)
                 rows.append((len(ids_a), len(ids_b), len(cuts_a), groups, *np.unique(links, return_counts=True)))
             *plain, links, times = zip(*rows, strict=True) if rows else [[]] * 6
