@@ -4,7 +4,8 @@ Parquet tables have no identity column.  The ids are ``m + k`` where ``m`` is th
 id (at least 0) and ``k`` the row's position when the new rows are sorted by their copied columns,
 NULLs first.  A global ``row_number()`` would pull every row into one task, so instead:
 
-1. range-partition the rows by the sort columns and sort within each partition;
+1. range-partition the rows by the sort columns and sort within each partition; Spark chooses how
+   many partitions there are, so a few rows end up in a single file;
 2. tag each row with ``monotonically_increasing_id()`` (partition index in the upper bits, position
    in the partition in the lower 33 bits) and checkpoint, which fixes the tags;
 3. count rows per partition (one row per partition), turn the counts into offsets with a window
@@ -39,15 +40,13 @@ def assign_ids(
     order_columns: Sequence[str],
     start: Column,
     id_col: str = "objid",
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """``rows`` with a first column ``id_col`` = ``start`` + position in ``order_columns`` order.
 
     Positions start at 1; ``start`` is typically ``id_floor(existing)``.
     """
     order = [F.col(c).asc_nulls_first() for c in order_columns]
-    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(ranged.withColumn(_TAG, F.monotonically_increasing_id()))
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_TAG), _POS_BITS)).withColumn(
         _POS, F.col(_TAG).bitwiseAND(F.lit((1 << _POS_BITS) - 1))

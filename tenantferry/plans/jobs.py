@@ -54,7 +54,7 @@ def run_backup(
     spark: SparkSession, live: Directory, plan_tenants: DataFrame, store: StagingStore,
     plan_id: int | None,
 ) -> DataFrame:
-    """Replace ``plan_id``'s snapshot in the three staging tables; report rows now staged.
+    """Stage the plan's users, memberships and groups as its newest version; report rows now staged.
 
     Live tables are only read.  A NULL plan id writes nothing and reports nothing.
     """
@@ -63,23 +63,18 @@ def run_backup(
 
 def backup_report(
     live: Directory, plan_tenants: DataFrame, store: StagingStore, plan_id: int | None,
-    report: bool = True,
+    report: bool = True, tag: str | None = None,
 ) -> list[tuple]:
     """Run the backup; (table_name, PlanID, rows_written) per staging table.
 
-    With ``report=False`` the rows now staged are not counted and nothing is returned.
+    The plan gets a new version in ``store``, marked with ``tag``; earlier ones stay.  With ``report=False`` the rows now staged are not counted and nothing is returned.
     """
     if plan_id is None:
         return []
-    extracts = backup_extracts(live, plan_tenants, plan_id)
-    with store.replacing(plan_id):
-        run_concurrently([
-            (lambda t=t, rows=rows: store.replace_plan(t, rows, plan_id))
-            for t, rows in extracts.items()
-        ])
+    version = store.add_backup(plan_id, backup_extracts(live, plan_tenants, plan_id), tag)
     if not report:
         return []
-    staged = count_rows({t: store.read_plan(t, plan_id) for t in schemas.STAGING_TABLES})
+    staged = count_rows(store.plan_snapshot(plan_id, version).tables())
     return [(t, int(plan_id), staged[t]) for t in schemas.STAGING_TABLES]
 
 
@@ -180,20 +175,19 @@ def migrate_report(
 ) -> list[tuple]:
     """Run one branch; (branch, table_name, rows_written) per table written.
 
-    ``tag`` marks the manifest a restore publishes (the queue passes the request's identity).
+    ``tag`` marks what the branch publishes (the queue passes the request's identity).
     With ``report=False`` the branch skips the row counts it would only report, and returns [].
-    A restore refuses a plan whose last backup stopped before all its tables were written.
+    A restore uses the plan's newest complete backup.
     """
     plan_id = check_flag("plan_id", plan_id)
     is_backup = check_flag("is_backup", is_backup)
     if plan_id is None:
         return []
     if is_backup == 1:
-        rows = backup_report(live_store.directory(), plan_tenants, staging, plan_id, report)
+        rows = backup_report(live_store.directory(), plan_tenants, staging, plan_id, report, tag)
         return [("backup", table, written) for table, _, written in rows]
-    staging.check_finished(plan_id)
     rows = restore_report(
-        live_store, plan_tenants, staging.snapshot(), plan_id, tag=tag, report=report,
+        live_store, plan_tenants, staging.plan_snapshot(plan_id), plan_id, tag=tag, report=report,
         keep_unchanged=keep_unchanged,
     )
     return [("restore", table, after) for table, _, _, _, after in rows]

@@ -23,7 +23,7 @@ from tenantferry.session import materialize
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.schemas import USER_COPY_COLUMNS
 from tenantferry.sources.staging import StagingStore
-from tenantferry.sources.tables import Directory, Snapshot
+from tenantferry.sources.tables import Directory
 
 
 def tenant_move_preview(users: DataFrame, plan_tenants: DataFrame, plan_id: int | None) -> DataFrame:
@@ -56,22 +56,7 @@ def move_plan(
 ) -> None:
     """Back the plan up from ``source`` and restore it onto ``target``; ``source`` is only read."""
     backup_report(source, plan_tenants, staging, plan_id, report=False)
-    staging.check_finished(plan_id)
-    restore_report(target, plan_tenants, staging.snapshot(), plan_id, report=False)
-
-
-def restore_every_plan(target: LiveStore, plan_tenants: DataFrame, staged: Snapshot) -> list[tuple]:
-    """Restore all plans in ascending order; (PlanID, *restore_report row) per plan and table.
-
-    Each restore works on the directory that the one before left, so plans sharing a tenant delete
-    and load it again.  The list of plan numbers is all that comes to the driver.
-    """
-    plans = plan_tenants.where("PlanID is not null").select("PlanID").distinct().collect()
-    return [
-        (plan, *row)
-        for plan in sorted(r.PlanID for r in plans)
-        for row in restore_report(target, plan_tenants, staged, plan, keep_unchanged=True)
-    ]
+    restore_report(target, plan_tenants, staging.plan_snapshot(plan_id), plan_id, report=False)
 
 
 def relink_moved_parents(

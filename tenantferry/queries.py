@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantferry.operators.hierarchy import ancestors
-from tenantferry.plans import audit, backup, dryrun, jobs, moves, restore
+from tenantferry.plans import audit, backup, cutover, dryrun, jobs, moves, restore, versions
 from tenantferry.plans.scope import (
     all_plan_keys,
     filter_plan,
@@ -257,12 +257,13 @@ def _live_store(spark: SparkSession, root: str, work: str) -> LiveStore:
 
 def restore_plan(
     spark: SparkSession, root: str, plan_id: int | None = 1, staging: str | None = None,
-    live: str | None = None, exact: bool = False,
+    live: str | None = None, exact: bool = False, version: int | None = None,
 ) -> DataFrame:
     """Whole restore job into a new version of a live store; reports per-table row counts.
 
     ``staging`` is the folder of a store that ``backup_plan`` has filled, perhaps from another
-    directory; without it the staging tables of ``root`` are read.  ``live`` is the folder of the
+    directory; without it the staging tables of ``root`` are read.  ``version`` picks one of the plan's
+    backups there by number; the newest is the default.  ``live`` is the folder of the
     live store: it starts with the tables of ``root`` when first used, and later calls go on from
     its newest version.  Without it the store is a new one.
     """
@@ -270,9 +271,7 @@ def restore_plan(
     tables = {n: table_path(root, n) for n in schemas.LIVE_TABLES}
     store = LiveStore.open_or_create(spark, live or f"{work}/live", tables)
     if staging:
-        backups = StagingStore(spark, staging)
-        backups.check_finished(plan_id)
-        staged = backups.snapshot()
+        staged = StagingStore(spark, staging).plan_snapshot(plan_id, version)
     else:
         staged = read_snapshot(spark, root)
     return jobs.run_restore(
@@ -393,18 +392,19 @@ def _moved(spark: SparkSession, root: str, plan_id: int | None) -> LiveStore:
     return target
 
 
-def backup_then_restore_directory(
-    spark: SparkSession, root: str, plan_id: int | None = 1,
-) -> DataFrame:
-    """The target directory's five tables after a plan moved there, in one table of all columns."""
+def _one_table(tables: dict[str, DataFrame], *first: str) -> DataFrame:
+    """Rows of the five tables under the target's table names, with the columns of all of them.
+
+    Columns that a table lacks are NULL; those named in ``first`` come before the table's name.
+    """
     types: dict[str, tuple[str, str]] = {}
     for table in ("dir_users", "dir_groups", "dir_memberships", "task_flows", "task_records"):
         for field in schemas.SCHEMAS[table]:
             types.setdefault(field.name.lower(), (field.name, field.dataType.simpleString()))
     out = None
-    for table, rows in _moved(spark, root, plan_id).directory().tables().items():
+    for table, rows in tables.items():
         has = {c.lower(): c for c in rows.columns}
-        part = rows.select(F.lit(schemas.TARGET_TABLES[table]).alias("table_name"), *[
+        part = rows.select(*first, F.lit(schemas.TARGET_TABLES[table]).alias("table_name"), *[
             (F.col(has[low]) if low in has else F.lit(None)).cast(kind).alias(name)
             for low, (name, kind) in types.items()
         ])
@@ -412,6 +412,13 @@ def backup_then_restore_directory(
     return out
 
 
+def backup_then_restore_directory(
+    spark: SparkSession, root: str, plan_id: int | None = 1,
+) -> DataFrame:
+    """The target directory's five tables after a plan moved there, in one table of all columns."""
+    return _one_table(_moved(spark, root, plan_id).directory().tables())
+
+
 def relink_moved_parents(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
     """Moves a plan, then repairs the moved rows' parent ids; one row per moved user and group."""
     before = read_directory(spark, root, schemas.TARGET_TABLES)
@@ -423,22 +430,44 @@ def relink_moved_parents(spark: SparkSession, root: str, plan_id: int | None = 1
     return links.withColumn("table_name", F.replace("table_name", F.lit("dir_"), F.lit("target_")))
 
 
-def move_all_plans(spark: SparkSession, root: str) -> DataFrame:
-    """Backs all plans up, restores them in order onto the target, and reports every restore."""
+def _cutover(spark: SparkSession, root: str) -> tuple[LiveStore, list[cutover.Change]]:
+    """The target after all plans were backed up from the live tables and restored there in order."""
     staged = Snapshot(
         backup_all_plans(spark, root),
         backup_all_plans_memberships(spark, root),
         backup_all_plans_groups(spark, root),
     )
     target = _target_store(spark, root, new_work_dir(spark, "cutover"))
-    rows = moves.restore_every_plan(target, _t(spark, root, "plan_tenants"), staged)
+    return target, cutover.restore_all_plans(target, _t(spark, root, "plan_tenants"), staged)
+
+
+def move_all_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Backs all plans up, restores them in order onto the target, and reports every restore."""
+    _, changes = _cutover(spark, root)
     counts = "rows_before long, rows_deleted long, rows_inserted long, rows_after long"
     return spark.createDataFrame(
-        [(plan, schemas.TARGET_TABLES[table], *found) for plan, table, *found in rows],
+        [(c.plan_id, schemas.TARGET_TABLES[c.table], c.before, c.deleted, c.inserted, c.after) for c in changes],
         f"PlanID int, table_name string, {counts}",
     )
 
 
+def undo_moves(spark: SparkSession, root: str, plan_id: int | None = 2) -> DataFrame:
+    """Moves all plans, then takes back the restores from a plan on; one row per row that changes.
+
+    The undo works from the target store's files alone, as it would in a later session.
+    """
+    target, _ = _cutover(spark, root)
+    changed = cutover.undo_from(LiveStore(spark, target.root), plan_id)
+    more = F.col("after") - F.col("before")
+    return _one_table({
+        table: rows.select(
+            F.when(more > 0, "returned").otherwise("removed").alias("change"), *schemas.SCHEMAS[table].fieldNames(),
+            F.explode(F.sequence(F.lit(1), F.abs(more))).alias("copy"),
+        )
+        for table, rows in changed.items()
+    }, "change")
+
+
 def move_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per plan: what the target directory lacks, or has too many of, compared with the source."""
     target = read_directory(spark, root, schemas.TARGET_TABLES)
@@ -594,6 +623,15 @@ def request_queue_final_directory(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def backup_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Applies the request queue and shows every backup it made, with what changed since the one before."""
+    _, staging, log = _run_queue(spark, root)
+    tag = F.concat(F.lit("request "), "batch_id", F.lit("/"), "position")
+    requests = log.where("branch = 'backup'").select("request_id", "requested_at", tag.alias("tag"))
+    changes = versions.version_changes(staging)
+    return requests.join(changes, "tag").select("request_id", "requested_at", *[c for c in changes.columns if c != "tag"])
+
+
 GROUP_ANCESTORS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT objid AS child, Parentid AS parent FROM dir_groups

@@ -4,8 +4,9 @@ Parquet files cannot be updated in place, and Spark refuses to overwrite a table
 query reads.  A restore therefore writes all five new tables to a fresh version folder and only
 then writes a new manifest version naming them.  Readers resolve the newest manifest, so they see
 either the old directory or the new one, never a mix; a restore that fails part-way leaves the old
-manifest current.  Manifests are small Parquet tables under ``root/_manifests/version=<n>``; a
-version becomes visible only when its write job commits.  Each attempt writes its tables to a
+manifest current.  Manifests are small files under ``root/_manifests``, one per version.  A version's
+file is created whole and only if there is none yet, so of two writers that publish the same version
+exactly one succeeds.  Each attempt writes its tables to a
 fresh folder, so rerunning a failed restore never collides with the files of the failed attempt,
 and a manifest may carry a tag (the request that published it), so that a caller resuming after
 a stop can tell whether its last restore was already published.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.session import run_concurrently
 from tenantferry.sources import schemas
+from tenantferry.sources.files import create_records
 from tenantferry.sources.tables import Directory, scan_table
 
 
@@ -53,27 +55,30 @@ class LiveStore:
         """The store that an earlier job left at ``root``, or else a new one over ``locations``."""
         store = cls(spark, root)
         try:
-            store._manifests()
+            if not store._manifests().isEmpty():
+                return store
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return cls.create(spark, root, locations)
+        store._create_manifest(0, locations)  # if another job has just done so, its tables count
         return store
 
+    def _create_manifest(self, version: int, locations: dict[str, str], tag: str | None = None) -> bool:
+        rows = [
+            {"table_name": n, "location": locations[n], "tag": tag, "version": version} for n in schemas.LIVE_TABLES
+        ]
+        return create_records(self.spark, f"{self.manifest_root}/{version:09d}.json", rows)
+
     def _write_manifest(self, version: int, locations: dict[str, str], tag: str | None = None) -> None:
-        if version and not self._manifests().where(F.col("version") == version).isEmpty():
+        if not self._create_manifest(version, locations, tag):
             self.refresh()
             raise RuntimeError(f"version {version} was published by another writer; run again")
-        rows = [(name, locations[name], tag) for name in schemas.LIVE_TABLES]
-        df = self.spark.createDataFrame(rows, "table_name string, location string, tag string")
-        # A folder without rows belongs to an attempt that never committed and may be replaced.
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.manifest_root}/version={version}")
         self._known = (version, dict(locations), tag)
 
     def _manifests(self) -> DataFrame:
         return self.spark.read.schema(
             "table_name string, location string, tag string, version int"
-        ).parquet(self.manifest_root)
+        ).json(self.manifest_root)
 
     def _newest(self) -> tuple[int, dict[str, str], str | None]:
         """The newest manifest (five rows of metadata); remembered after this store writes one."""
@@ -104,6 +109,14 @@ class LiveStore:
         locs = self.locations()
         return Directory(**{n: scan_table(self.spark, locs[n], n) for n in schemas.LIVE_TABLES})
 
+    def new_folder(self) -> str:
+        """A fresh folder for the tables of the next version."""
+        return f"{self.root}/v{self.current_version() + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def switch(self, locations: dict[str, str], tag: str | None = None) -> None:
+        """Publish tables that are already written as the next version."""
+        self._write_manifest(self.current_version() + 1, locations, tag)
+
     def publish(
         self, directory: Directory, unchanged: frozenset[str] = frozenset(),
         tag: str | None = None, location: str | None = None,
@@ -114,10 +127,9 @@ class LiveStore:
         location.  ``location`` overrides the fresh version folder; an output location that is
         also a current input location is refused.
         """
-        version = self.current_version() + 1
         locations = self.locations()
         current = {_normalise(p) for p in locations.values()}
-        folder = (location or f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}").rstrip("/")
+        folder = (location or self.new_folder()).rstrip("/")
         out = {n: f"{folder}/{n}" for n in schemas.LIVE_TABLES if n not in unchanged}
         clash = sorted(n for n, p in out.items() if _normalise(p) in current)
         if clash:
@@ -130,5 +142,5 @@ class LiveStore:
 
         run_concurrently([writer(n, df) for n, df in directory.tables().items() if n in out])
         new_locations = {n: out.get(n, locations[n]) for n in schemas.LIVE_TABLES}
-        self._write_manifest(version, new_locations, tag)
+        self.switch(new_locations, tag)
         return new_locations

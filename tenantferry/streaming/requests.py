@@ -63,10 +63,11 @@ def apply_requests(
             continue
         branch = branch_of(r["PlanID"], r["ISBackup"])
         tag = f"request {batch_id}/{position}"
-        # A restore whose manifest is already published but whose log row is missing (a stop
-        # between the two) is complete; running it again would append its rows twice.  A backup
-        # replaces its plan's partitions, so running it again is harmless.
-        already_published = branch == "restore" and live.last_tag() == tag
+        # A request whose result is already published but whose log row is missing (a stop between
+        # the two) is complete; running it again would append rows or stage a version twice.
+        already_published = branch != "skipped" and tag == (
+            live.last_tag() if branch == "restore" else staging.latest(r["PlanID"])[2]
+        )
         if branch != "skipped" and not already_published:
             migrate_report(
                 live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag, report=False,

@@ -63,10 +63,10 @@ def _key(v):
 
 
 @SETTINGS
-@given(rows=ROWS, start=st.integers(0, 1000), parts=st.sampled_from([1, 3, 11]))
-def test_ids_follow_sorted_order_after_start(spark, rows, start, parts):
+@given(rows=ROWS, start=st.integers(0, 1000))
+def test_ids_follow_sorted_order_after_start(spark, rows, start):
     df = spark.createDataFrame(rows, "name string, n int")
-    got = assign_ids(df, ["name", "n"], F.lit(start).cast("long"), "id", num_partitions=parts)
+    got = assign_ids(df, ["name", "n"], F.lit(start).cast("long"), "id")
     out = sorted((r["id"], r["name"], r["n"]) for r in got.collect())
     expected = sorted(rows, key=lambda r: (_key(r[0]), _key(r[1])))
     assert out == [(start + k + 1, name, n) for k, (name, n) in enumerate(expected)]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
-from builders import directory, key, snapshot
+from builders import directory, key, snapshot, table
+from tenantferry.plans.versions import version_changes
+from tenantferry.sources.files import create_records
 from tenantferry.sources.live import LiveStore
 from tenantferry.sources.staging import StagingStore
 
@@ -26,24 +31,29 @@ def test_staging_round_trip_keeps_rows_and_schema(spark, scratch):
     assert store.read_plan("staged_users", None).count() == 0
 
 
-def test_replace_clear_and_empty_replace_touch_one_plan(spark, scratch):
-    store = StagingStore.create(spark, f"{scratch}/s", _snap(spark))
-    new_rows = _snap(spark).staged_users.where(F.col("PlanID") == 2).withColumn("objname", F.lit("b2"))
-    store.replace_plan("staged_users", new_rows, 2)
-    assert sorted(r["objname"] for r in store.read("staged_users").collect()) == ["a1", "a1", "b2"]
-    store.clear_plan("staged_users", 1)
-    assert [r["objname"] for r in store.read("staged_users").collect()] == ["b2"]
-    store.replace_plan("staged_users", new_rows.limit(0), 2)
-    assert store.read("staged_users").count() == 0
-    store.replace_plan("staged_users", new_rows, None)
-    assert store.read("staged_users").count() == 0
-
-
-def test_replace_plans_clears_plans_without_rows(spark, scratch):
+def _extracts(spark, *names):
+    return {
+        t: rows.drop("PlanID") for t, rows in snapshot(spark, users=[{"objname": n} for n in names]).tables().items()
+    }
+
+
+def _names(rows):
+    return sorted(r["objname"] for r in rows.collect())
+
+
+def test_every_backup_is_a_version_of_its_plan(spark, scratch):
     store = StagingStore.create(spark, f"{scratch}/s", _snap(spark))
-    rows = _snap(spark).staged_users.where(F.col("PlanID") == 2)
-    store.replace_plans("staged_users", rows, [1, 2, 7])
-    assert [(r["PlanID"], r["objname"]) for r in store.read("staged_users").collect()] == [(2, "b1")]
+    assert store.add_backup(2, _extracts(spark, "b2", "b3")) == 1
+    assert store.add_backup(2, _extracts(spark)) == 2
+    assert store.add_backup(7, _extracts(spark, "c1")) == 1
+    assert _names(store.read("staged_users")) == ["a1", "a1", "c1"]
+    again = StagingStore.open_or_create(spark, f"{scratch}/s", snapshot(spark))
+    assert [_names(again.read_plan("staged_users", 2, v)) for v in (0, 1, 2, None)] == [["b1"], ["b2", "b3"], [], []]
+    assert again.read_plan("staged_users", 7, 0).count() == 0
+    with pytest.raises(ValueError, match="no version 3"):
+        again.read_plan("staged_users", 2, 3)
+    changes = {(r.PlanID, r.version): (r.users, r.users_added, r.users_removed) for r in version_changes(again).collect()}
+    assert changes == {(2, 1): (2, 2, 1), (2, 2): (0, 0, 2), (7, 1): (1, 1, 0)}
 
 
 def test_publish_switches_all_tables_and_refuses_inputs(spark, scratch):
@@ -106,14 +116,57 @@ def test_second_writer_cannot_replace_a_published_version(spark, scratch):
     assert second.current_version() == 2
 
 
-def test_restore_refuses_an_unfinished_backup(spark, scratch):
-    staging = StagingStore.create(spark, f"{scratch}/staging", snapshot(spark))
-    staging.check_finished(1)
-    with pytest.raises(KeyError), staging.replacing(1):
-        raise KeyError("stopped half-way")
-    with pytest.raises(RuntimeError, match="did not finish"):
-        staging.check_finished(1)
-    staging.check_finished(2)
-    with staging.replacing(1):
-        pass
-    staging.check_finished(1)
+def test_of_writers_at_the_same_moment_exactly_one_succeeds(spark, scratch):
+    empty = directory(spark)
+    places = {n: f"{scratch}/in/{n}" for n in empty.tables()}
+    stores = [LiveStore.open_or_create(spark, f"{scratch}/live", places) for _ in range(6)]
+    assert {s.current_version() for s in stores} == {0}
+    start = threading.Barrier(len(stores))
+
+    def publish(number):
+        start.wait()
+        try:
+            stores[number].switch(places, f"writer {number}")
+        except RuntimeError:
+            return None
+        return f"writer {number}"
+
+    with ThreadPoolExecutor(len(stores)) as pool:
+        winners = [w for w in pool.map(publish, range(len(stores))) if w]
+    assert winners == [LiveStore(spark, f"{scratch}/live").last_tag()]
+
+
+def test_names_are_given_once_without_hard_links_too(spark, scratch):
+    """Other file systems than local disks go by a rename that refuses to replace."""
+    context = spark.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.test.link./data", f"file://{scratch}")
+    try:
+        place = "viewfs://test/data/names/one.json"
+        assert [create_records(spark, place, [{"a": n}]) for n in range(3)] == [True, False, False]
+        assert [r.a for r in spark.read.json(place).collect()] == [0]
+    finally:
+        conf.unset("fs.viewfs.mounttable.test.link./data")
+
+
+def test_a_stopped_backup_leaves_the_one_before(spark, scratch):
+    store = StagingStore.create(spark, f"{scratch}/s", _snap(spark))
+    store.add_backup(1, _extracts(spark, "good"))
+    broken = _extracts(spark, "bad")
+    broken["staged_groups"] = broken["staged_groups"].withColumn("Memo", F.raise_error(F.lit("stopped"))).unionByName(
+        table(spark, "staged_groups", [{"Objname": "g"}]).drop("PlanID").withColumn("Memo", F.raise_error(F.lit("stopped")))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        store.add_backup(1, broken)
+    assert _names(store.read_plan("staged_users", 1)) == ["good"]
+    assert _names(store.read("staged_users")) == ["b1", "good"]
+    assert store.add_backup(1, _extracts(spark, "better")) == 2
+
+
+def test_a_stopped_layout_is_laid_out_again(spark, scratch):
+    bad = _snap(spark)
+    bad = type(bad)(**{**bad.tables(), "staged_users": bad.staged_users.withColumn("Memo", F.raise_error(F.lit("stopped")))})
+    with pytest.raises(Exception, match="stopped"):
+        StagingStore.open_or_create(spark, f"{scratch}/s", bad)
+    store = StagingStore.open_or_create(spark, f"{scratch}/s", _snap(spark))
+    assert _names(store.read("staged_users")) == ["a1", "a1", "b1"]
