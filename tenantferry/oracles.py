@@ -8,7 +8,7 @@ open parts (the request queue's final tables) have no entry.
 from __future__ import annotations
 
 from tenantferry import queries
-from tenantferry.plans import audit, backup, dryrun, jobs, moves, restore, scope
+from tenantferry.plans import audit, backup, dryrun, jobs, moves, restore, scope, sync
 from tenantferry.streaming import requests
 
 
@@ -67,4 +67,7 @@ def reference_sql() -> dict[str, str]:
         "restore_plan_exact": restore.RESTORE_PLAN_EXACT_SQL,
         "tenant_move_preview": moves.TENANT_MOVE_PREVIEW_SQL,
         "move_reconciliation": moves.MOVE_RECONCILIATION_SQL,
+        "move_task_history": moves.MOVE_TASK_HISTORY_SQL,
+        "move_without_login_clashes": moves.MOVE_WITHOUT_LOGIN_CLASHES_SQL,
+        "sync_moved_plan": sync.SYNC_MOVED_PLAN_SQL,
     }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantferry.operators.hierarchy import ancestors
-from tenantferry.plans import audit, backup, cutover, dryrun, jobs, moves, restore, versions
+from tenantferry.plans import audit, backup, cutover, dryrun, jobs, moves, restore, sync, versions
 from tenantferry.plans.scope import (
     all_plan_keys,
     filter_plan,
@@ -383,13 +383,17 @@ def _target_store(spark: SparkSession, root: str, work: str) -> LiveStore:
     return LiveStore.create(spark, f"{work}/target", tables)
 
 
-def _moved(spark: SparkSession, root: str, plan_id: int | None) -> LiveStore:
-    """The target directory after the plan was backed up from the live tables and restored there."""
+def _move(spark: SparkSession, root: str, plan_id: int | None, job):
+    """Run a move of a plan from the live tables to the target; the target store and what ``job`` returns."""
     work = new_work_dir(spark, "move")
     target = _target_store(spark, root, work)
     staging = StagingStore.create(spark, f"{work}/staging", read_snapshot(spark, root))
-    moves.move_plan(read_directory(spark, root), target, staging, _t(spark, root, "plan_tenants"), plan_id)
-    return target
+    return target, job(read_directory(spark, root), target, staging, _t(spark, root, "plan_tenants"), plan_id)
+
+
+def _moved(spark: SparkSession, root: str, plan_id: int | None) -> LiveStore:
+    """The target directory after the plan was backed up from the live tables and restored there."""
+    return _move(spark, root, plan_id, moves.move_plan)[0]
 
 
 def _one_table(tables: dict[str, DataFrame], *first: str) -> DataFrame:
@@ -430,6 +434,28 @@ def relink_moved_parents(spark: SparkSession, root: str, plan_id: int | None = 1
     return links.withColumn("table_name", F.replace("table_name", F.lit("dir_"), F.lit("target_")))
 
 
+def move_task_history(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Moves a plan with its users' task history; returns the target's two task tables in one.
+
+    ``source_id`` is a moved row's old flow or record id, and NULL for rows that were there before.
+    """
+    _, tables = _move(spark, root, plan_id, moves.move_plan_with_history)
+    history = ["source_id", *schemas.TASK_FLOWS.fieldNames(), *schemas.TASK_RECORDS.fieldNames()]
+    return _one_table(tables, "source_id").select("table_name", *dict.fromkeys(history))
+
+
+def move_without_login_clashes(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Moves a plan under new logins where others on the target hold the old ones; one row per such login."""
+    return _move(spark, root, plan_id, moves.move_plan_without_clashes)[1]
+
+
+def sync_moved_plan(spark: SparkSession, root: str, plan_id: int | None = 1) -> DataFrame:
+    """Brings a plan's users and memberships on the target up to date; what happened per identity."""
+    target = _target_store(spark, root, new_work_dir(spark, "sync"))
+    found = sync.sync_plan(read_directory(spark, root), target, _t(spark, root, "plan_tenants"), plan_id)
+    return found.withColumn("table_name", F.replace("table_name", F.lit("dir_"), F.lit("target_")))
+
+
 def _cutover(spark: SparkSession, root: str) -> tuple[LiveStore, list[cutover.Change]]:
     """The target after all plans were backed up from the live tables and restored there in order."""
     staged = Snapshot(

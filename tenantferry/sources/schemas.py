@@ -80,6 +80,17 @@ TARGET_TABLES = {
     "task_flows": "target_task_flows",
 }
 
+# Task history is staged only for moves that carry it along.
+HISTORY_TABLES = {"staged_task_flows": "task_flows", "staged_task_records": "task_records"}
+
+
+def staging_schema(table: str) -> T.StructType:
+    """The schema of a staging table, those of task history included."""
+    if table in HISTORY_TABLES:
+        return T.StructType([T.StructField("PlanID", _I), *SCHEMAS[HISTORY_TABLES[table]].fields])
+    return SCHEMAS[table]
+
+
 # Which live table each staging table is a copy of, and its copy list.
 STAGING_SOURCES = {
     "staged_users": ("dir_users", USER_COPY_COLUMNS),

@@ -85,15 +85,18 @@ class StagingStore:
         return (found.version, found.run, found.tag) if found else (0, FIRST_RUN, None)
 
     def add_backup(self, plan_id: int, extracts: dict[str, DataFrame], tag: str | None = None) -> int:
-        """Write a plan's three extracts (which may be empty) as its next version; returns the number."""
+        """Write a plan's extracts (which may be empty) as its next version; returns the number.
+
+        ``extracts`` has the three staging tables, and the plan's task history if that is to be kept.
+        """
         run, plan_id = uuid.uuid4().hex, int(plan_id)
 
         def writer(table: str, rows: DataFrame):
-            columns = [c for c in schemas.SCHEMAS[table].fieldNames() if c != "PlanID"]
+            columns = [c for c in schemas.staging_schema(table).fieldNames() if c != "PlanID"]
             place = f"{self.path(table)}/PlanID={plan_id}/run={run}"
             return lambda: rows.select(*columns).write.parquet(place)
 
-        run_concurrently([writer(t, extracts[t]) for t in schemas.STAGING_TABLES])
+        run_concurrently([writer(t, rows) for t, rows in extracts.items()])
         version = self.latest(plan_id)[0] + 1
         while not create_records(
             self.spark, f"{self.root}/_backups/{plan_id}-{version:09d}.json",
@@ -104,7 +107,7 @@ class StagingStore:
 
     def all_versions(self, table: str) -> DataFrame:
         """All rows ever staged in a table, by finished backups or others, with their ``run``."""
-        schema = schemas.SCHEMAS[table]
+        schema = schemas.staging_schema(table)
         kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         rows = self.spark.read.schema(f"{kinds}, run string").parquet(self.path(table))
         return rows.select(*schema.fieldNames(), "run")

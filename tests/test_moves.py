@@ -8,7 +8,12 @@ import pytest
 
 from builders import directory, key, plan_tenants, snapshot, table
 from tenantferry import queries
+from tenantferry.functions.keys import match_key
+from tenantferry.plans import moves, sync
 from tenantferry.sources import schemas
+from tenantferry.sources.live import LiveStore
+from tenantferry.sources.staging import StagingStore
+from tenantferry.sources.tables import read_directory, read_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +98,47 @@ def test_tables_may_be_named_in_the_catalog(spark):
     table(spark, "dir_groups", [{"objid": 1, "Objname": "g"}]).select("Objname", "objid").createOrReplaceTempView("crm_groups")
     read = scan_table(spark, "crm_groups", "dir_groups")
     assert read.columns == schemas.SCHEMAS["dir_groups"].fieldNames() and read.first().Objname == "g"
+
+
+def _run(spark, folder, scratch, job):
+    """Run a move of plan 1 and return its target store."""
+    target = LiveStore.create(
+        spark, f"{scratch}/target", {n: f"{folder}/{t}.parquet" for n, t in schemas.TARGET_TABLES.items()}
+    )
+    staging = StagingStore.create(spark, f"{scratch}/staging", read_snapshot(spark, folder))
+    plans = spark.read.parquet(f"{folder}/plan_tenants.parquet")
+    return target, job(read_directory(spark, folder), target, staging, plans, 1)
+
+
+def test_others_keep_what_their_login_owns(spark, data_dir, scratch):
+    """Users who stay have the same groups and history before and after a move with equal logins."""
+    folder = f"{data_dir}/sf0.01"
+    target, report = _run(spark, folder, scratch, moves.move_plan_without_clashes)
+    held = {r.login: r.new_login for r in report.collect()}
+    assert held
+    before = read_directory(spark, folder, schemas.TARGET_TABLES).tables()
+    for table, column in (("dir_memberships", "UserName"), ("task_records", "Operator"), ("task_flows", "Starter")):
+        then, now = (
+            Counter(map(tuple, rows.where(match_key(column).isin(list(held))).collect()))
+            for rows in (before[table], target.directory().tables()[table])
+        )
+        assert then == now, table
+    new = {n for n in held.values() if n}
+    arrived = {r[0] for r in target.directory().dir_users.select("objname").collect()}
+    assert new & arrived and len(new) == len([n for n in held.values() if n])
+
+
+def test_a_second_sync_only_keeps(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+
+    def synced(source, target, staging, plans, plan_id):
+        return [sync.sync_plan(source, target, plans, plan_id).collect() for _ in range(2)]
+
+    target, (first, second) = _run(spark, folder, scratch, synced)
+    assert sum(r.inserted for r in first) and sum(r.updated for r in first) and sum(r.deleted for r in first)
+    assert {(r.updated, r.inserted, r.deleted) for r in second} == {(0, 0, 0)}
+    assert sum(r.kept for r in second) == sum(r.kept + r.updated + r.inserted for r in first)
+    # Whoever was there already keeps id and parent, unless deleted.
+    then = {(r.objid, r.Parentid) for r in spark.read.parquet(f"{folder}/target_users.parquet").collect()}
+    now = {(r.objid, r.Parentid) for r in target.directory().dir_users.collect()}
+    assert len(then - now) == sum(r.deleted for r in first if r.table_name == "dir_users")
