@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -45,6 +46,11 @@ def folder(spark, tmp_path_factory):
     tables["plan_tenants"] = plan_tenants(
         spark, [(1, "edb_a00001"), (2, "edb_a00001"), (2, "EDB_A00002"), (3, "other")]
     )
+    at = dt.datetime(2025, 1, 1)
+    tables["migration_requests"] = table(spark, "migration_requests", [
+        {"request_id": i, "PlanID": p, "ISBackup": b, "requested_at": at + dt.timedelta(hours=i), "requested_by": "ops"}
+        for i, (p, b) in enumerate([(1, 1), (1, 0), (2, 1), (None, 1), (1, 1)])
+    ])
     for name, df in tables.items():
         df.write.parquet(f"{root}/{name}.parquet")
     return root
@@ -80,6 +86,22 @@ def test_plans_are_restored_one_after_another(spark, folder):
     assert [rows[p, "target_task_records"] for p in (1, 2, 3)] == [(2, 1, 0, 1), (1, 0, 0, 1), (1, 0, 0, 1)]
 
 
+def test_the_queue_keeps_every_backup(spark, folder):
+    found = queries.backup_versions(spark, folder).drop("requested_at").orderBy("request_id").collect()
+    # request, plan, version, then rows, added and removed for users, memberships and groups
+    assert [tuple(r) for r in found] == [
+        (0, 1, 1, 2, 2, 1, 1, 1, 0, 1, 1, 0), (2, 2, 1, 3, 3, 0, 1, 1, 0, 1, 1, 0), (4, 1, 2, 2, 0, 0, 1, 0, 0, 1, 0, 0),
+    ]
+
+
+def test_tables_after_the_whole_queue(spark, folder):
+    rows = {r.table_name: r.rows for r in queries.request_queue_final_directory(spark, folder).collect()}
+    assert rows == {
+        "dir_users": 3, "dir_memberships": 1, "dir_groups": 2, "task_records": 0, "task_flows": 0,
+        "staged_users": 6, "staged_memberships": 2, "staged_groups": 2,
+    }
+
+
 def test_a_backup_is_restored_by_a_later_call_onto_another_directory(spark, folder, scratch):
     queries.backup_plan(spark, folder, 1, staging=f"{scratch}/staging")
     elsewhere = f"{scratch}/other"
