@@ -1,17 +1,45 @@
 """Language-model scores with stupid backoff, computed by joins.
 
-The corpus is its own model.  Word pairs and words are counted by hash; every pair of a document
-then meets its count in a join.  A pair that occurs elsewhere scores the share of its first word's
+The corpus is its own model.  Words and word pairs are counted, and every pair of a document then
+meets its count in a join.  A pair that occurs elsewhere scores the share of its first word's
 occurrences that it follows; any other backs off to ``BACKOFF`` times its second word's frequency.
 An occurrence is no evidence for itself, so every count is less by one.
+
+Words go by a 64-bit hash, but the most frequent ones by a small number, which takes little room in
+shuffles.  Their counts, and those of very frequent pairs, are tables of bounded size that are
+broadcast.  So what a shuffle deals out by word or by pair has no key with many rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantferry.session import materialize
+
 BACKOFF = 0.4
+#: Words that get a number.
+NUMBERED = 65_536
+#: A pair with more than this share of all pairs is frequent; there are at most 1 / share of them.
+FREQUENT = 1e-5
+
+
+def _word_pairs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, first, second)``: hashes of every two neighbouring words."""
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")
+    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "w").alias("a"), F.col("w").alias("b"))
+    pairs = docs.select("doc_id", words.alias("w")).select("doc_id", F.explode(pairs).alias("p"))
+    return pairs.where("p.b is not null").select(
+        "doc_id", F.xxhash64("p.a").alias("first"), F.xxhash64("p.b").alias("second")
+    )
+
+
+def _numbered(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``pairs`` with a number in place of every numbered word's hash."""
+    for column in ("first", "second"):
+        known = F.broadcast(numbers.select(F.col("word").alias(column), "number"))
+        pairs = pairs.join(known, column, "left").withColumn(column, F.coalesce("number", column)).drop("number")
+    return pairs
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -19,40 +47,45 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Words are what lies between white space.  The first word follows an empty start word.  A null
     or empty text has no pairs and a null score.  Rows that share an id count as one document.
-    Common words are split between tasks by Spark's handling of skewed joins.
     """
-    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")
-    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "w").alias("a"), F.col("w").alias("b"))
-    pairs = docs.select("doc_id", words.alias("w")).select("doc_id", F.explode(pairs).alias("p"))
-    pairs = pairs.where("p.b is not null").select(
-        "doc_id",
-        F.xxhash64("p.a", "p.b").alias("pair"),
-        F.xxhash64("p.a").alias("first"),
-        F.xxhash64("p.b").alias("second"),
-    )
-    pair_counts = pairs.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
-    seen = pairs.join(pair_counts, "pair", "left").select(
-        "doc_id", F.when(F.col("n") > 1, F.col("first")).otherwise(F.col("second")).alias("word"), "n"
-    )
-    parts = seen.groupBy("doc_id", "word").agg(
-        F.count("n").alias("follows"),
-        (F.count("*") - F.count("n")).alias("backs_off"),
-        F.coalesce(F.sum(F.log(F.col("n") - 1)), F.lit(0.0)).alias("known"),
-    )
+    pairs = _word_pairs(docs)
     starts = pairs.select(F.col("first").alias("word"), F.lit(1).alias("f"), F.lit(0).alias("s"))
     ends = pairs.select(F.col("second").alias("word"), F.lit(0).alias("f"), F.lit(1).alias("s"))
-    word_counts = starts.unionByName(ends).groupBy("word").agg(F.sum("f").alias("f"), F.sum("s").alias("s"))
-    total = F.log(pairs.select(F.count("*")).scalar())
-    scored = parts.join(word_counts, "word").select(
-        "doc_id",
-        (F.col("follows") + F.col("backs_off")).alias("n"),
-        (
-            F.col("known")
-            - F.when(F.col("follows") > 0, F.col("follows") * F.log(F.greatest(F.col("f") - 1, F.lit(1)))).otherwise(0)
-            + F.col("backs_off") * (F.log(BACKOFF * F.greatest(F.col("s") - 1, F.lit(0.5))) - total)
-        ).alias("part"),
+    words = materialize(starts.unionByName(ends).groupBy("word").agg(F.sum("f").alias("f"), F.sum("s").alias("s")))
+    total = words.agg(F.sum("s")).first()[0] or 1
+    top = words.orderBy(F.desc(F.col("f") + F.col("s")), "word").limit(NUMBERED)
+    numbers = materialize(top.withColumn("number", F.row_number().over(Window.orderBy("word")).cast("long")))
+
+    pairs = _numbered(pairs, numbers)
+    counts = pairs.groupBy("first", "second").agg(F.count("*").alias("n"))
+    most = max(1, int(total * FREQUENT))
+    frequent = F.broadcast(counts.where(F.col("n") > most))
+    known = pairs.join(frequent, ["first", "second"])
+    others = pairs.join(frequent, ["first", "second"], "left_anti")
+    others = others.join(counts.where((F.col("n") > 1) & (F.col("n") <= most)), ["first", "second"], "left")
+    found = known.unionByName(others).select(
+        "doc_id", F.coalesce(F.log(F.col("n") - 1), F.lit(0.0)).alias("log_n"),
+        F.col("n").isNotNull().alias("seen"), F.when(F.col("n").isNotNull(), F.col("first")).otherwise(F.col("second")).alias("word"),
+    )
+
+    def word_part(seen: Column, backs_off: Column) -> Column:
+        """What the word itself adds to so many pairs that occur elsewhere and so many that do not."""
+        before = F.log(F.greatest(F.col("f") - 1, F.lit(1)))
+        alone = F.log(BACKOFF * F.greatest(F.col("s") - 1, F.lit(0.5))) - F.log(F.lit(total))
+        return backs_off * alone - seen * before
+
+    seen = F.col("seen").cast("int")
+    found = found.join(F.broadcast(numbers.select(F.col("number").alias("word"), "f", "s")), "word", "left")
+    parts = found.groupBy("doc_id", F.when(F.col("f").isNull(), F.col("word")).alias("rare")).agg(
+        F.count("*").alias("n"), F.sum(seen).alias("seen"),
+        F.sum(F.col("log_n") + F.when(F.col("f").isNull(), 0.0).otherwise(word_part(seen, 1 - seen))).alias("part"),
+    )
+    # Rows without a rare word need no count.  Their own hash spreads them over the join's tasks.
+    parts = parts.withColumn("word", F.coalesce("rare", F.xxhash64("doc_id")))
+    rest = F.when(F.col("rare").isNotNull(), word_part(F.col("seen"), F.col("n") - F.col("seen"))).otherwise(0.0)
+    sums = parts.join(words, "word", "left").groupBy("doc_id").agg(
+        F.sum("n").alias("n_words"), F.sum(F.col("part") + rest).alias("total")
     )
-    sums = scored.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("part").alias("total"))
     return docs.select("doc_id").distinct().join(sums, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score")
     )

@@ -4,6 +4,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
+from tenantferry.llm import language_model
 from tenantferry.llm.language_model import BACKOFF, score_documents
 
 
@@ -21,7 +24,10 @@ def plain_scores(texts):
     return {d: sum(score(*p) for p in ps) / len(ps) if ps else None for d, ps in pairs.items()}
 
 
-def test_scores_equal_direct_counting(spark):
+@pytest.mark.parametrize(("numbered", "frequent"), [(65_536, 1e-5), (2, 0.02), (0, 1)])
+def test_scores_equal_direct_counting(spark, monkeypatch, numbered, frequent):
+    monkeypatch.setattr(language_model, "NUMBERED", numbered)
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rng = random.Random(6)
     texts = {i: " ".join(rng.choices(["a", "b", "the", "x", "y" * i], k=rng.randint(0, 40))) for i in range(50)}
     texts |= {90: None, 91: " \n ", 92: "the " * 20000, 93: "only"}
