@@ -6,8 +6,8 @@ occurrences that it follows; any other backs off to ``BACKOFF`` times its second
 An occurrence is no evidence for itself, so every count is less by one.
 
 Words go by a 64-bit hash, but the most frequent ones by a small number, which takes little room in
-shuffles.  Their counts, and those of very frequent pairs, are tables of bounded size that are
-broadcast.  So what a shuffle deals out by word or by pair has no key with many rows.
+shuffles.  Their counts, and those of pairs of the most frequent ones, are tables of bounded size that
+are broadcast.  So what a shuffle deals out by word or by pair has no key with many rows.
 """
 
 from __future__ import annotations
@@ -18,20 +18,17 @@ from pyspark.sql import functions as F
 from tenantferry.session import materialize
 
 BACKOFF = 0.4
-#: Words that get a number.
-NUMBERED = 65_536
-#: A pair with more than this share of all pairs is frequent; there are at most 1 / share of them.
-FREQUENT = 1e-5
+#: Words that get a number, by falling frequency.
+NUMBERED = 262_144
+#: Words whose pairs are counted apart.  Any other pair has at most 1 / COMMON of all rows.
+COMMON = 500
 
 
-def _word_pairs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, first, second)``: hashes of every two neighbouring words."""
+def _words(docs: DataFrame) -> DataFrame:
+    """``(doc_id, w)``: the words of every text that has some, as 64-bit hashes behind a start word's."""
     words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")
-    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "w").alias("a"), F.col("w").alias("b"))
-    pairs = docs.select("doc_id", words.alias("w")).select("doc_id", F.explode(pairs).alias("p"))
-    return pairs.where("p.b is not null").select(
-        "doc_id", F.xxhash64("p.a").alias("first"), F.xxhash64("p.b").alias("second")
-    )
+    hashes = F.transform(F.concat(F.array(F.lit("")), words), lambda w: F.xxhash64(w))
+    return docs.select("doc_id", hashes.alias("w")).where("size(w) > 1")
 
 
 def _numbered(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -48,24 +45,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Words are what lies between white space.  The first word follows an empty start word.  A null
     or empty text has no pairs and a null score.  Rows that share an id count as one document.
     """
-    pairs = _word_pairs(docs)
-    starts = pairs.select(F.col("first").alias("word"), F.lit(1).alias("f"), F.lit(0).alias("s"))
-    ends = pairs.select(F.col("second").alias("word"), F.lit(0).alias("f"), F.lit(1).alias("s"))
-    words = materialize(starts.unionByName(ends).groupBy("word").agg(F.sum("f").alias("f"), F.sum("s").alias("s")))
+    texts = _words(docs)
+    # Every word but the last one of a text comes first in a pair, every word but the start word second.
+    uses = F.transform("w", lambda w, i: F.struct(
+        w.alias("word"), (i < F.size("w") - 1).cast("int").alias("f"), (i > 0).cast("int").alias("s")
+    ))
+    words = texts.select(F.inline(uses)).groupBy("word").agg(F.sum("f").alias("f"), F.sum("s").alias("s"))
+    words = materialize(words)
     total = words.agg(F.sum("s")).first()[0] or 1
-    top = words.orderBy(F.desc(F.col("f") + F.col("s")), "word").limit(NUMBERED)
-    numbers = materialize(top.withColumn("number", F.row_number().over(Window.orderBy("word")).cast("long")))
-
-    pairs = _numbered(pairs, numbers)
-    counts = pairs.groupBy("first", "second").agg(F.count("*").alias("n"))
-    most = max(1, int(total * FREQUENT))
-    frequent = F.broadcast(counts.where(F.col("n") > most))
-    known = pairs.join(frequent, ["first", "second"])
-    others = pairs.join(frequent, ["first", "second"], "left_anti")
-    others = others.join(counts.where((F.col("n") > 1) & (F.col("n") <= most)), ["first", "second"], "left")
+    order = [F.desc(F.col("f") + F.col("s")), F.col("word")]
+    numbers = words.orderBy(*order).limit(NUMBERED)
+    numbers = materialize(numbers.withColumn("number", F.row_number().over(Window.orderBy(*order)).cast("long")))
+
+    pairs = texts.select("doc_id", F.inline(F.arrays_zip(
+        F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second")
+    )))
+    common = numbers.where(F.col("number") <= COMMON)
+    known = _numbered(pairs, common).where(F.col("first").between(1, COMMON) & F.col("second").between(1, COMMON))
+    known = known.join(F.broadcast(known.groupBy("first", "second").agg(F.count("*").alias("n"))), ["first", "second"])
+    others = _numbered(pairs, numbers).where(
+        ~(F.col("first").between(1, COMMON) & F.col("second").between(1, COMMON))
+    )
+    others = others.withColumn("n", F.count("*").over(Window.partitionBy("first", "second")))
+    again = F.col("n") > 1
     found = known.unionByName(others).select(
-        "doc_id", F.coalesce(F.log(F.col("n") - 1), F.lit(0.0)).alias("log_n"),
-        F.col("n").isNotNull().alias("seen"), F.when(F.col("n").isNotNull(), F.col("first")).otherwise(F.col("second")).alias("word"),
+        "doc_id", F.when(again, F.log(F.col("n") - 1)).otherwise(0.0).alias("log_n"), again.cast("int").alias("seen"),
+        F.when(again, F.col("first")).otherwise(F.col("second")).alias("word"),
     )
 
     def word_part(seen: Column, backs_off: Column) -> Column:
@@ -74,7 +79,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         alone = F.log(BACKOFF * F.greatest(F.col("s") - 1, F.lit(0.5))) - F.log(F.lit(total))
         return backs_off * alone - seen * before
 
-    seen = F.col("seen").cast("int")
+    seen = F.col("seen")
     found = found.join(F.broadcast(numbers.select(F.col("number").alias("word"), "f", "s")), "word", "left")
     parts = found.groupBy("doc_id", F.when(F.col("f").isNull(), F.col("word")).alias("rare")).agg(
         F.count("*").alias("n"), F.sum(seen).alias("seen"),

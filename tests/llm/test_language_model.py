@@ -24,10 +24,10 @@ def plain_scores(texts):
     return {d: sum(score(*p) for p in ps) / len(ps) if ps else None for d, ps in pairs.items()}
 
 
-@pytest.mark.parametrize(("numbered", "frequent"), [(65_536, 1e-5), (2, 0.02), (0, 1)])
-def test_scores_equal_direct_counting(spark, monkeypatch, numbered, frequent):
+@pytest.mark.parametrize(("numbered", "common"), [(1000, 500), (4, 2), (3, 0), (0, 0)])
+def test_scores_equal_direct_counting(spark, monkeypatch, numbered, common):
     monkeypatch.setattr(language_model, "NUMBERED", numbered)
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "COMMON", common)
     rng = random.Random(6)
     texts = {i: " ".join(rng.choices(["a", "b", "the", "x", "y" * i], k=rng.randint(0, 40))) for i in range(50)}
     texts |= {90: None, 91: " \n ", 92: "the " * 20000, 93: "only"}
