@@ -19,7 +19,7 @@ from tenantferry.session import materialize
 
 BACKOFF = 0.4
 #: Words that get a number, by falling frequency.
-NUMBERED = 262_144
+NUMBERED = 524_288
 #: Words whose pairs are counted apart.  Any other pair has at most 1 / COMMON of all rows.
 COMMON = 500
 
@@ -31,11 +31,11 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", hashes.alias("w")).where("size(w) > 1")
 
 
-def _numbered(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``pairs`` with a number in place of every numbered word's hash."""
+def _numbered(pairs: DataFrame, numbers: DataFrame, how: str = "left") -> DataFrame:
+    """``pairs`` with a number in place of every numbered word's hash; ``how`` is a kind of join."""
     for column in ("first", "second"):
         known = F.broadcast(numbers.select(F.col("word").alias(column), "number"))
-        pairs = pairs.join(known, column, "left").withColumn(column, F.coalesce("number", column)).drop("number")
+        pairs = pairs.join(known, column, how).withColumn(column, F.coalesce("number", column)).drop("number")
     return pairs
 
 
@@ -61,7 +61,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second")
     )))
     common = numbers.where(F.col("number") <= COMMON)
-    known = _numbered(pairs, common).where(F.col("first").between(1, COMMON) & F.col("second").between(1, COMMON))
+    known = _numbered(pairs, common, "inner")
     known = known.join(F.broadcast(known.groupBy("first", "second").agg(F.count("*").alias("n"))), ["first", "second"])
     others = _numbered(pairs, numbers).where(
         ~(F.col("first").between(1, COMMON) & F.col("second").between(1, COMMON))
@@ -88,7 +88,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # Rows without a rare word need no count.  Their own hash spreads them over the join's tasks.
     parts = parts.withColumn("word", F.coalesce("rare", F.xxhash64("doc_id")))
     rest = F.when(F.col("rare").isNotNull(), word_part(F.col("seen"), F.col("n") - F.col("seen"))).otherwise(0.0)
-    sums = parts.join(words, "word", "left").groupBy("doc_id").agg(
+    # Words that occur once or twice can be left out: they count as much as unknown ones.
+    several = words.where("f > 2 or s > 1")
+    sums = parts.join(several, "word", "left").na.fill(1, ["f", "s"]).groupBy("doc_id").agg(
         F.sum("n").alias("n_words"), F.sum(F.col("part") + rest).alias("total")
     )
     return docs.select("doc_id").distinct().join(sums, "doc_id", "left").select(
