@@ -117,13 +117,6 @@ def not_in(
     return survivors.where(keys_empty | (~keys_have_null & col.isNotNull()))
 
 
-def select_dependents(
-    child: DataFrame, fk: str, parents: DataFrame, pk: str, exact: bool = False,
-) -> DataFrame:
-    """Child rows that refer by ``fk`` to some selected parent's ``pk``."""
-    return semi_join(child, fk, parents, pk, exact)
-
-
 def select_referenced(
     df: DataFrame, pk: str, bridge: DataFrame, fk: str, exact: bool = False,
 ) -> DataFrame:

@@ -20,7 +20,6 @@ from tenantferry.sources import schemas
 from tenantferry.sources.files import create_records
 from tenantferry.sources.tables import Snapshot
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: The run that every plan's version 0 belongs to.
 FIRST_RUN = "initial"
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantferry.sources import schemas
 
@@ -29,16 +28,6 @@ def scan_table(spark: SparkSession, location: str, name: str | None = None) -> D
     return reader.parquet(location)
 
 
-def scan_plan(spark: SparkSession, location: str, name: str, plan_id: int | None) -> DataFrame:
-    """One plan's rows of a staging table.  On a table partitioned by ``PlanID`` the filter prunes
-    the other plans' folders; on an unpartitioned one it is pushed to the Parquet scan.  A NULL
-    plan id matches nothing."""
-    df = scan_table(spark, location, name)
-    if plan_id is None:
-        return df.where(F.lit(False))
-    return df.where(F.col("PlanID") == F.lit(int(plan_id)))
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
