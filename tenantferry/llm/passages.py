@@ -8,6 +8,9 @@ changes no more than the chunks around it.
 The ``SEED`` bytes before every chunk end are compared by digest across all documents.  Any passage
 of ``SEED + NEAR - 1`` bytes holds such a seed whole.  A seed that stood before, in an earlier document
 or further up, is extended in both directions to the exact text that the two places have in common.
+
+Longer chunks mean fewer digests to shuffle, shorter seeds more that agree by chance; the two share
+the length of the shortest passage.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tenantferry.llm.texts import TextFunction, add_text_columns
 
-SEED, NEAR = 61, 60
+SEED, NEAR = 45, 76
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -121,34 +124,48 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
     pieces = cut.select("doc_id", F.explode(F.arrays_zip("places", "firsts", "digests")).alias("s")).select(
         "doc_id", F.col("s.places").alias("at"), F.col("s.firsts").alias("own"), F.col("s.digests").alias("digest")
     )
+    # Grouped by one column more than the join below needs, so that Spark shuffles the few repeated
+    # digests once more and can split a digest that a large part of all documents has.
     several = (
-        pieces.groupBy("digest")
+        pieces.groupBy("digest", (F.col("digest") % 2).alias("odd"))
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             F.min_by("own", "doc_id").alias("there"),
             F.count(F.lit(1)).alias("n"),
         )
         .where("n > 1")
-        .drop("n")
+        .drop("n", "odd")
     )
     again = pieces.drop("own").join(several, "digest").where("first_doc_id < doc_id or there < at")
     pairs = again.groupBy("doc_id", "first_doc_id").agg(F.collect_list(F.struct("at", "there")).alias("places"))
     # Both joins read the same columns of the same table, so one shuffle of the texts serves both.
+    # The later text travels to the first one: a text that a million others quote is never copied whole.
     first, later = texts.alias("first"), texts.alias("later")
     both = (
         pairs.withColumnRenamed("doc_id", "later_doc_id")
-        .join(first, F.col("first_doc_id") == F.col("first.doc_id"))
-        .select("later_doc_id", "first_doc_id", "places", F.col("first.text").alias("other"))
         .join(later, F.col("later_doc_id") == F.col("later.doc_id"))
-        .select("doc_id", "first_doc_id", "places", "other", "text")
+        .select("later_doc_id", "first_doc_id", "places", F.col("later.text").alias("later_text"))
+        .join(first, F.col("first_doc_id") == F.col("first.doc_id"))
+        .select(
+            F.col("later_doc_id").alias("doc_id"),
+            "first_doc_id",
+            "places",
+            F.col("later_text").alias("text"),
+            F.col("first.text").alias("other"),
+        )
+    )
+    # What can be common ends where the later text does, so only that much of the first is compared.
+    shifts = F.transform("places", lambda p: p["there"] - p["at"])
+    both = both.withColumn("skipped", F.greatest(F.array_min(shifts), F.lit(0))).withColumn(
+        "other", F.substring("other", F.col("skipped") + 1, F.array_max(shifts) + F.length("text") - F.col("skipped"))
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, ends = [], [], []
-            columns = [batch.column(n) for n in ("text", "other", "places")]
-            for row, (text, other, places) in enumerate(zip(*columns, strict=True)):
-                pairs = [(p["at"], p["there"]) for p in places.as_py()]
+            columns = [batch.column(n) for n in ("text", "other", "places", "skipped")]
+            for row, (text, other, places, skipped) in enumerate(zip(*columns, strict=True)):
+                pairs = [(p["at"], p["there"] - skipped.as_py()) for p in places.as_py()]
                 for start, end in common_passages(text.as_py(), other.as_py(), pairs, least):
                     rows.append(row)
                     starts.append(start)
