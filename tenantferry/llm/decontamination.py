@@ -7,8 +7,12 @@ cosine with an item is high are candidates.  A candidate is confirmed if the lon
 subsequence of words covers most of the item, and if it also covers the item's answer: its last
 sentence.  Paraphrases keep their word order in most places and pass; mere topics do not.
 
-A latent space of fixed rank holds only so many items apart: with more of them, even exact copies lose
-their high cosine.  So items are dealt into blocks of at most ``BLOCK``, each with a space of its own,
+Long items are cut into parts of passage length, since no single passage is close to all of such an
+item.  A close part says where in the document the whole item would stand, and the words there are
+compared with the whole item.
+
+A latent space of fixed rank holds only so many parts apart: with more of them, even exact copies lose
+their high cosine.  So parts are dealt into blocks of at most ``BLOCK``, each with a space of its own,
 and every passage is compared in all of them.
 
 Words that no item has cannot raise a cosine, so they only count for a passage's length.  That
@@ -34,8 +38,8 @@ _WORD = re.compile(r"\w+")
 #: Words in a passage, and from one passage to the next.
 PASSAGE, STEP = 48, 16
 COSINE, COVERED, ANSWERED = 0.28, 0.65, 0.5
-#: Most items that share a latent space.
-BLOCK = 200
+#: Most words in a part of an item, and most parts that share a latent space.
+PART, BLOCK = 2 * PASSAGE, 200
 
 
 def words_of(text: str) -> list[str]:
@@ -64,19 +68,37 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
+def rows_of(words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Places of ``numbers`` in the ascending ``words``; the number of words for those not there."""
+    at = np.searchsorted(words, numbers)
+    there = words[np.minimum(at, len(words) - 1)] == numbers
+    return np.where(there, at, len(words)).astype(np.int32)
+
+
+def parts_of(words: list[str]) -> list[tuple[int, list[str]]]:
+    """An item's parts of about equal length, with the place of their first word."""
+    count = -(-len(words) // PART)
+    edges = [i * len(words) // count for i in range(count + 1)]
+    return [(a, words[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+
+
 @dataclass(frozen=True)
 class LatentSpace:
-    """A block of items in latent space, with what is needed to bring passages there."""
+    """A block of item parts in latent space, with what is needed to bring passages there."""
+
+    first: int  # number of the block's first part
+    words: np.ndarray  # ascending numbers of the words that its parts have
+    projection: np.ndarray  # weighted, one row a word; the last row is zero and for all other words
+    parts: np.ndarray  # unit vectors
 
-    first: int  # number of the block's first item
-    rows: np.ndarray  # word number -> row of the projection; the last is for words that no item here has
-    projection: np.ndarray  # weighted; the last row is zero
-    items: np.ndarray  # unit vectors
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """Rows of the projection for word numbers."""
+        return rows_of(self.words, numbers)
 
     def candidates(
         self, rows: np.ndarray, likely: np.ndarray, length: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """``(passage, item number, cosine)`` of close pairs, for the ``likely`` passages of a text.
+        """``(passage, part number, cosine)`` of close pairs, for the ``likely`` passages of a text.
 
         Passages overlap, so steps of ``STEP`` words are projected once and added up.  Many passages
         are compared at a time, but not all of a very long text.
@@ -89,7 +111,7 @@ class LatentSpace:
             used, place = np.unique(some[:, None] + per_passage, return_inverse=True)
             projected = self.projection[steps[used]].sum(axis=1)
             vectors = projected[place.reshape(-1, len(per_passage))].sum(axis=1)
-            cosines = vectors @ self.items.T / length[some, None]
+            cosines = vectors @ self.parts.T / length[some, None]
             for row, k in zip(*(x.tolist() for x in np.nonzero(cosines >= COSINE)), strict=True):
                 yield int(some[row]), self.first + k, float(cosines[row, k])
 
@@ -101,6 +123,7 @@ class LatentIndex:
     ids: list
     words: list[list[str]]
     answers: list[list[str]]
+    parts: list[tuple[int, int]]  # item number and first word of every part
     vocabulary: dict[str, int]
     weights: np.ndarray  # by word number; the last is for words that no item has
     spaces: list[LatentSpace]
@@ -122,15 +145,23 @@ class LatentIndex:
 
         def candidates() -> Iterator[tuple[int, int, float]]:
             for space in self.spaces:
-                rows = space.rows[numbers]
+                rows = space.rows(numbers)
                 known = np.concatenate(([0.0], np.cumsum(squares * (rows < len(space.projection) - 1))))
                 likely = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * length)
                 if len(likely):
                     yield from space.candidates(rows, likely, np.sqrt(length))
 
-        for i, k, cosine in candidates():
+        compared: set[tuple[int, int]] = set()
+        for i, part, cosine in candidates():
+            k, offset = self.parts[part]
             item, answer = self.words[k], self.answers[k]
-            near = words[max(0, begin[i] - len(item)) : end[i] + len(item)]
+            start, spare = int(begin[i]) - offset, 0
+            if len(item) > PART:  # its parts point at nearly the same place: one comparison does for all
+                place, spare = (k, start // (len(item) // 4)), len(item) // 2
+                if place in compared:
+                    continue
+                compared.add(place)
+            near = words[max(0, start - len(item)) : max(0, start + PASSAGE + len(item) + spare)]
             if sum(map(set(near).__contains__, item)) < COVERED * len(item):
                 continue  # no subsequence can be longer than the words in common
             covered = common_subsequence(item, near) / len(item)
@@ -147,7 +178,7 @@ def fit(
 ) -> LatentIndex:
     """Index the items of ``benchmark`` (``item_id``, ``text``), which fit into memory as queries.
 
-    Memory and time grow in proportion to the number of blocks of items.
+    Memory and time grow in proportion to the number of blocks of item parts.
 
     Word weights and the decomposition come from the passages of at most ``documents`` documents
     (chosen by a hash of ``doc_id``) and of the items.  Each of ``parts`` tasks multiplies its
@@ -159,10 +190,11 @@ def fit(
     rows = sorted((r.item_id is None, r.item_id, r.text) for r in rows if words_of(r.text))
     ids, texts = [r[1] for r in rows], [r[2] for r in rows]
     items = [words_of(t) for t in texts]
+    parts_of_items = [(k, at, words) for k, item in enumerate(items) for at, words in parts_of(item)]
     vocabulary = {w: i for i, w in enumerate(sorted({w for ws in items for w in ws}))}
     size = len(vocabulary)
     if not items:
-        return LatentIndex([], [], [], {}, np.ones(1), [])
+        return LatentIndex([], [], [], [], {}, np.ones(1), [])
 
     show_library(docs)
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
@@ -186,8 +218,9 @@ def fit(
     total = sum(r.total for r in counted) + 1
     seen = np.sum([r.seen for r in counted], axis=0) if counted else np.zeros(size)
     idf = np.log((total + 1) / (seen + 1)) + 0.1
-    blocks = [b.tolist() for b in np.array_split(np.arange(len(items)), -(-len(items) // BLOCK))]
-    block_words = [np.unique([vocabulary[w] for k in b for w in items[k]]) for b in blocks]
+    pieces = [words for _, _, words in parts_of_items]
+    blocks = [b.tolist() for b in np.array_split(np.arange(len(pieces)), -(-len(pieces) // BLOCK))]
+    block_words = [np.unique([vocabulary[w] for p in b for w in pieces[p]]) for b in blocks]
 
     def vector(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weighted counts of the item words in a passage."""
@@ -195,18 +228,13 @@ def fit(
         at = np.fromiter(held, np.int64, len(held))
         return at, np.fromiter(held.values(), float, len(held)) * idf[at]
 
-    def rows_in(block: int) -> np.ndarray:
-        rows = np.full(size + 1, len(block_words[block]), np.int32)
-        rows[block_words[block]] = np.arange(len(block_words[block]))
-        return rows
-
     def multiplied(block: int, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Sum over passages of their vector, in a block's words, times its product with random vectors."""
-        rows, height = rows_in(block), len(block_words[block])
+        height = len(block_words[block])
         random = np.random.default_rng(block).normal(size=(height, rank))
         out = np.zeros((height, rank))
         for numbers, values in vectors:
-            at = rows[numbers]
+            at = rows_of(block_words[block], numbers)
             here = at < height
             at, values = at[here], values[here]
             if len(at):
@@ -228,21 +256,23 @@ def fit(
         sketches[row.block] += np.frombuffer(row.part, np.float32).reshape(-1, rank)
 
     def space(block: int) -> LatentSpace:
-        sketch, rows = sketches[block], rows_in(block)
-        own = multiplied(block, [vector(items[k]) for k in blocks[block]])
+        sketch = sketches[block]
+        own = multiplied(block, [vector(pieces[p]) for p in blocks[block]])
         # Items weigh as much as the corpus, so the space holds both.
         own *= (np.linalg.norm(sketch) or 1.0) / np.linalg.norm(own)
         basis, _, _ = np.linalg.svd(sketch + own, full_matrices=False)
         weighted = idf[block_words[block], None] * basis
         projection = np.vstack([weighted, np.zeros((1, basis.shape[1]))]).astype(np.float32)
-        vectors = np.array([projection[rows[[vocabulary[w] for w in items[k]]]].sum(axis=0) for k in blocks[block]])
+        numbers = ([vocabulary[w] for w in pieces[p]] for p in blocks[block])
+        vectors = np.array([projection[rows_of(block_words[block], np.array(n))].sum(axis=0) for n in numbers])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
-        return LatentSpace(blocks[block][0], rows, projection, vectors)
+        return LatentSpace(blocks[block][0], block_words[block], projection, vectors)
 
     return LatentIndex(
         ids,
         items,
         [answer_of(t) for t in texts],
+        [(k, at) for k, at, _ in parts_of_items],
         vocabulary,
         np.append(idf, np.log(total + 1)),
         [space(b) for b in range(len(blocks))],

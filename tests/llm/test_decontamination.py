@@ -58,3 +58,28 @@ def test_every_exact_copy_among_thousands_of_items(spark):
     index = fit(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
     found = {(r.doc_id, index.ids[x.item]) for r in find_leaks(docs, index).collect() for x in r.leaks}
     assert found == {(i, i) for i in range(len(items))}
+
+
+def test_long_items_and_their_paraphrases(spark):
+    rng = random.Random(13)
+    common = ["the", "of", "is", "and", "to"]
+    rare = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(6000)]
+
+    def text(n):
+        return " ".join(rng.choice(common if rng.random() < 0.4 else rare) for _ in range(n))
+
+    def paraphrase(item):
+        changed = (rng.choice(rare) if rng.random() < 0.15 else w for w in item.split())
+        return " ".join(f"{w} {rng.choice(rare)}" if rng.random() < 0.05 else w for w in changed)
+
+    sizes = [50, 97, 150, 300, 600, 1200, 5000] * 4
+    items = [f"{text(n)}. {text(8)}" for n in sizes]
+    rows = [(i, f"{text(rng.randint(0, 900))} {t} {text(70)}") for i, t in enumerate(items)]
+    rows += [(100 + i, f"{text(rng.randint(0, 900))} {paraphrase(t)} {text(70)}") for i, t in enumerate(items)]
+    rows += [(200 + i, text(n)) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = fit(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, index.ids[x.item]) for r in find_leaks(docs, index).collect() for x in r.leaks}
+    exact, near = {(i, i) for i in range(len(items))}, {(100 + i, i) for i in range(len(items))}
+    assert exact <= found <= exact | near
+    assert len(found & near) >= 0.9 * len(near)
