@@ -76,7 +76,8 @@ def _make() -> TextFunction:
         np.cumsum([len(f[0]) for f in found], out=offsets[1:])
         columns = [np.array([x for f in found for x in f[i]], t) for i, t in enumerate((np.int32, np.int32, np.uint64))]
         columns[2] = columns[2].view(np.int64)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(c)) for c in columns]
+        lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(c)) for c in columns]
+        return [[len(t) for t in texts], *lists]
 
     return compute
 
@@ -100,8 +101,8 @@ def common_passages(text: str, other: str, places: list[tuple[int, int]], least:
     back, other_back = text[::-1], other[::-1]
     done = 0
     for at, there in sorted(places):
-        if at < done:
-            continue  # inside the passage before
+        if at < done or max(at - len(text), there - len(other)) >= 0:
+            continue  # inside the passage before, or a place in another text with the same id
         start = at - _equal(back, len(text) - at, other_back, len(other) - there)
         end = at + _equal(text, at, other, there)
         if end - start >= least:
@@ -117,12 +118,18 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
     also stands where the seed occurs first, by ``doc_id`` and position: in the document
     ``first_doc_id``, which can be the same one.  It has at least ``least`` characters.  Passages with
     different first documents can overlap.  Rows with a null id, and null or empty texts give nothing.
+    Of rows that share an id, every one is compared; their passages come out under that id.
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
     # Chunked anew for each of the two uses: seeds take about as much room as the texts.
-    cut = add_text_columns(texts, "text", "places array<int>, firsts array<int>, digests array<long>", _make)
-    pieces = cut.select("doc_id", F.explode(F.arrays_zip("places", "firsts", "digests")).alias("s")).select(
-        "doc_id", F.col("s.places").alias("at"), F.col("s.firsts").alias("own"), F.col("s.digests").alias("digest")
+    added = "n_chars int, places array<int>, firsts array<int>, digests array<long>"
+    cut = add_text_columns(texts, "text", added, _make, keep_text=False)
+    pieces = cut.select("doc_id", "n_chars", F.explode(F.arrays_zip("places", "firsts", "digests")).alias("s")).select(
+        "doc_id",
+        "n_chars",
+        F.col("s.places").alias("at"),
+        F.col("s.firsts").alias("own"),
+        F.col("s.digests").alias("digest"),
     )
     # Grouped by one column more than the join below needs, so that Spark shuffles the few repeated
     # digests once more and can split a digest that a large part of all documents has.
@@ -137,27 +144,23 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
         .drop("n", "odd")
     )
     again = pieces.drop("own").join(several, "digest").where("first_doc_id < doc_id or there < at")
-    pairs = again.groupBy("doc_id", "first_doc_id").agg(F.collect_list(F.struct("at", "there")).alias("places"))
+    shift = F.col("there") - F.col("at")
+    pairs = again.groupBy("doc_id", "first_doc_id").agg(
+        F.collect_list(F.struct("at", "there")).alias("places"),
+        F.greatest(F.min(shift), F.lit(0)).alias("skipped"),
+        (F.max(shift) + F.max("n_chars")).alias("last"),
+    )
     # Both joins read the same columns of the same table, so one shuffle of the texts serves both.
-    # The later text travels to the first one: a text that a million others quote is never copied whole.
+    # What two places have in common ends where the later text does, so no more than that travels of the first:
+    # a short quotation never copies a whole book.
     first, later = texts.alias("first"), texts.alias("later")
+    part = F.substring("first.text", F.col("skipped") + 1, F.col("last") - F.col("skipped"))
     both = (
         pairs.withColumnRenamed("doc_id", "later_doc_id")
-        .join(later, F.col("later_doc_id") == F.col("later.doc_id"))
-        .select("later_doc_id", "first_doc_id", "places", F.col("later.text").alias("later_text"))
         .join(first, F.col("first_doc_id") == F.col("first.doc_id"))
-        .select(
-            F.col("later_doc_id").alias("doc_id"),
-            "first_doc_id",
-            "places",
-            F.col("later_text").alias("text"),
-            F.col("first.text").alias("other"),
-        )
-    )
-    # What can be common ends where the later text does, so only that much of the first is compared.
-    shifts = F.transform("places", lambda p: p["there"] - p["at"])
-    both = both.withColumn("skipped", F.greatest(F.array_min(shifts), F.lit(0))).withColumn(
-        "other", F.substring("other", F.col("skipped") + 1, F.array_max(shifts) + F.length("text") - F.col("skipped"))
+        .select("later_doc_id", "first_doc_id", "places", "skipped", part.alias("other"))
+        .join(later, F.col("later_doc_id") == F.col("later.doc_id"))
+        .select("doc_id", "first_doc_id", "places", "skipped", "other", "text")
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,3 +73,11 @@ def test_passages_repeated_inside_one_document(spark):
     docs = spark.createDataFrame([(7, text), (9, f"{rest[2]}{q}")], "doc_id long, text string")
     found = {tuple(r) for r in repeated_passages(docs).collect()}
     assert found == {(7, 402, 602, 7), (7, 804, 1004, 7), (9, 200, 400, 7)}
+
+
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(10)
+    p, q, r = ("".join(rng.choices("abcdefghijklmnop ", k=200)) for _ in range(3))
+    rows = [(1, f"{p}1{q}"), (2, f"2{p}"), (2, f"{r}3{q}"), (2, f"{r}3{q}")]
+    found = {tuple(x) for x in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(2, 1, 201, 1), (2, 201, 401, 1)}
