@@ -12,6 +12,7 @@ All work is done by SQL functions.  Texts without a candidate pay for one search
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,16 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST_VALUE = 6
-#: A possible key: long, with both letters and digits.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: A possible key; whether it is one is up to the character models.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _matches(text: Column, pattern: str, kind: int, group: int = 0, shortest: int = 0) -> Column:
-    """Spans of a pattern's matches, leftmost first, whose ``group`` has ``shortest`` characters.
+def _matches(
+    text: Column, pattern: str, kind: int, group: int = 0, keep: Callable[[Column], Column] | None = None
+) -> Column:
+    """Spans of a pattern's matches, leftmost first, whose ``group`` passes the test ``keep``.
 
     Splitting at the matches gives the gaps between them; lengths of gaps and matches add up to
     positions.  Positions count characters, not bytes.
@@ -44,8 +47,9 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0, shortest: in
         start = done["at"] + F.length(row["2"])
         end = start + F.length(row["0"])
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        keep = F.length(row["1"]) >= shortest
-        spans = F.when(keep, F.concat(done["spans"], span)).otherwise(done["spans"])
+        spans = F.concat(done["spans"], span)
+        if keep:
+            spans = F.when(keep(row["1"]), spans).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast(_SPAN)
@@ -58,7 +62,7 @@ def known_secrets(text: Column) -> Column:
     """Spans of all strings of known formats, by start and then kind."""
     return F.array_sort(
         F.concat(
-            _matches(text, ASSIGN, 0, group=2, shortest=SHORTEST_VALUE),
+            _matches(text, ASSIGN, 0, 2, lambda value: F.length(value) >= SHORTEST_VALUE),
             _matches(text, ACCESS, 1),
             _matches(text, HEX, 2),
         )
@@ -108,7 +112,7 @@ def train(docs: DataFrame, text_column: str = "text", texts: int = 20_000) -> li
 
 
 def find_secrets(
-    docs: DataFrame, ratios: list[float], text_column: str = "text", least: float = 15.0
+    docs: DataFrame, ratios: list[float], text_column: str = "text", least: float = 8.0
 ) -> DataFrame:
     """``docs`` with ``secrets``: spans (start, kind, end) of every whole text, by start and kind.
 
@@ -120,16 +124,22 @@ def find_secrets(
     table = F.array(*[F.lit(round(r, 2)) for r in ratios])
     known = docs.withColumn("secrets", known_secrets(text))
 
-    def random(span: Column) -> Column:
-        word = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        places = F.sequence(F.lit(1), F.length(word) - 1)
-        ratio = F.aggregate(places, F.lit(0.0), lambda sum_, i: sum_ + table[_pair(word, i)])
-        touches = F.exists(
-            "secrets", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"])
-        )
-        return ~touches & (ratio >= least)
+    def random(word: Column) -> Column:
+        """Whether a word's ratio is high; every character is looked at once, however long the word."""
+
+        def add(done: Column, character: Column) -> Column:
+            code = F.instr(F.lit(ALPHABET), character)
+            pair = done["before"] * (len(ALPHABET) + 1) + code
+            ratio = F.when(done["before"] >= 0, done["ratio"] + table[pair]).otherwise(0.0)
+            return F.struct(code.alias("before"), ratio.alias("ratio"))
+
+        start = F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("ratio"))
+        return F.aggregate(F.split(word, ""), start, add, lambda done: done["ratio"] >= least)
+
+    def apart(span: Column) -> Column:
+        return ~F.exists("secrets", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
 
-    more = F.filter(_matches(text, CANDIDATE, 3), random)
+    more = F.filter(_matches(text, CANDIDATE, 3, keep=random), apart)
     both = F.when(text.rlike(CANDIDATE), F.array_sort(F.concat("secrets", more)))
     return known.withColumn("secrets", both.otherwise(F.col("secrets")))
 

@@ -5,6 +5,7 @@ All credentials here are made up for the tests.
 
 import random
 import re
+import time
 
 from tenantferry.llm.secrets import KINDS, find_secrets, redact, train
 
@@ -52,3 +53,29 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert spans == {1: [(4, "random", 36)], 2: [], 3: []}
     assert {r.doc_id: r.text for r in redact(found).collect()} == dict(rows) | {1: "see [secret] there"}
     assert set(train(spark.createDataFrame([], "text string"))) == {0.0}
+
+
+def test_short_keys_and_keys_of_letters_only(spark):
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = ["customer", "invoice", "shipping", "address", "created", "background", "controller"]
+
+    def key(n, chars=letters + "0123456789"):
+        return "".join(rng.choices(chars, k=n))
+
+    texts = [f"token={key(30)} " + " ".join("_".join(rng.choices(words, k=4)) for _ in range(20)) for _ in range(300)]
+    ratios = train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    keys = [key(n) for n in range(16, 20)] + [key(24, letters) for _ in range(4)]
+    rows = [(i, f"see {k}.") for i, k in enumerate(keys)] + [(99, "background_controller customer_invoice_address")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id int, text string"), ratios)
+    spans = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in found.collect()}
+    assert spans == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)} | {99: []}
+
+
+def test_time_is_linear_in_the_length_of_a_word(spark):
+    rng = random.Random(5)
+    rows = [(1, "".join(rng.choices("acgt", k=1_000_000)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    began = time.monotonic()
+    assert find_secrets(docs, [0.0] * 69 * 69).selectExpr("sum(size(secrets))").first()[0] == 0
+    assert time.monotonic() - began < 60
