@@ -9,6 +9,9 @@ The ``SEED`` bytes before every chunk end are compared by digest across all docu
 of ``SEED + NEAR - 1`` bytes holds such a seed whole.  A seed that stood before, in an earlier document
 or further up, is extended in both directions to the exact text that the two places have in common.
 
+A text that is equal to an earlier one as a whole is one long passage: a digest of the text finds it, and
+it needs no chunks.
+
 Longer chunks mean fewer digests to shuffle, shorter seeds more that agree by chance; the two share
 the length of the shortest passage.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tenantferry.llm.texts import TextFunction, add_text_columns
+from tenantferry.session import materialize
 
 SEED, NEAR = 45, 76
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
@@ -111,16 +115,30 @@ def common_passages(text: str, other: str, places: list[tuple[int, int]], least:
     return found
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """``(doc_id, h, n_chars, first_doc_id)`` of texts equal to that of a smaller id; ``h`` hashes the text."""
+    digest = [F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("i")]
+    whole = texts.select("doc_id", F.length("text").alias("n_chars"), *digest)
+    # Grouped by one column more than the join needs, so that Spark can split a text with many copies.
+    firsts = whole.groupBy("h", "i", (F.col("h") % 2).alias("odd")).agg(F.min("doc_id").alias("first_doc_id"))
+    found = whole.join(firsts.drop("odd"), ["h", "i"]).where("first_doc_id < doc_id")
+    return found.select("doc_id", "h", "n_chars", "first_doc_id").distinct()
+
+
 def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFrame:
     """``(doc_id, start, end, first_doc_id)``: passages that stood before.
 
     Positions count characters, ends are exclusive.  A passage is the longest text around a seed that
     also stands where the seed occurs first, by ``doc_id`` and position: in the document
     ``first_doc_id``, which can be the same one.  It has at least ``least`` characters.  Passages with
-    different first documents can overlap.  Rows with a null id, and null or empty texts give nothing.
+    different first documents can overlap.  A text equal to that of a smaller id is one passage.  Rows with a null id, and null or empty texts give nothing.
     Of rows that share an id, every one is compared; their passages come out under that id.
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
+    copies = materialize(_whole_copies(texts))
+    # The key of this join is the id alone, so that its shuffle of the texts serves the joins below too.
+    same = (texts["doc_id"] == copies["doc_id"]) & (F.xxhash64("text").bitwiseXOR(copies["h"]) == 0)
+    texts = texts.join(copies, same, "left_anti")
     # Chunked anew for each of the two uses: seeds take about as much room as the texts.
     added = "n_chars int, places array<int>, firsts array<int>, digests array<long>"
     cut = add_text_columns(texts, "text", added, _make, keep_text=False)
@@ -188,4 +206,8 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
             StructField("first_doc_id", kind),
         ]
     )
-    return both.mapInArrow(extend, whole).distinct()
+    found = both.mapInArrow(extend, whole).distinct()
+    long_enough = copies.where(F.col("n_chars") >= least)
+    return found.unionByName(
+        long_enough.select("doc_id", F.lit(0).alias("start"), F.col("n_chars").alias("end"), "first_doc_id")
+    )

@@ -81,3 +81,11 @@ def test_rows_that_share_an_id(spark):
     rows = [(1, f"{p}1{q}"), (2, f"2{p}"), (2, f"{r}3{q}"), (2, f"{r}3{q}")]
     found = {tuple(x) for x in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(2, 1, 201, 1), (2, 201, 401, 1)}
+
+
+def test_equal_texts_are_one_passage(spark):
+    rng = random.Random(11)
+    p, q, r = ("".join(rng.choices("abcdefghijklmnop ", k=300)) for _ in range(3))
+    rows = [(1, p), (2, f"{q}1{p}"), (3, f"{q}1{p}"), (3, f"2{r}"), (4, r), (5, "short"), (6, "short")]
+    found = {tuple(x) for x in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(2, 301, 601, 1), (3, 0, 601, 2), (4, 0, 300, 3)}
