@@ -137,8 +137,8 @@ def repeated_passages(docs: DataFrame, least: int = SEED + NEAR - 1) -> DataFram
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", "text")
     copies = materialize(_whole_copies(texts))
     # The key of this join is the id alone, so that its shuffle of the texts serves the joins below too.
-    same = (texts["doc_id"] == copies["doc_id"]) & (F.xxhash64("text").bitwiseXOR(copies["h"]) == 0)
-    texts = texts.join(copies, same, "left_anti")
+    same = F.expr("t.doc_id = c.doc_id and (xxhash64(t.text) ^ c.h) = 0")
+    texts = texts.alias("t").join(copies.alias("c"), same, "left_anti").select("doc_id", "text")
     # Chunked anew for each of the two uses: seeds take about as much room as the texts.
     added = "n_chars int, places array<int>, firsts array<int>, digests array<long>"
     cut = add_text_columns(texts, "text", added, _make, keep_text=False)
