@@ -120,8 +120,11 @@ def _inputs(readings: list[list[float]]) -> np.ndarray:
     return np.hstack([x, np.ones((len(x), 1))])
 
 
-def learn_insults(sample: DataFrame, least_contexts: int = 3, entries: int = 5000) -> dict[str, float]:
-    """Words and beginnings (``abcd*``) typical of toxic texts, by log odds; at most ``entries``."""
+def learn_insults(sample: DataFrame, least_contexts: int = 3) -> dict[str, float]:
+    """Words and beginnings (``abcd*``) typical of toxic texts, by log odds.
+
+    The sample bounds their number: each stands in several of its toxic texts.
+    """
     words = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+(''\\p{L}+)?', 0)")
     seen = sample.select("doc_id", "label", words.alias("w")).select(
         "doc_id", "label", F.explode(F.arrays_zip("w", F.expr("concat(array(''), w)").alias("before"))).alias("p")
@@ -154,8 +157,6 @@ def learn_insults(sample: DataFrame, least_contexts: int = 3, entries: int = 500
         .join(clean, "term", "left")
         .select("term", odds.alias("weight"))
         .where("weight >= 3")
-        .orderBy(F.desc("weight"), "term")
-        .limit(entries)
     )
     return {r.term: r.weight for r in found.collect()}
 
