@@ -77,3 +77,15 @@ def test_pipeline_stages(spark, data_dir):
     found = run(spark, f"{data_dir}/sf0.001")
     assert 100 < found.count() <= documents.count()
     assert found.where("not exact").count() == 0
+
+
+def test_pipeline_stages_keep_columns_with_clashing_names(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = ["toxicity_score", "leaks", "secrets", "ids", "exact"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({n: F.lit(f"own {n}") for n in names})
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        assert kept.select(names).distinct().collect() == [tuple(f"own {n}" for n in names)], name
+    columns = STAGES[-1][1](spark, docs, folder).columns
+    assert len(columns) == len(set(columns)) and columns[-2:] == ["ids", "exact"]
