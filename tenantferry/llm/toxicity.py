@@ -19,11 +19,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.llm.texts import TextFunction, add_text_columns
-from tenantferry.llm.training import fit_logistic, labelled_sample, sigmoid
+from tenantferry.llm.training import fit_logistic, labelled, matrix, sigmoid
 from tenantferry.session import materialize
 
 TARGET = "you your you're he she they him her them du dich dir dein ihr euch er sie tu te toi ton vous votre il elle ils usted tú tus él ella ellos".split()
@@ -115,70 +116,73 @@ class ToxicityModel:
         return sigmoid(_inputs([grammar.read(t) for t in texts]) @ self.weights)
 
 
-def _inputs(readings: list[list[float]]) -> np.ndarray:
+def _inputs(readings: list[list[float]] | np.ndarray) -> np.ndarray:
     x = np.log1p(np.array(readings, float).reshape(len(readings), len(READINGS) + 2))
     return np.hstack([x, np.ones((len(x), 1))])
 
 
-def learn_insults(sample: DataFrame, least_contexts: int = 3) -> dict[str, float]:
+def learn_insults(texts: DataFrame, least_contexts: int = 3) -> dict[str, float]:
     """Words and beginnings (``abcd*``) typical of toxic texts, by log odds.
 
-    The sample bounds their number: each stands in several of its toxic texts.
+    Documents are counted for all terms first.  Evidence never exceeds the toxic documents with a
+    term, so only terms that would pass with that number are looked up in their contexts.
     """
     words = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+(''\\p{L}+)?', 0)")
-    seen = sample.select("doc_id", "label", words.alias("w")).select(
-        "doc_id", "label", F.explode(F.arrays_zip("w", F.expr("concat(array(''), w)").alias("before"))).alias("p")
-    )
-    seen = seen.where("p.w is not null").select(
-        "doc_id", "label", F.col("p.w").alias("w"), F.col("p.before").alias("before")
-    )
-    stems = [F.when(F.length("w") > n, F.concat(F.substring("w", 1, n), F.lit("*"))) for n in STEMS]
-    terms = seen.select("doc_id", "label", "w", "before", F.explode(F.array("w", *stems)).alias("term"))
-    terms = terms.where("term is not null")
-    in_toxic = terms.where("label = 1").groupBy("term")
-    toxic = in_toxic.agg(
-        F.least(F.countDistinct("before"), F.countDistinct("doc_id")).alias("toxic"),
-        F.countDistinct("w").alias("forms"),
-    )
-    toxic = toxic.where("forms >= 3 or not endswith(term, '*')")  # a beginning stands for several words
-    clean = (
-        terms.where("label = 0")
-        .join(toxic.where(F.col("toxic") >= least_contexts).select("term"), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.countDistinct("doc_id").alias("clean"))
-    )
-    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    sure = F.col("toxic") - F.sqrt("toxic")  # less one standard error, so that few sightings count less
-    odds = F.log((sure + 0.5) / (size.get(1, 0) + 1)) - F.log(
-        (F.coalesce("clean", F.lit(0)) + 0.5) / (size.get(0, 0) + 1)
+
+    def stem(n: int) -> Callable[[Column], Column]:
+        return lambda w: F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    forms = texts.select("doc_id", "label", F.array_distinct(words).alias("w"))
+    terms = F.concat("w", *[F.transform("w", stem(n)) for n in STEMS])
+    terms = forms.select("doc_id", "label", F.explode(F.array_distinct(terms)).alias("term")).where("term is not null")
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        terms = terms.distinct()  # rows that share an id are one document
+    size = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+
+    def odds(toxic: Column) -> Column:
+        sure = toxic - F.sqrt(toxic)  # less one standard error, so that few sightings count less
+        return F.log((sure + 0.5) / (size.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
+
+    counts = terms.groupBy("term").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
-    found = (
-        toxic.where(F.col("toxic") >= least_contexts)
-        .join(clean, "term", "left")
-        .select("term", odds.alias("weight"))
-        .where("weight >= 3")
+    likely = materialize(counts.where((F.col("toxic") >= least_contexts) & (odds(F.col("toxic")) >= 3)))
+
+    seen = texts.where("label = 1").select(words.alias("w"))
+    seen = seen.select(F.explode(F.arrays_zip("w", F.expr("concat(array(''), w)").alias("before"))).alias("p"))
+    seen = seen.where("p.w is not null").select("p.w", "p.before")
+    seen = seen.select("w", "before", F.explode(F.array("w", *[stem(n)(F.col("w")) for n in STEMS])).alias("term"))
+    # The likely terms hold the word list, which every task that reads texts has in memory anyway.
+    contexts = seen.join(F.broadcast(likely.select("term")), "term").groupBy("term").agg(
+        F.countDistinct("before").alias("contexts"), F.countDistinct("w").alias("forms")
     )
-    return {r.term: r.weight for r in found.collect()}
+    contexts = contexts.where("forms >= 3 or not endswith(term, '*')")  # a beginning stands for several words
+    evidence = F.least("contexts", "toxic")
+    found = likely.join(contexts, "term").where(evidence >= least_contexts)
+    return {r.term: r.weight for r in found.select("term", odds(evidence).alias("weight")).where("weight >= 3").collect()}
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20_000) -> ToxicityModel:
-    """Learn word list and weights from at most ``rows`` labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Learn word list and weights from all labelled documents.
 
     Without documents of both labels nothing is learned: the listed threats count, insults do not.
     """
-    sample = materialize(labelled_sample(docs.select("doc_id", "text"), labels, label, rows))
-    insults = learn_insults(sample)
+    texts = materialize(labelled(docs.select("doc_id", "text"), labels, label))
+    insults = learn_insults(texts)
 
     def make() -> TextFunction:
         grammar = Grammar(insults)
         return lambda texts: [[grammar.read(t) for t in texts]]
 
-    data = add_text_columns(sample, "text", "x array<double>", make).select("doc_id", "x", "label")
-    data = sorted(data.collect())
-    y = np.array([r.label for r in data], float)
-    if len(set(y.tolist())) < 2:
+    data = add_text_columns(texts, "text", "x array<double>", make, keep_text=False).select("x", "label")
+    data = materialize(data)
+    if data.select("label").distinct().count() < 2:
         return ToxicityModel(insults, np.array([0.0] * 4 + [1.0, 1.0, 0.0, 0.0] + [0.0, 0.0, -3.0]))
-    return ToxicityModel(insults, fit_logistic(_inputs([r.x for r in data]), y, ridge=0.3))
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _inputs(matrix(batch, "x", len(READINGS) + 2)), np.asarray(batch.column("label"), float)
+
+    return ToxicityModel(insults, fit_logistic(data, read, len(READINGS) + 3, ridge=0.3))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -1,16 +1,20 @@
-"""Bounded labelled samples, and the logistic fit that the classifiers share."""
+"""Labelled documents, and the logistic fit over all of them that the classifiers share."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantferry.llm.texts import show_library
+
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """At most ``rows`` documents with a 0/1 ``label``, chosen by a hash of ``doc_id``.
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """All documents with a 0/1 ``label``, which becomes their column ``label``.
 
-    The ids are chosen first, so the broadcast side has a known bound and no other text moves.
     Labels other than 0 and 1 are left out, as are documents labelled more than once in two ways.
     """
     clear = (
@@ -20,21 +24,43 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .where("label = _other")
         .select("doc_id", "label")
     )
-    chosen = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.join(clear, "doc_id")
+
+
+def matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
+    """A column of arrays of ``width`` numbers, one row each."""
+    return np.asarray(batch.column(column).flatten(), float).reshape(-1, width)
 
 
 def fit_logistic(
-    x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 40
+    rows: DataFrame,
+    read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    width: int,
+    ridge: float = 1.0,
+    rounds: int = 40,
 ) -> np.ndarray:
-    """Weights that minimise the logistic loss of ``x @ w`` against 0/1 ``y`` plus a ridge term."""
-    w = np.zeros(x.shape[1])
+    """Weights that minimise the logistic loss of ``x @ w`` against 0/1 ``y`` plus a ridge term.
+
+    ``read`` gives x, which has ``width`` columns, and y for a batch of ``rows``.  Every round reads all
+    rows, so they should be materialized.  Tasks add up gradient and curvature; only sums leave them.
+    """
+    show_library(rows)
+    w = np.zeros(width)
     for _ in range(rounds):
-        p = sigmoid(x @ w)
-        gradient = x.T @ (p - y) + ridge * w
-        hessian = (x.T * np.maximum(p * (1 - p), 1e-6)) @ x + ridge * np.eye(len(w))
-        step = np.linalg.solve(hessian, gradient)
-        w -= step * min(1.0, 5.0 / (np.abs(step).max() + 1e-12))
+
+        def add_up(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            gradient, hessian = np.zeros(width), np.zeros((width, width))
+            for batch in batches:
+                x, y = read(batch)
+                p = sigmoid(x @ w)
+                gradient += x.T @ (p - y)
+                hessian += (x.T * np.maximum(p * (1 - p), 1e-6)) @ x
+            yield pa.RecordBatch.from_pydict({"sums": [np.vstack([gradient, hessian]).ravel().tolist()]})
+
+        parts = [r.sums for r in rows.mapInArrow(add_up, "sums array<double>").collect()]
+        sums = np.sum(parts, axis=0).reshape(width + 1, width)
+        step = np.linalg.solve(sums[1:] + ridge * np.eye(width), sums[0] + ridge * w)
+        w = w - step * min(1.0, 5.0 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:
             break
     return w
