@@ -3,7 +3,7 @@
 Three known kinds are found by pattern: values assigned to a telling name, access key ids, and long
 hexadecimal digests.  What else looks like a key is decided by two Markov models of neighbouring
 characters, one of random strings and one of ordinary identifiers: a string is reported when the
-logarithm of its likelihood ratio is high.  Both are trained on labelled samples that the corpus
+logarithm of its likelihood ratio is high.  Both are trained on labelled strings that the whole corpus
 supplies itself: the values found by pattern, and the long words outside of them.
 
 All work is done by SQL functions.  Texts without a candidate pay for one search only.
@@ -75,31 +75,31 @@ def _pair(word: Column, i: Column) -> Column:
     return first * (len(ALPHABET) + 1) + second
 
 
-def train(docs: DataFrame, text_column: str = "text", texts: int = 20_000) -> list[float]:
+def train(docs: DataFrame, text_column: str = "text") -> list[float]:
     """Log-likelihood ratio of every character pair: random strings against ordinary identifiers.
 
-    Samples come from at most ``texts`` different texts, those with the smallest hashes.  Random
-    strings are the values with known formats, identifiers the other words of eight characters or
-    more.  Every pair counts half a time more than seen, so without samples all ratios are 0.
+    All texts are read; equal ones count once.  Random strings are the values with known formats,
+    identifiers the other words of eight characters or more.  Every pair counts half a time more than
+    seen, so without such strings all ratios are 0.
     """
-    hashed = docs.select(F.col(text_column).alias("t"), F.xxhash64(text_column).alias("h"))
-    hashed = hashed.where("t is not null")
-    last = hashed.select("h").distinct().orderBy("h").limit(texts).agg(F.max("h")).first()[0]
-    sample = hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).select("t")
+    text = F.col(text_column)
     values = F.concat(
-        F.regexp_extract_all("t", F.lit(ASSIGN), F.lit(2)),
-        F.regexp_extract_all("t", F.lit(f"{ACCESS}|{HEX}"), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)),
+        F.regexp_extract_all(text, F.lit(f"{ACCESS}|{HEX}"), F.lit(0)),
     )
-    rest = F.regexp_replace("t", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
+    rest = F.regexp_replace(text, f"{ASSIGN}|{ACCESS}|{HEX}", " ")
     words = F.regexp_extract_all(rest, F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0))
-    strings = sample.select(F.explode(values).alias("w"), F.lit(1).alias("random")).unionByName(
-        sample.select(F.explode(words).alias("w"), F.lit(0).alias("random"))
-    )
+    # Only the strings travel, not the texts around them.
+    found = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("h"), values.alias("1"), words.alias("0"))
+    found = found.dropDuplicates(["h"])
+    kinds = F.array(*[F.struct(F.lit(k).alias("random"), F.col(str(k)).alias("w")) for k in (0, 1)])
+    strings = found.select(F.explode(kinds).alias("k")).select("k.random", F.explode("k.w").alias("w"))
+    strings = strings.where(F.length("w") > 1).groupBy("random", "w").agg(F.count("*").alias("times"))
     places = F.sequence(F.lit(1), F.length("w") - 1)
-    pairs = strings.where(F.length("w") > 1).select(
-        "random", F.explode(F.transform(places, lambda i: _pair(F.col("w"), i))).alias("pair")
+    pairs = strings.select(
+        "random", "times", F.explode(F.transform(places, lambda i: _pair(F.col("w"), i))).alias("pair")
     )
-    counts = {(r[0], r[1]): r[2] for r in pairs.groupBy("random", "pair").count().collect()}
+    counts = {(r[0], r[1]): r[2] for r in pairs.groupBy("random", "pair").agg(F.sum("times")).collect()}
     n = len(ALPHABET) + 1
 
     def following(kind: int) -> list[float]:

@@ -3,10 +3,12 @@
 All texts, insults and credentials here are made up for the tests.
 """
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from tenantferry.llm import quality, toxicity
+from tenantferry.llm import quality, secrets, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +32,10 @@ def test_toxicity_learns_from_every_label(spark, numbered):
     docs = numbered.select("doc_id", F.when(F.col("last"), insult).otherwise("a calm sentence").alias("text"))
     labels = numbered.select("doc_id", F.col("last").cast("int").alias("toxic"))
     assert "blorf" in toxicity.fit(docs, labels).insults
+
+
+def test_characters_of_secrets_come_from_every_text(spark):
+    texts = spark.range(24_000).select(F.concat(F.lit("token=qzqz"), "id").alias("text")).coalesce(4)
+    ratio = secrets.train(texts)[17 * (len(secrets.ALPHABET) + 1) + 26]  # "qz"
+    after_q = 48_000 + 0.5 * (len(secrets.ALPHABET) + 1)
+    assert ratio == pytest.approx(math.log((48_000.5 / after_q) * (len(secrets.ALPHABET) + 1)))
