@@ -22,9 +22,9 @@ bounds the cosine from above, and most passages are discarded before any vector
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +34,24 @@ from pyspark.sql import functions as F
 from tenantferry.llm.texts import TextFunction, add_text_columns, show_library
 from tenantferry.session import materialize
 
-_WORD = re.compile(r"\w+")
+#: What separates words: ASCII characters by a table of bytes, all others by a search.
+_BLANK = bytes(i if i > 127 or chr(i).isalnum() or chr(i) == "_" else 32 for i in range(256))
+_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
 #: Words in a passage, and from one passage to the next.
 PASSAGE, STEP = 48, 16
 COSINE, COVERED, ANSWERED = 0.28, 0.65, 0.5
 #: Most words in a part of an item, and most parts that share a latent space.
 PART, BLOCK = 2 * PASSAGE, 200
+#: Words that are counted at a time, and rows of a matrix that are added up together.
+COUNTED, SLICE = 1_000_000, 256
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """Matches of ``\\w+`` in lower case, several times faster than by a search for each."""
+    text = text.lower()
+    if not text.isascii():
+        text = _SEPARATOR.sub(" ", text)
+    return text.encode().translate(_BLANK).decode().split()
 
 
 def answer_of(text: str) -> list[str]:
@@ -87,14 +95,10 @@ class LatentSpace:
     """A block of item parts in latent space, with what is needed to bring passages there."""
 
     first: int  # number of the block's first part
-    words: np.ndarray  # ascending numbers of the words that its parts have
-    projection: np.ndarray  # weighted, one row a word; the last row is zero and for all other words
+    rows: np.ndarray  # by word number: the word's row in the projection
+    projection: np.ndarray  # weighted; the last row is zero and for all words that no part has
     parts: np.ndarray  # unit vectors
 
-    def rows(self, numbers: np.ndarray) -> np.ndarray:
-        """Rows of the projection for word numbers."""
-        return rows_of(self.words, numbers)
-
     def candidates(
         self, rows: np.ndarray, likely: np.ndarray, length: np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
@@ -108,9 +112,11 @@ class LatentSpace:
         steps = np.concatenate((rows, filler))[: (len(rows) + PASSAGE) // STEP * STEP].reshape(-1, STEP)
         for at in range(0, len(likely), 256):
             some = likely[at : at + 256]
-            used, place = np.unique(some[:, None] + per_passage, return_inverse=True)
+            wanted = some[:, None] + per_passage
+            used = np.zeros(len(steps), bool)
+            used[wanted] = True
             projected = self.projection[steps[used]].sum(axis=1)
-            vectors = projected[place.reshape(-1, len(per_passage))].sum(axis=1)
+            vectors = projected[(np.cumsum(used) - 1)[wanted]].sum(axis=1)
             cosines = vectors @ self.parts.T / length[some, None]
             for row, k in zip(*(x.tolist() for x in np.nonzero(cosines >= COSINE)), strict=True):
                 yield int(some[row]), self.first + k, float(cosines[row, k])
@@ -135,7 +141,7 @@ class LatentIndex:
             return []
         rest = len(self.vocabulary)
         get = self.vocabulary.get
-        numbers = np.array([get(w, rest) for w in words], np.int32)
+        numbers = np.fromiter(map(get, words, repeat(rest)), np.int32, len(words))
         squares = self.weights[numbers] ** 2
         sums = np.concatenate(([0.0], np.cumsum(squares)))
         begin = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
@@ -145,7 +151,7 @@ class LatentIndex:
 
         def candidates() -> Iterator[tuple[int, int, float]]:
             for space in self.spaces:
-                rows = space.rows(numbers)
+                rows = space.rows[numbers]
                 known = np.concatenate(([0.0], np.cumsum(squares * (rows < len(space.projection) - 1))))
                 likely = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * length)
                 if len(likely):
@@ -173,17 +179,78 @@ class LatentIndex:
         return [best[k] for k in sorted(best)]
 
 
-def fit(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 192, documents: int = 10_000, parts: int = 16
-) -> LatentIndex:
+def count_passages(
+    texts: Iterator[str], vocabulary: dict[str, int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(passages, sizes, words, times)`` for some texts at a time.
+
+    Of each passage that holds words of the vocabulary, ``sizes`` has how many different ones; their
+    numbers and how often they occur follow each other in ``words`` and ``times``.
+    """
+    size, get = len(vocabulary), vocabulary.get
+    found: list[int] = []
+    lengths: list[int] = []
+
+    def counted() -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        numbers, length = np.array(found, np.int64), np.array(lengths, np.int64)
+        passages = -(-length // PASSAGE)
+        begin = np.repeat(np.cumsum(length) - length, length)
+        passage = np.repeat(np.cumsum(passages) - passages, length) + (np.arange(len(numbers)) - begin) // PASSAGE
+        known = numbers < size
+        pairs, times = np.unique(passage[known] * size + numbers[known], return_counts=True)
+        _, sizes = np.unique(pairs // size, return_counts=True)
+        return int(passages.sum()), sizes.astype(np.int32), (pairs % size).astype(np.int32), times.astype(np.int32)
+
+    for text in texts:
+        words = words_of(text)
+        found.extend(map(get, words, repeat(size)))
+        lengths.append(len(words))
+        if len(found) >= COUNTED:
+            yield counted()
+            found.clear()
+            lengths.clear()
+    if found:
+        yield counted()
+
+
+def add_products(out: np.ndarray, random: np.ndarray, sizes: np.ndarray, words: np.ndarray, values: np.ndarray) -> None:
+    """Add to ``out`` the sum over passages of their unit vector times its product with ``random``.
+
+    ``sizes``, ``words`` and ``values`` list the vectors as ``count_passages`` does.  Passages of one
+    size are multiplied together, and so are the passages of one word.
+    """
+    ends = np.cumsum(sizes)
+    for first in range(0, len(sizes), 8192):
+        size = sizes[first : first + 8192]
+        if not size.any():
+            continue
+        begin = ends[first] - size[0]
+        some = slice(begin, ends[first + len(size) - 1])
+        at, value, starts = words[some], values[some].copy(), np.cumsum(size) - size
+        products = np.zeros((len(size), random.shape[1]), np.float32)
+        for n in np.unique(size[size > 0]):
+            rows = np.flatnonzero(size == n)
+            places = starts[rows, None] + np.arange(n)
+            vectors = value[places]
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            value[places] = vectors
+            products[rows] = (vectors[:, None, :] @ random[at[places]])[:, 0]
+        passage = np.repeat(np.arange(len(size)), size)
+        order = np.argsort(at, kind="stable")
+        at, value, passage = at[order], value[order], passage[order]
+        edges = np.append(np.flatnonzero(np.diff(at, prepend=-1)), len(at)).tolist()
+        for a, b in zip(edges, edges[1:], strict=False):
+            out[at[a]] += value[a:b] @ products[passage[a:b]]
+
+
+def fit(docs: DataFrame, benchmark: DataFrame, rank: int = 192) -> LatentIndex:
     """Index the items of ``benchmark`` (``item_id``, ``text``), which fit into memory as queries.
 
     Memory and time grow in proportion to the number of blocks of item parts.
 
-    Word weights and the decomposition come from the passages of at most ``documents`` documents
-    (chosen by a hash of ``doc_id``) and of the items.  Each of ``parts`` tasks multiplies its
-    passages with random vectors and sends back one small matrix a block; their sum spans the block's
-    latent space.
+    Word weights and the decomposition come from the passages of all documents and of the items.
+    Documents are read once and kept as counts of item words.  Tasks multiply their passages with
+    random vectors; the sum of these products, one small matrix a block, spans the block's latent space.
     Items without words are left out.
     """
     rows = benchmark.where("text is not null").select("item_id", "text").distinct().collect()
@@ -197,67 +264,84 @@ def fit(
         return LatentIndex([], [], [], [], {}, np.ones(1), [])
 
     show_library(docs)
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(parts)
-
-    def passages(text: str) -> Iterator[list[str]]:
-        words = words_of(text)
-        for at in range(0, len(words), PASSAGE):
-            yield words[at : at + PASSAGE]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = 0, np.zeros(size, np.int64)
+        texts = (text for batch in batches for text in batch.column("text").to_pylist() if text)
+        for passages, *lists in count_passages(texts, vocabulary):
+            columns = {n: [x.tobytes()] for n, x in zip(("sizes", "words", "times"), lists, strict=True)}
+            yield pa.RecordBatch.from_pydict({"passages": [passages], **columns})
+
+    counted = "passages long, sizes binary, words binary, times binary"
+    counted = materialize(docs.select("text").mapInArrow(count, counted))
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for words in passages(text or ""):
-                    total += 1
-                    seen[[vocabulary[w] for w in set(words) if w in vocabulary]] += 1
-        yield pa.RecordBatch.from_pydict({"total": [total], "seen": [seen.tolist()]})
-
-    counted = sample.select("text").mapInArrow(count, "total long, seen array<long>").collect()
-    total = sum(r.total for r in counted) + 1
-    seen = np.sum([r.seen for r in counted], axis=0) if counted else np.zeros(size)
+            for row in zip(*(batch.column(n) for n in ("sizes", "words", "times")), strict=True):
+                yield [np.frombuffer(x.as_buffer(), np.int32) for x in row]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for _, words, _ in lists(batches):
+            seen += np.bincount(words, minlength=size)
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"word": held, "seen": seen[held]})
+
+    total = (counted.agg(F.sum("passages")).first()[0] or 0) + 1
+    seen = np.zeros(size)
+    for word, n in counted.mapInArrow(add_up, "word long, seen long").groupBy("word").agg(F.sum("seen")).collect():
+        seen[word] = n
     idf = np.log((total + 1) / (seen + 1)) + 0.1
     pieces = [words for _, _, words in parts_of_items]
     blocks = [b.tolist() for b in np.array_split(np.arange(len(pieces)), -(-len(pieces) // BLOCK))]
     block_words = [np.unique([vocabulary[w] for p in b for w in pieces[p]]) for b in blocks]
 
-    def vector(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and weighted counts of the item words in a passage."""
-        held = Counter(vocabulary[w] for w in words if w in vocabulary)
-        at = np.fromiter(held, np.int64, len(held))
-        return at, np.fromiter(held.values(), float, len(held)) * idf[at]
-
-    def multiplied(block: int, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def multiplied(block: int, counts: Iterator[list[np.ndarray]]) -> np.ndarray:
         """Sum over passages of their vector, in a block's words, times its product with random vectors."""
         height = len(block_words[block])
-        random = np.random.default_rng(block).normal(size=(height, rank))
+        random = np.random.default_rng(block).normal(size=(height, rank)).astype(np.float32)
         out = np.zeros((height, rank))
-        for numbers, values in vectors:
-            at = rows_of(block_words[block], numbers)
+        for sizes, words, times in counts:
+            at = rows_of(block_words[block], words)
             here = at < height
-            at, values = at[here], values[here]
-            if len(at):
-                values = values / np.linalg.norm(values)
-                out[at] += values[:, None] * (values @ random[at])
+            passage = np.repeat(np.arange(len(sizes)), sizes)[here]
+            values = (times * idf[words])[here].astype(np.float32)
+            add_products(out, random, np.bincount(passage, minlength=len(sizes)), at[here], values)
         return out
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text for batch in batches for text in batch.column("text").to_pylist() if text)
-        vectors = [vector(words) for text in texts for words in passages(text)]
-        for block in range(len(blocks)):
-            part = multiplied(block, vectors).astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "part": [part]})
+        counts = list(lists(batches))
+        for block in range(len(blocks) if counts else 0):
+            product = multiplied(block, counts).astype(np.float32)
+            for at in range(0, len(product), SLICE):
+                part = product[at : at + SLICE].tobytes()
+                yield pa.RecordBatch.from_pydict(
+                    {"block": pa.array([block], pa.int32()), "at": pa.array([at], pa.int32()), "part": [part]}
+                )
+
+    def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for r in batch.to_pylist():
+                key = r["block"], r["at"]
+                sums[key] = sums.get(key, 0.0) + np.frombuffer(r["part"], np.float32).astype(float)
+        for (block, at), part in sums.items():
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int32()), "at": pa.array([at], pa.int32()), "part": [part.tobytes()],
+            })
 
     sketches = [np.zeros((len(w), rank)) for w in block_words]
-    # All parts are computed side by side and written; only then they are read one at a time.
-    products = materialize(sample.select("text").mapInArrow(multiply, "block int, part binary"))
-    for row in products.toLocalIterator():
-        sketches[row.block] += np.frombuffer(row.part, np.float32).reshape(-1, rank)
+    kind = "block int, at int, part binary"
+    products = counted.mapInArrow(multiply, kind).repartition("block", "at").mapInArrow(sum_parts, kind)
+    # All sums are computed side by side and written; only then they are read one at a time.
+    for row in materialize(products).toLocalIterator():
+        part = np.frombuffer(row.part).reshape(-1, rank)
+        sketches[row.block][row.at : row.at + len(part)] = part
 
     def space(block: int) -> LatentSpace:
         sketch = sketches[block]
-        own = multiplied(block, [vector(pieces[p]) for p in blocks[block]])
+        numbered = [np.unique([vocabulary[w] for w in pieces[p]], return_counts=True) for p in blocks[block]]
+        words, times = (np.concatenate(x) for x in zip(*numbered, strict=True))
+        own = multiplied(block, iter([[np.array([len(w) for w, _ in numbered]), words, times]]))
         # Items weigh as much as the corpus, so the space holds both.
         own *= (np.linalg.norm(sketch) or 1.0) / np.linalg.norm(own)
         basis, _, _ = np.linalg.svd(sketch + own, full_matrices=False)
@@ -266,7 +350,7 @@ def fit(
         numbers = ([vocabulary[w] for w in pieces[p]] for p in blocks[block])
         vectors = np.array([projection[rows_of(block_words[block], np.array(n))].sum(axis=0) for n in numbers])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
-        return LatentSpace(blocks[block][0], block_words[block], projection, vectors)
+        return LatentSpace(blocks[block][0], rows_of(block_words[block], np.arange(size + 1)), projection, vectors)
 
     return LatentIndex(
         ids,

@@ -4,11 +4,13 @@ All texts, insults and credentials here are made up for the tests.
 """
 
 import math
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tenantferry.llm import quality, secrets, toxicity
+from tenantferry.llm import decontamination, quality, secrets, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +41,18 @@ def test_characters_of_secrets_come_from_every_text(spark):
     ratio = secrets.train(texts)[17 * (len(secrets.ALPHABET) + 1) + 26]  # "qz"
     after_q = 48_000 + 0.5 * (len(secrets.ALPHABET) + 1)
     assert ratio == pytest.approx(math.log((48_000.5 / after_q) * (len(secrets.ALPHABET) + 1)))
+
+
+def test_word_weights_come_from_every_document(spark, numbered):
+    docs = numbered.select("doc_id", F.when(F.col("last"), "rare words").otherwise("plain words").alias("text"))
+    index = decontamination.fit(docs, spark.createDataFrame([(1, "rare words stand here")], "item_id long, text string"))
+    weights = {w: index.weights[i] for w, i in index.vocabulary.items()}
+    assert weights["rare"] == pytest.approx(math.log(25_002 / 11) + 0.1)
+    assert weights["words"] == pytest.approx(math.log(25_002 / 25_001) + 0.1)
+
+
+def test_words_are_those_of_a_search():
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices("aB9_ -.\n\x1c\x85\xa0éßİ–«中²٣́ 😀", k=12))
+        assert decontamination.words_of(text) == re.findall(r"\w+", text.lower())
