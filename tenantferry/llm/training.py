@@ -8,14 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tenantferry.llm.texts import show_library
+from tenantferry.session import materialize
+
+#: Rows of label bits that are broadcast at most, some 60 MB.
+MOST_CELLS = 1_000_000
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """All documents with a 0/1 ``label``, which becomes their column ``label``.
 
     Labels other than 0 and 1 are left out, as are documents labelled more than once in two ways.
+    The labels travel to the texts as bits, 64 neighbouring ids to a row, so that texts need no shuffle.
+    Only ids so scattered that this takes more than ``MOST_CELLS`` rows are joined one by one.
     """
     clear = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -24,7 +31,17 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .where("label = _other")
         .select("doc_id", "label")
     )
-    return docs.join(clear, "doc_id")
+    if not all(isinstance(t.schema["doc_id"].dataType, IntegralType) for t in (docs, labels)):
+        return docs.join(clear, "doc_id")
+    cell, place = F.expr("shiftright(bigint(doc_id), 6)"), F.expr("int(doc_id & 63)")
+    cells = materialize(clear.groupBy(cell.alias("_cell")).agg(
+        F.expr("bit_or(shiftleft(1L, int(doc_id & 63)))").alias("_known"),
+        F.expr("bit_or(shiftleft(bigint(label), int(doc_id & 63)))").alias("_ones"),
+    ))
+    if cells.count() > MOST_CELLS:
+        return docs.join(clear, "doc_id")
+    found = docs.withColumn("_cell", cell).join(F.broadcast(cells), "_cell").where(F.getbit("_known", place) == 1)
+    return found.select(*docs.columns, F.getbit("_ones", place).cast("int").alias("label"))
 
 
 def matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
