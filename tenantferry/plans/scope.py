@@ -15,6 +15,9 @@ from tenantferry.operators.links import LINK_KEY, distinct_for_join, link_keys,
 from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
+#: Logins of a plan that are broadcast at most, some 160 MB.
+MOST_BROADCAST = 2_000_000
+
 
 def filter_plan(df: DataFrame, plan_id: int | None) -> DataFrame:
     """Rows of ``plan_id``; a NULL plan id matches nothing, as SQL equality does."""
@@ -121,8 +124,11 @@ def materialized_scope(
     checkpoint keeps the hash partitioning of the rows it stored, which would let a sort-merge
     join read the logins without a shuffle stage and so keep AQE from splitting a hot login on the
     other side; the logins are therefore handed out re-grouped by ``distinct_for_join``, which
-    costs two small shuffles of distinct logins.
+    costs two small shuffles of distinct logins.  Up to ``MOST_BROADCAST`` logins, once counted, are
+    broadcast instead: Spark would expect as many as there are users, and shuffle the task log for them.
     """
     keys = materialize(plan_keys(plan_tenants, plan_id, exact))
     names = materialize(scoped_names(users, keys, exact))
+    if names.count() <= MOST_BROADCAST:
+        return keys, F.broadcast(names)
     return keys, distinct_for_join(names, LINK_KEY)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from builders import key, plan_tenants
 from tenantferry import queries
+from tenantferry.plans import restore, scope
 
 
 def plan_text(df) -> str:
@@ -79,3 +81,20 @@ def test_hot_key_on_the_large_side_is_split_when_the_join_is_sort_merge(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("exact", [False])
+def test_task_log_is_not_shuffled_for_logins_that_fit_a_broadcast(spark, monkeypatch, exact):
+    users = spark.range(300).selectExpr("concat('u', id) as objname", f"\"{key('edb_a00001')}\" as DBSwitch")
+    records = spark.range(1000).selectExpr("id as record_id", "concat('u', id) as Operator")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, shuffled in ((300, False), (299, True)):
+            monkeypatch.setattr(scope, "MOST_BROADCAST", most)
+            _, names = scope.materialized_scope(plan_tenants(spark, [(1, "edb_a00001")]), users, 1, exact)
+            kept = restore.purge_task_records(records, names, exact)
+            assert ("Exchange hashpartitioning" in plan_text(kept)) == shuffled
+            assert kept.count() == 700
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
