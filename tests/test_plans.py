@@ -83,7 +83,7 @@ def test_hot_key_on_the_large_side_is_split_when_the_join_is_sort_merge(spark):
                 spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("exact", [False])
+@pytest.mark.parametrize("exact", [False, True])
 def test_task_log_is_not_shuffled_for_logins_that_fit_a_broadcast(spark, monkeypatch, exact):
     users = spark.range(300).selectExpr("concat('u', id) as objname", f"\"{key('edb_a00001')}\" as DBSwitch")
     records = spark.range(1000).selectExpr("id as record_id", "concat('u', id) as Operator")
