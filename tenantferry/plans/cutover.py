@@ -142,7 +142,7 @@ def _marked(store: LiveStore) -> dict[str, DataFrame]:
     tables = {}
     for name, place in store.locations().items():
         folder, _, state = place.rpartition("/")
-        if state != f"state={_LIVE}":
+        if state != f"state={_LIVE}" or store.changes(name):
             raise RuntimeError("the newest version of the directory was not written by a cutover")
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.SCHEMAS[name])
         tables[name] = store.spark.read.schema(f"{schema}, {_MARKS}").parquet(folder).drop("state")

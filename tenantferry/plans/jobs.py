@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tenantferry.operators.links import link_keys
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
 from tenantferry.plans.scope import filter_plan, materialized_scope, scoped_users
 from tenantferry.session import count_rows, run_concurrently
 from tenantferry.sources import schemas
-from tenantferry.sources.live import LiveStore
+from tenantferry.sources.live import Change, LiveStore
 from tenantferry.sources.staging import StagingStore
 from tenantferry.sources.tables import Directory, Snapshot
 
@@ -93,7 +94,7 @@ def run_restore(
 def restore_report(
     store: LiveStore, plan_tenants: DataFrame, staged: Snapshot, plan_id: int | None,
     archive_location: str | None = None, keep_unchanged: bool = False, tag: str | None = None,
-    report: bool = True, exact: bool = False,
+    report: bool = True, exact: bool = False, by_changes: bool = False,
 ) -> list[tuple]:
     """Cascade-delete and reload ``plan_id`` into a new version of the live store.
 
@@ -102,8 +103,12 @@ def restore_report(
     nothing inserted is not rewritten and the new manifest keeps its current files.  Deleted rows
     follow from the written tables: rows before, plus rows inserted, less rows after.  Staging is
     only read.  A NULL plan id writes nothing and reports zero changes.  With ``exact`` names and
-    keys match character for character, as on a target with a binary collation.
+    keys match character for character, as on a target with a binary collation.  With ``by_changes``
+    users and task history get what changed written beside their files, not all their rows anew; the
+    store matches such keys ignoring case, so this does not go with ``exact``.
     """
+    if exact and by_changes:
+        raise ValueError("exact restores write whole tables")
     before = store.directory()
     if plan_id is None:
         before_counts = count_rows(before.tables())
@@ -117,6 +122,12 @@ def restore_report(
         "dir_memberships": filter_plan(staged.staged_memberships, plan_id),
         "dir_groups": rs.inserted_groups(before.dir_groups, staged.staged_groups, plan_id, exact),
     }
+    changes = {}
+    if by_changes:
+        changes = {
+            "dir_users": Change(link_keys(keys, "dbswitch"), result.new_users),
+            "task_records": Change(names), "task_flows": Change(names),
+        }
     unchanged: frozenset[str] = frozenset()
     if keep_unchanged:
         deleted = {
@@ -125,12 +136,12 @@ def restore_report(
             "task_records": result.archive,
             "task_flows": rs.purged_rows(before.task_flows, "Starter", names, exact),
         }
-        changes = {("deleted", n): df for n, df in deleted.items()}
-        changes |= {("inserted", n): df for n, df in inserted.items()}
-        found = run_concurrently([lambda df=df: df.isEmpty() for df in changes.values()])
-        touched = {n for (_, n), empty in zip(changes, found, strict=True) if not empty}
-        unchanged = frozenset(n for n in schemas.LIVE_TABLES if n not in touched)
-    store.publish(result.directory, unchanged, tag=tag)
+        effects = {("deleted", n): df for n, df in deleted.items() if n not in changes}
+        effects |= {("inserted", n): df for n, df in inserted.items() if n not in changes}
+        found = run_concurrently([lambda df=df: df.isEmpty() for df in effects.values()])
+        touched = {n for (_, n), empty in zip(effects, found, strict=True) if not empty}
+        unchanged = frozenset(n for n in schemas.LIVE_TABLES if n not in touched and n not in changes)
+    store.publish(result.directory, unchanged, tag=tag, changes=changes)
     if not report:
         return []
     counts = count_rows({
@@ -171,7 +182,7 @@ def migrate(
 def migrate_report(
     live_store: LiveStore, staging: StagingStore, plan_tenants: DataFrame,
     plan_id: int | None, is_backup: int | None, tag: str | None = None, report: bool = True,
-    keep_unchanged: bool = False,
+    keep_unchanged: bool = False, by_changes: bool = False,
 ) -> list[tuple]:
     """Run one branch; (branch, table_name, rows_written) per table written.
 
@@ -188,7 +199,7 @@ def migrate_report(
         return [("backup", table, written) for table, _, written in rows]
     rows = restore_report(
         live_store, plan_tenants, staging.plan_snapshot(plan_id), plan_id, tag=tag, report=report,
-        keep_unchanged=keep_unchanged,
+        keep_unchanged=keep_unchanged, by_changes=by_changes,
     )
     return [("restore", table, after) for table, _, _, _, after in rows]
 

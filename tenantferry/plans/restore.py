@@ -134,6 +134,7 @@ def restore_groups(
 class RestoreResult:
     directory: Directory
     archive: DataFrame  # task records that the restore deletes
+    new_users: DataFrame  # users that it adds
 
 
 def restore(
@@ -145,21 +146,21 @@ def restore(
         names = scoped_names(live.dir_users, keys, exact)
     # The three id assignments checkpoint their rows; they are independent, so they
     # run as concurrent jobs.
-    users, memberships, groups = run_concurrently([
-        lambda: restore_users(live.dir_users, keys, staged.staged_users, plan_id, exact),
+    new_users, memberships, groups = run_concurrently([
+        lambda: restored_user_rows(staged.staged_users, live.dir_users, plan_id),
         lambda: restore_memberships(
             live.dir_memberships, names, staged.staged_memberships, plan_id, exact
         ),
         lambda: restore_groups(live.dir_groups, staged.staged_groups, plan_id, exact),
     ])
     new = Directory(
-        dir_users=users,
+        dir_users=append_rows(purge_users(live.dir_users, keys, exact), new_users),
         dir_memberships=memberships,
         dir_groups=groups,
         task_records=purge_task_records(live.task_records, names, exact),
         task_flows=purge_task_flows(live.task_flows, names, exact),
     )
-    return RestoreResult(new, purged_task_records(live.task_records, names, exact))
+    return RestoreResult(new, purged_task_records(live.task_records, names, exact), new_users)
 
 
 def orphan_task_records_after_restore(

@@ -71,7 +71,7 @@ def apply_requests(
         if branch != "skipped" and not already_published:
             migrate_report(
                 live, staging, plan_tenants, r["PlanID"], r["ISBackup"], tag=tag, report=False,
-                keep_unchanged=True,
+                keep_unchanged=True, by_changes=True,
             )
         entry = tuple(r[f] for f in LOG_SCHEMA.fieldNames()[:5]) + (batch_id, position, branch)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(

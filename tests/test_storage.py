@@ -170,3 +170,24 @@ def test_a_stopped_layout_is_laid_out_again(spark, scratch):
         StagingStore.open_or_create(spark, f"{scratch}/s", bad)
     store = StagingStore.open_or_create(spark, f"{scratch}/s", _snap(spark))
     assert _names(store.read("staged_users")) == ["a1", "a1", "b1"]
+
+
+@pytest.mark.parametrize("most_changes", [100, 2])
+def test_changes_by_key_give_the_same_directory_as_whole_tables(spark, scratch, data_dir, monkeypatch, most_changes):
+    from tenantferry.plans import jobs
+    from tenantferry.sources import live, schemas
+    from tenantferry.sources.tables import read_snapshot, read_table, table_path
+
+    monkeypatch.setattr(live, "MOST_CHANGES", most_changes)
+    root = f"{data_dir}/sf0.001"
+    places = {n: table_path(root, n) for n in schemas.LIVE_TABLES}
+    plans, staged = read_table(spark, root, "plan_tenants"), read_snapshot(spark, root)
+    whole, changed = (LiveStore.create(spark, f"{scratch}/{n}", places) for n in ("whole", "changed"))
+    for plan in (5, 1, 5, 2):
+        jobs.restore_report(whole, plans, staged, plan, report=False)
+        jobs.restore_report(changed, plans, staged, plan, report=False, keep_unchanged=True, by_changes=True)
+    assert (changed.locations()["task_records"] == places["task_records"]) == (most_changes == 100)
+    reopened = LiveStore(spark, changed.root).directory().tables()
+    for name, rows in whole.directory().tables().items():
+        assert rows.count() and rows.exceptAll(reopened[name]).isEmpty(), name
+        assert reopened[name].exceptAll(rows).isEmpty(), name
