@@ -191,3 +191,25 @@ def test_changes_by_key_give_the_same_directory_as_whole_tables(spark, scratch,
     for name, rows in whole.directory().tables().items():
         assert rows.count() and rows.exceptAll(reopened[name]).isEmpty(), name
         assert reopened[name].exceptAll(rows).isEmpty(), name
+
+
+def test_backups_between_restores_by_changes_see_the_changed_users(spark, scratch):
+    from builders import plan_tenants
+    from tenantferry.plans import jobs
+
+    tenant = key("edb_a00001")
+    d = directory(spark, users=[{"objid": 1, "objname": "ann", "DBSwitch": tenant}])
+    places = {name: f"{scratch}/in/{name}" for name in d.tables()}
+    for name, df in d.tables().items():
+        df.write.parquet(places[name])
+    live = LiveStore.create(spark, f"{scratch}/live", places)
+    staging = StagingStore.create(spark, f"{scratch}/staging", snapshot(
+        spark, users=[{"PlanID": 1, "objname": n, "DBSwitch": tenant} for n in ("bob", "cy")]
+    ))
+    plans = plan_tenants(spark, [(1, "edb_a00001")])
+    for is_backup in (0, 1, 0):
+        jobs.migrate_report(live, staging, plans, 1, is_backup, report=False, keep_unchanged=True, by_changes=True)
+    assert live.locations()["dir_users"] == places["dir_users"] and len(live.changes("dir_users")) == 2
+    row = version_changes(staging).first()
+    assert (row.version, row.users, row.users_added, row.users_removed) == (1, 2, 0, 0)
+    assert sorted((r.objid, r.objname) for r in live.directory().dir_users.collect()) == [(4, "bob"), (5, "cy")]
