@@ -16,7 +16,8 @@ def version_changes(store: StagingStore) -> DataFrame:
 
     ``users_added`` counts the rows held in excess of the version before, ``users_removed`` those that
     the version before holds in excess; the same for memberships and groups.  Rows are compared
-    whole, NULL equal to NULL.  All versions of all plans are compared in one pass over each table.
+    whole, NULL equal to NULL, by a digest of all their columns, so that only digests are shuffled.
+    All versions of all plans are compared in one pass over each table.
     """
     backups = store.versions().select("PlanID", "version", "run", "tag")
     first = backups.select("PlanID").distinct().select(
@@ -26,12 +27,15 @@ def version_changes(store: StagingStore) -> DataFrame:
     out = backups.drop("run")
     for table, name in _NAMES.items():
         columns = schemas.STAGING_SOURCES[table][1]
-        rows = store.all_versions(table).join(runs, ["PlanID", "run"])
-        own = rows.select("PlanID", "version", *columns, F.lit(1).alias("_now"), F.lit(0).alias("_was"))
+        rows = store.all_versions(table).join(F.broadcast(runs), ["PlanID", "run"])
+        # JSON leaves NULLs out, which tells them from empty texts.
+        whole = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]), {"ignoreNullFields": "true"})
+        rows = rows.select("PlanID", "version", F.unhex(F.sha2(whole, 256)).alias("_row"))
+        own = rows.select("PlanID", "version", "_row", F.lit(1).alias("_now"), F.lit(0).alias("_was"))
         earlier = rows.select(
-            "PlanID", (F.col("version") + 1).alias("version"), *columns, F.lit(0).alias("_now"), F.lit(1).alias("_was")
+            "PlanID", (F.col("version") + 1).alias("version"), "_row", F.lit(0).alias("_now"), F.lit(1).alias("_was")
         )
-        copies = own.unionByName(earlier).groupBy("PlanID", "version", *columns).agg(
+        copies = own.unionByName(earlier).groupBy("PlanID", "version", "_row").agg(
             F.sum("_now").alias("_now"), F.sum("_was").alias("_was")
         )
         more = F.col("_now") - F.col("_was")
