@@ -121,11 +121,17 @@ def restore_with_history(
     target.publish(replace(
         after, task_flows=append_rows(after.task_flows, flows), task_records=append_rows(after.task_records, records)
     ))
-    # Rows that were there before have smaller ids than any moved row.
-    return {
-        table: rows.join(new[table], rows[ids[table]] == new[table]["new_id"], "left").drop("new_id")
-        for table, rows in target.directory().tables().items() if table in ids
-    }
+
+    def with_source(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:
+        # Rows that were there before have smaller ids than any moved row, so they need no join.
+        first = F.coalesce(moved.agg(F.min("new_id")).scalar(), F.lit(0))
+        stayed = rows.where(F.col(column).isNull() | (F.col(column) < first))
+        arrived = rows.where(F.col(column) >= first)
+        arrived = arrived.join(moved, arrived[column] == moved["new_id"], "left").drop("new_id")
+        return stayed.withColumn("source_id", F.lit(None).cast("long")).unionByName(arrived)
+
+    after = target.directory()
+    return {table: with_source(getattr(after, table), column, new[table]) for table, column in ids.items()}
 
 
 def move_plan_without_clashes(
