@@ -180,9 +180,10 @@ class LiveStore:
             raise ValueError(f"output location equals an input location for {clash}")
 
         def writer(name: str, df: DataFrame):
+            # Whole tables are written once per restore, so they are packed closer than Spark's default.
             return lambda: df.select(*schemas.SCHEMAS[name].fieldNames()).write.mode(
                 "errorifexists"
-            ).parquet(out[name])
+            ).parquet(out[name], compression="zstd")
 
         version = self.current_version() + 1
 
