@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -164,3 +165,27 @@ def test_a_second_sync_only_keeps(spark, data_dir, scratch):
     then = {(r.objid, r.Parentid) for r in spark.read.parquet(f"{folder}/target_users.parquet").collect()}
     now = {(r.objid, r.Parentid) for r in target.directory().dir_users.collect()}
     assert len(then - now) == sum(r.deleted for r in first if r.table_name == "dir_users")
+
+
+def test_only_moved_history_is_joined_with_its_old_ids(spark, scratch):
+    then = dt.datetime(2024, 1, 1)
+    a = key("edb_a00001")
+
+    def history(login, *ids):
+        return {
+            "flows": [{"flow_id": i, "Starter": login, "started_at": then, "status": "done"} for i in ids],
+            "records": [{"record_id": i, "flow_id": i, "Operator": login, "ts": then, "event_type": "x"} for i in ids],
+        }
+
+    source = directory(spark, users=[{"objid": 1, "objname": "ann", "DBSwitch": a}], **history("ann", 3, 8))
+    target = directory(spark, users=[{"objid": 1, "objname": "zoe", "DBSwitch": key("edb_a00009")}], **history("zoe", 5))
+    for name, rows in target.tables().items():
+        rows.write.parquet(f"{scratch}/in/{name}")
+    live = LiveStore.create(spark, f"{scratch}/live", {n: f"{scratch}/in/{n}" for n in target.tables()})
+    staging = StagingStore.create(spark, f"{scratch}/staging", snapshot(spark))
+    plans = plan_tenants(spark, [(1, "edb_a00001")])
+    moved = moves.move_plan_with_history(source, live, staging, plans, 1)
+    records = moved["task_records"]
+    assert sorted((r.record_id, r.flow_id, r.source_id) for r in records.collect()) == [(5, 5, None), (6, 6, 3), (7, 7, 8)]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftOuter.*\n.*Filter .*record_id", plan)
