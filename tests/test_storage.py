@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -213,3 +215,16 @@ def test_backups_between_restores_by_changes_see_the_changed_users(spark, scratc
     row = version_changes(staging).first()
     assert (row.version, row.users, row.users_added, row.users_removed) == (1, 2, 0, 0)
     assert sorted((r.objid, r.objname) for r in live.directory().dir_users.collect()) == [(4, "bob"), (5, "cy")]
+
+
+def test_versions_are_compared_whole_but_shuffled_as_digests(spark, scratch):
+    store = StagingStore.create(spark, f"{scratch}/s", snapshot(spark))
+    then = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    for memo, time in ((None, then), ("", then), ("", then + dt.timedelta(microseconds=1)), ("", then + dt.timedelta(microseconds=1))):
+        rows = [{"objname": "a", "Memo": memo, "RegTime": time}, {"objname": "b"}, {"objname": "b"}]
+        store.add_backup(1, {t: r.drop("PlanID") for t, r in snapshot(spark, users=rows).tables().items()})
+    changes = version_changes(store)
+    found = sorted((r.version, r.users, r.users_added, r.users_removed) for r in changes.collect())
+    assert found == [(1, 3, 3, 0), (2, 3, 1, 1), (3, 3, 1, 1), (4, 3, 0, 0)]
+    shuffled = re.findall(r"hashpartitioning\((.*)\)", changes._jdf.queryExecution().toString())
+    assert any("_row" in s for s in shuffled) and not any("objname" in s for s in shuffled)
