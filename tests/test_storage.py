@@ -6,6 +6,7 @@ import datetime as dt
 import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +229,14 @@ def test_versions_are_compared_whole_but_shuffled_as_digests(spark, scratch):
     assert found == [(1, 3, 3, 0), (2, 3, 1, 1), (3, 3, 1, 1), (4, 3, 0, 0)]
     shuffled = re.findall(r"hashpartitioning\((.*)\)", changes._jdf.queryExecution().toString())
     assert any("_row" in s for s in shuffled) and not any("objname" in s for s in shuffled)
+
+
+def test_whole_tables_are_packed_closely(spark, scratch):
+    live = directory(spark, memberships=[{"objid": 1, "UserName": "u", "GroupName": "g", "MainDuty": 1}])
+    for name, rows in live.tables().items():
+        rows.write.parquet(f"{scratch}/in/{name}")
+    store = LiveStore.create(spark, f"{scratch}/live", {n: f"{scratch}/in/{n}" for n in live.tables()})
+    written = Path(store.publish(store.directory())["dir_memberships"].removeprefix("file:"))
+    files = [p.name for p in written.glob("*.parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert store.directory().dir_memberships.count() == 1
