@@ -17,7 +17,6 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +82,10 @@ class Aligner:
         ]
         if any(re.search(rb"[^ ] ", t) for t in self.bytes_b):
             raise ValueError("the model has pieces that continue past a space")
-        self.sizes_a, self.sizes_b = (list(map(len, t)) for t in (self.bytes_a, self.bytes_b))
-        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, t)), np.int64) for t in (self.bytes_a, self.bytes_b))
+        # Every id as text, with what can follow it: a token of its own kind, a bar or another group.
+        self.n_names = max(len(self.bytes_a), len(self.bytes_b))
+        self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.n_names)], object)
         # Merges are numbered in the order in which they apply, so ids serve as ranks.
         ranks = {t: i for i, t in enumerate(self.bytes_a) if t}
         self.fast_a = tiktoken.Encoding("byte_level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
@@ -106,43 +107,45 @@ class Aligner:
         same = b"".join(map(self.bytes_b.__getitem__, ids_b)) == b" " + text.encode()
         return (ids_a, ids_b) if text and same else ([], [])
 
-    def align(self, text: str) -> tuple[list[int], list[int], list[int], list[int]]:
+    def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids in both vocabularies, and behind how many tokens of each the groups end."""
-        ids_a, ids_b = self.encode(text)
-        ends_a = list(accumulate(map(self.sizes_a.__getitem__, ids_a)))
-        ends_b = list(accumulate(map(self.sizes_b.__getitem__, ids_b)))
+        ids_a, ids_b = (np.array(ids, np.int64) for ids in self.encode(text))
+        ends_a = self.sizes_a[ids_a].cumsum().tolist()
+        ends_b = self.sizes_b[ids_b].cumsum().tolist()
         if len(ends_a) <= len(ends_b):
             cuts_a, cuts_b = common_ends(ends_a, ends_b)
         else:
             cuts_b, cuts_a = common_ends(ends_b, ends_a)
-        return ids_a, ids_b, cuts_a, cuts_b
+        return ids_a, ids_b, np.array(cuts_a, np.int64), np.array(cuts_b, np.int64)
 
-    def describe(self, ids_a: list[int], ids_b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
+    def describe(self, ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
         """The groups as text: A ids, a bar and B ids, with a semicolon between groups."""
-        a, b = (list(map(self.names.__getitem__, ids)) for ids in (ids_a, ids_b))
-        groups, i, j = [], 0, 0
-        for m, n in zip(cuts_a, cuts_b, strict=True):
-            if m - i == 1 == n - j:
-                groups.append(a[i] + "|" + b[j])
-            else:
-                groups.append(",".join(a[i:m]) + "|" + ",".join(b[j:n]))
-            i, j = m, n
-        return ";".join(groups)
+        sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        # An A token stands behind the B tokens of earlier groups, a B token behind its own group's A tokens too.
+        at_a = np.arange(len(ids_a)) + np.repeat(cuts_b - sizes_b, sizes_a)
+        at_b = np.arange(len(ids_b)) + np.repeat(cuts_a, sizes_b)
+        tokens = np.empty(len(ids_a) + len(ids_b), np.int64)
+        tokens[at_a], tokens[at_b] = ids_a, ids_b
+        tokens[at_a[cuts_a - 1]] += self.n_names
+        tokens[at_b[cuts_b - 1]] += 2 * self.n_names
+        return "".join(self.names[tokens].tolist())[:-1]
 
 
 def common_ends(short: list[int], long: list[int]) -> tuple[list[int], list[int]]:
     """How many items of two ascending lists stand before and at each value that both have."""
     in_short, in_long, low, size = [], [], 0, len(long)
     for i, end in enumerate(short, 1):
-        high, step = low, 1
-        while high < size and long[high] < end:
-            low = high + 1
-            high += step
-            step *= 2
-        if high > low:
-            low = bisect_left(long, end, low, min(high, size))
         if low == size:
             break
+        if long[low] < end:
+            high, step = low, 1
+            while high < size and long[high] < end:
+                low = high + 1
+                high += step
+                step *= 2
+            low = bisect_left(long, end, low, min(high, size))
+            if low == size:
+                break
         if long[low] == end:
             low += 1
             in_short.append(i)
@@ -173,11 +176,7 @@ def align_texts(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
             rows = []
             for text in texts:
                 ids_a, ids_b, cuts_a, cuts_b = aligner.align(text)
-                last_a, last_b = (
-                    np.array(list(map([0, *ids].__getitem__, cuts)), np.int64)
-                    for ids, cuts in ((ids_a, cuts_a), (ids_b, cuts_b))
-                )
-                links = last_a * size_b + last_b
+                links = ids_a[cuts_a - 1] * size_b + ids_b[cuts_b - 1]
                 groups = aligner.describe(ids_a, ids_b, cuts_a, cuts_b)
                 rows.append((len(ids_a), len(ids_b), len(cuts_a), groups, *np.unique(links, return_counts=True)))
             *plain, links, times = zip(*rows, strict=True) if rows else [[]] * 6

@@ -6,6 +6,7 @@ import random
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -59,6 +60,11 @@ def test_common_ends_are_the_intersection():
         assert common_ends(*lists) == tuple([values.index(v) + 1 for v in both] for values in lists)
 
 
+def test_tokens_are_aligned_as_arrays(aligner):
+    found = aligner.align("one, two")
+    assert all(isinstance(v, np.ndarray) for v in found) and len(found[2]) == len(found[3]) > 1
+
+
 def test_random_texts(aligner, monkeypatch):
     rng = random.Random(5)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 30))) for _ in range(3000)]
