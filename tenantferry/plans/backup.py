@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import match_key
-from tenantferry.operators.links import distinct_for_join, select_referenced, semi_join_keys
+from tenantferry.operators.links import (
+    distinct_for_join,
+    link_keys,
+    select_referenced,
+    semi_join_keys,
+)
 from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import (
     plan_scoped_names,
@@ -68,6 +73,19 @@ def extract_groups(
     return tag_plan(picked, plan_id, GROUP_COPY_COLUMNS)
 
 
+def scoped_group_names(memberships: DataFrame, names: DataFrame, exact: bool = False) -> DataFrame:
+    """Distinct link keys of the groups that a scoped membership names."""
+    return link_keys(scoped_memberships(memberships, names, exact), "GroupName", exact)
+
+
+def extract_named_groups(
+    groups: DataFrame, group_names: DataFrame, plan_id: int | None, exact: bool = False,
+) -> DataFrame:
+    """``extract_groups`` for names that are known already (from ``scoped_group_names``)."""
+    picked = semi_join_keys(not_placeholder(groups), "Objname", group_names, exact)
+    return tag_plan(picked, plan_id, GROUP_COPY_COLUMNS)
+
+
 def staged_after_backup(staged: DataFrame, extract: DataFrame, plan_id: int | None) -> DataFrame:
     """A staging table after replacing ``plan_id``'s rows with ``extract``.
 

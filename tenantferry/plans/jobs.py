@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tenantferry.operators.links import link_keys
 from tenantferry.plans import backup as bk
 from tenantferry.plans import restore as rs
-from tenantferry.plans.scope import filter_plan, materialized_scope, scoped_users
+from tenantferry.plans.scope import filter_plan, held_keys, materialized_scope, scoped_users
 from tenantferry.session import count_rows, run_concurrently
 from tenantferry.sources import schemas
 from tenantferry.sources.live import Change, LiveStore
@@ -42,12 +42,16 @@ MIGRATE_REPORT = T.StructType([
 def backup_extracts(
     live: Directory, plan_tenants: DataFrame, plan_id: int | None,
 ) -> dict[str, DataFrame]:
-    """The three extracts of a plan, sharing one materialized key set and scoped-login set."""
+    """The three extracts of a plan, sharing one materialized key set and scoped-login set.
+
+    The names of its groups are materialized too, so that groups need no shuffle to meet them.
+    """
     keys, names = materialized_scope(plan_tenants, live.dir_users, plan_id)
+    group_names = held_keys(bk.scoped_group_names(live.dir_memberships, names))
     return {
         "staged_users": bk.extract_users(live.dir_users, keys, plan_id),
         "staged_memberships": bk.extract_memberships(live.dir_memberships, names, plan_id),
-        "staged_groups": bk.extract_groups(live.dir_groups, live.dir_memberships, names, plan_id),
+        "staged_groups": bk.extract_named_groups(live.dir_groups, group_names, plan_id),
     }
 
 

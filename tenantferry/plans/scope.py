@@ -15,7 +15,7 @@ from tenantferry.operators.links import LINK_KEY, distinct_for_join, link_keys,
 from tenantferry.operators.rows import filter_like
 from tenantferry.session import materialize
 
-#: Logins of a plan that are broadcast at most, some 160 MB.
+#: Logins or group names of a plan that are broadcast at most, some 160 MB.
 MOST_BROADCAST = 2_000_000
 
 
@@ -114,21 +114,26 @@ def plan_scoped_users(users: DataFrame, keys_by_plan: DataFrame, exact: bool = F
     )
 
 
+def held_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` (the output of ``link_keys``), checkpointed and ready to be joined with large tables.
+
+    Up to ``MOST_BROADCAST`` keys, once counted, are broadcast: Spark would expect as many as the table
+    they come from has rows, and shuffle the other side for them.  More are grouped anew, which costs two
+    small shuffles of distinct keys.  A checkpoint keeps the hash partitioning of the rows it stored, which
+    would let a sort-merge join read the keys without a shuffle stage and so keep AQE from splitting a hot
+    key on the other side.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST else distinct_for_join(keys, LINK_KEY)
+
+
 def materialized_scope(
     plan_tenants: DataFrame, users: DataFrame, plan_id: int | None, exact: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The plan's key set and scoped-login set, each checkpointed once.
 
     The logins are computed from the checkpointed keys, so every later step of a job sees one
-    consistent scope even if the plan table or the live users change while the job runs.  A
-    checkpoint keeps the hash partitioning of the rows it stored, which would let a sort-merge
-    join read the logins without a shuffle stage and so keep AQE from splitting a hot login on the
-    other side; the logins are therefore handed out re-grouped by ``distinct_for_join``, which
-    costs two small shuffles of distinct logins.  Up to ``MOST_BROADCAST`` logins, once counted, are
-    broadcast instead: Spark would expect as many as there are users, and shuffle the task log for them.
+    consistent scope even if the plan table or the live users change while the job runs.
     """
     keys = materialize(plan_keys(plan_tenants, plan_id, exact))
-    names = materialize(scoped_names(users, keys, exact))
-    if names.count() <= MOST_BROADCAST:
-        return keys, F.broadcast(names)
-    return keys, distinct_for_join(names, LINK_KEY)
+    return keys, held_keys(scoped_names(users, keys, exact))

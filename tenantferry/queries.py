@@ -634,13 +634,13 @@ def request_queue_final_directory(spark: SparkSession, root: str) -> DataFrame:
     """Row count and an order-independent content checksum of each of the eight tables after
     the whole request queue has been applied."""
     live, staging, _ = _run_queue(spark, root)
-    tables = dict(live.directory().tables())
-    tables.update(staging.snapshot().tables())
+    tables = live.digests()
+    tables |= {n: df.select(F.xxhash64(*df.columns).alias("digest")) for n, df in staging.snapshot().tables().items()}
     parts = []
     for name, df in tables.items():
         parts.append(df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.xxhash64(*df.columns) % F.lit(1 << 31)), F.lit(0)).alias("checksum"),
+            F.coalesce(F.sum(F.col("digest") % F.lit(1 << 31)), F.lit(0)).alias("checksum"),
         ).select(F.lit(name).alias("table_name"), F.col("rows").cast("long"),
                  F.col("checksum").cast("long")))
     out = parts[0]

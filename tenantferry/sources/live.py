@@ -23,7 +23,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantferry.functions.keys import match_key
@@ -136,18 +136,28 @@ class LiveStore:
         """Folders of the changes since the table was last written whole, oldest first."""
         return list(self._newest()[3].get(table, []))
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, **computed: Column) -> DataFrame:
+        """A table's live rows, or only what is ``computed`` from each of them."""
         rows, changes = scan_table(self.spark, self.locations()[name], name), self.changes(name)
         if not changes:
-            return rows
+            return rows.select(*[c.alias(n) for n, c in computed.items()]) if computed else rows
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.SCHEMAS[name])
         read = self.spark.read
         added = read.schema(f"{columns}, _since int").parquet(*[f"{c}/added" for c in changes])
         deleted = read.schema(f"{LINK_KEY} string, _gone int").parquet(*[f"{c}/deleted" for c in changes])
         last = distinct_for_join(deleted.groupBy(LINK_KEY).agg(F.max("_gone").alias("_gone")), LINK_KEY, "_gone")
         rows = rows.withColumn("_since", F.lit(0)).unionByName(added)
+        if computed:
+            rows = rows.select(KEYED[name], "_since", *[c.alias(n) for n, c in computed.items()])
         found = rows.join(last, match_key(KEYED[name]) == F.col(LINK_KEY), "left")
-        return found.where("_gone is null or _gone <= _since").select(*schemas.SCHEMAS[name].fieldNames())
+        return found.where("_gone is null or _gone <= _since").select(*(computed or schemas.SCHEMAS[name].fieldNames()))
+
+    def digests(self) -> dict[str, DataFrame]:
+        """Per table one ``digest`` for each live row, a hash of all its columns.
+
+        Rows are hashed before deleted keys are looked up, so a shuffle carries keys and hashes only.
+        """
+        return {n: self._read(n, digest=F.xxhash64(*schemas.SCHEMAS[n].fieldNames())) for n in schemas.LIVE_TABLES}
 
     def directory(self) -> Directory:
         return Directory(**{n: self._read(n) for n in schemas.LIVE_TABLES})

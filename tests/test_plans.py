@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from builders import key, plan_tenants
+from builders import directory, key, plan_tenants
 from tenantferry import queries
-from tenantferry.plans import restore, scope
+from tenantferry.plans import jobs, restore, scope
 
 
 def plan_text(df) -> str:
@@ -98,3 +98,19 @@ def test_task_log_is_not_shuffled_for_logins_that_fit_a_broadcast(spark, monkeyp
             assert kept.count() == 700
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_groups_are_not_shuffled_for_group_names_that_fit_a_broadcast(spark):
+    live = directory(
+        spark, users=[{"objid": 1, "objname": "a", "DBSwitch": key("edb_a00001")}],
+        memberships=[{"objid": 1, "UserName": "a", "GroupName": "G"}],
+        groups=[{"objid": 1, "Objname": "g"}, {"objid": 2, "Objname": "h"}],
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        groups = jobs.backup_extracts(live, plan_tenants(spark, [(1, "edb_a00001")]), 1)["staged_groups"]
+        assert "Exchange hashpartitioning" not in plan_text(groups)
+        assert [r.Objname for r in groups.collect()] == ["g"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import directory, key, snapshot, table
+from tenantferry.operators.links import LINK_KEY
 from tenantferry.plans.versions import version_changes
+from tenantferry.sources import schemas
 from tenantferry.sources.files import create_records
-from tenantferry.sources.live import LiveStore
+from tenantferry.sources.live import Change, LiveStore
 from tenantferry.sources.staging import StagingStore
 
 
@@ -240,3 +242,23 @@ def test_whole_tables_are_packed_closely(spark, scratch):
     files = [p.name for p in written.glob("*.parquet")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
     assert store.directory().dir_memberships.count() == 1
+
+
+def test_digests_of_changed_tables_are_those_of_live_rows_and_shuffle_no_other_columns(spark, scratch):
+    live = directory(spark, records=[{"record_id": i, "Operator": f"u{i % 3}"} for i in range(9)] + [{"record_id": 9}])
+    for name, df in live.tables().items():
+        df.write.parquet(f"{scratch}/in/{name}")
+    store = LiveStore.create(spark, f"{scratch}/live", {n: f"{scratch}/in/{n}" for n in schemas.LIVE_TABLES})
+    gone = Change(spark.createDataFrame([("u1",)], f"{LINK_KEY} string"))
+    store.publish(store.directory(), frozenset(schemas.LIVE_TABLES) - {"task_records"}, changes={"task_records": gone})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        digests, rows = store.digests()["task_records"], store.directory().task_records
+        expected = sorted(r[0] for r in rows.select(F.xxhash64(*rows.columns)).collect())
+        assert sorted(r.digest for r in digests.collect()) == expected and len(expected) == 7
+        plan = digests._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above = plan[: plan.index("Exchange hashpartitioning")]
+    assert "digest" in above and "record_id" not in above
